@@ -277,3 +277,10 @@ c AS (SELECT
 SELECT 'null_field' AS issue, null_field AS n FROM c UNION ALL SELECT 'odd_method', odd_method FROM c
 UNION ALL SELECT 'zero_time_success', zero_time_success FROM c UNION ALL SELECT 'repeat', repeat FROM c
 UNION ALL SELECT 'superseded', superseded FROM c UNION ALL SELECT 'late', late FROM c"""
+
+
+def run_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the run-time model on successful records and score every one of them."""
+    from textgraph.operators.model import fit_run_time_model, flag_slow_runs, run_time_features
+    features = run_time_features(_records(spark, folder), load_table(spark, folder, "text_lines"))
+    return flag_slow_runs(fit_run_time_model(features), features)
