@@ -51,9 +51,9 @@ def tokens(c, mode: str = "unicode") -> Column:
     """
     c = _col(c)
     if mode == "unicode":
-        return F.filter(F.split(c, f"{WS}+", -1), lambda t: t != "")
+        return F.array_remove(F.split(c, f"{WS}+", -1), "")
     if mode == "ascii":
-        return F.filter(F.split(c, f"{ASCII_DELIMS}+", -1), lambda t: t != "")
+        return F.array_remove(F.split(c, f"{ASCII_DELIMS}+", -1), "")
     if mode == "space":
         return F.split(c, " ", -1)
     raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {MODES}")

@@ -17,13 +17,19 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import list_pairs
+from textgraph.operators.spread import list_tiles, tile_entries, tile_pairs
 
 
 def _natural(c: Column) -> Column:
     return c
 
 
+def friend_tiles(adj: DataFrame, block: int = 256) -> DataFrame:
+    """The friend lists cut into tiles once; markers, wedges and users all derive from them,
+    so the lists are parsed and shuffled a single time."""
+    return list_tiles(adj, "friends", keep=["line_id", "user_id"], key=["line_id"], block=block)
+
+
 def friendships(adj: DataFrame) -> DataFrame:
     """Canonical unordered pairs {user, friend} with the number of list entries asserting each."""
     f = adj.select("user_id", F.explode("friends").alias("f"))
@@ -31,9 +37,10 @@ def friendships(adj: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("entries")))
 
 
-def wedge_pairs(adj: DataFrame, block: int = 256) -> DataFrame:
+def wedge_pairs(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """One row per wedge: ``a, b, via`` for every two positions i < j of a friend list."""
-    pairs = list_pairs(adj, "friends", keep=["line_id", "user_id"], key=["line_id"], block=block)
+    tiles = friend_tiles(adj, block) if tiles is None else tiles
+    pairs = tile_pairs(tiles, ["user_id"], block)
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"),
                         F.col("user_id").alias("via"))
 
@@ -43,13 +50,14 @@ def wedges(adj: DataFrame, block: int = 256) -> DataFrame:
     return wedge_pairs(adj, block).groupBy("a", "b", "via").agg(F.count(F.lit(1)).alias("n"))
 
 
-def pair_evidence(adj: DataFrame, block: int = 256) -> DataFrame:
+def pair_evidence(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Bag union of friendship markers and wedges: ``a, b, via, is_friend`` (via null for markers)."""
-    markers = (adj.select("user_id", F.explode("friends").alias("f"))
+    tiles = friend_tiles(adj, block) if tiles is None else tiles
+    markers = (tile_entries(tiles, ["user_id"])
                .select(F.least("user_id", "f").alias("a"), F.greatest("user_id", "f").alias("b"),
                        F.lit(None).cast(adj.schema["user_id"].dataType).alias("via"),
                        F.lit(True).alias("is_friend")))
-    links = wedge_pairs(adj, block).select("a", "b", "via", F.lit(False).alias("is_friend"))
+    links = wedge_pairs(adj, block, tiles).select("a", "b", "via", F.lit(False).alias("is_friend"))
     return markers.unionByName(links)
 
 
@@ -65,9 +73,9 @@ def count_evidence(evidence: DataFrame) -> DataFrame:
             .select("a", "b", "mutual"))
 
 
-def mutual_counts(adj: DataFrame, block: int = 256) -> DataFrame:
+def mutual_counts(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Wedge count of every unblocked pair that shares at least one friend."""
-    return count_evidence(pair_evidence(adj, block).drop("via"))
+    return count_evidence(pair_evidence(adj, block, tiles).drop("via"))
 
 
 def symmetrize(pairs: DataFrame, score: str = "mutual") -> DataFrame:
@@ -79,9 +87,9 @@ def symmetrize(pairs: DataFrame, score: str = "mutual") -> DataFrame:
             .select(F.col("_p.u").alias("user_id"), F.col("_p.c").alias("candidate"), score))
 
 
-def candidate_scores(adj: DataFrame, block: int = 256) -> DataFrame:
+def candidate_scores(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Every user's full candidate list with scores, in long form."""
-    return symmetrize(mutual_counts(adj, block))
+    return symmetrize(mutual_counts(adj, block, tiles))
 
 
 def rank_candidates(scores: DataFrame, k: int | None = None,
@@ -109,10 +117,14 @@ def collect_ranked(ranked: DataFrame, with_scores: bool = False) -> DataFrame:
     return ranked.groupBy("user_id").agg(F.transform(items, lambda s: s["candidate"]).alias("recommendations"))
 
 
-def all_users(adj: DataFrame) -> DataFrame:
+def all_users(adj: DataFrame, tiles: DataFrame | None = None) -> DataFrame:
     """Every id that owns a list or appears in one, once."""
-    return (adj.select(F.explode(F.concat(F.array("user_id"), "friends")).alias("user_id"))
-            .select("user_id").distinct())
+    if tiles is None:
+        return (adj.select(F.explode(F.concat(F.array("user_id"), "friends")).alias("user_id"))
+                .select("user_id").distinct())
+    owners = tiles.where((F.col("_b1") == 0) & (F.col("_b2") == 0)).select("user_id")
+    listed = tile_entries(tiles, []).select(F.col("f").alias("user_id"))
+    return owners.unionByName(listed).distinct()
 
 
 def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
@@ -125,8 +137,9 @@ def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
 def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
                       order: Callable[[Column], Column] = _natural) -> DataFrame:
     """For every user, up to ``k`` non-friends ranked by mutual friends: ``user_id, recommendations``."""
-    ranked = rank_candidates(candidate_scores(adj, block), k, order)
-    return with_all_users(collect_ranked(ranked), all_users(adj))
+    tiles = friend_tiles(adj, block)
+    ranked = rank_candidates(candidate_scores(adj, block, tiles), k, order)
+    return with_all_users(collect_ranked(ranked), all_users(adj, tiles))
 
 
 def graph_profile(lines: DataFrame, adj: DataFrame, block: int = 256) -> DataFrame:

@@ -13,42 +13,61 @@ def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
 
     A large file split into many row groups already arrives in many partitions and is
     left alone; a scan of a single row group is spread by a deterministic hash of
-    ``keys`` so retried tasks see the same rows.
+    ``keys`` so retried tasks see the same rows. The other columns pass through a
+    condition on the partition id, which is non-deterministic to Catalyst: it keeps
+    later filters (and the parsing they contain) from being pushed below the exchange,
+    where they would run on the unspread scan.
     """
     spark = df.sparkSession
     target = default_parallelism(spark)
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(k) for k in keys])
+    spread = df.repartition(target, *[F.col(k) for k in keys])
+    placed = F.spark_partition_id() >= 0
+    return spread.select(*[F.col(c) if c in keys else F.when(placed, F.col(c)).alias(c) for c in df.columns])
 
 
-def list_pairs(df: DataFrame, list_col: str, keep: list[str], key: list[str],
-               block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
-    """For each row and every two positions i < j of ``list_col``, one row (x=list[i], y=list[j]).
+def list_tiles(df: DataFrame, list_col: str, keep: list[str], key: list[str], block: int = 256) -> DataFrame:
+    """Cut each row's list into blocks of ``block`` entries; one row per pair of blocks.
 
-    Long lists (hubs) are cut into blocks of ``block`` entries and every pair of blocks
-    becomes one tile. Tiles are hash-partitioned by ``key`` and block numbers, so the
-    d(d-1)/2 pairs of one huge list are produced by many tasks and no task holds more
-    than two blocks of one list. Rows with fewer than two entries give nothing.
+    Output: ``keep`` columns, ``_b1 <= _b2`` block numbers, ``_left`` (block _b1) and
+    ``_right`` (block _b2, null on the diagonal). Every row gets at least the diagonal
+    tile (0, 0), so the diagonal tiles hold each list exactly once. Tiles are
+    hash-partitioned by ``key`` and block numbers: the pairs of one huge list (a hub)
+    are then produced by many tasks, and no task holds more than two of its blocks.
     """
     spark = df.sparkSession
     size = F.size(list_col)
-    n_blocks = F.floor((size - 1) / block) + 1
+    n_blocks = F.greatest(F.floor((size - 1) / block) + 1, F.lit(1))
     lst = F.col(list_col)
-    tiles = (df.where(size >= 2)
-             .select(*keep, list_col, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_b1"))
+    tiles = (df.select(*keep, list_col, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_b1"))
              .select(*keep, list_col, "_b1", F.explode(F.sequence(F.col("_b1"), n_blocks - 1)).alias("_b2"))
              .select(*keep, "_b1", "_b2",
                      F.slice(lst, F.col("_b1") * block + 1, block).alias("_left"),
                      F.when(F.col("_b1") != F.col("_b2"),
                             F.slice(lst, F.col("_b2") * block + 1, block)).alias("_right")))
-    tiles = tiles.repartition(default_parallelism(spark), *[F.col(k) for k in key], "_b1", "_b2")
-    firsts = tiles.select(*keep, "_left", "_right",
-                          F.posexplode("_left").alias("_i", left))
+    return tiles.repartition(default_parallelism(spark), *[F.col(k) for k in key], "_b1", "_b2")
+
+
+def tile_pairs(tiles: DataFrame, keep: list[str], block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
+    """Every two positions i < j of the tiled lists: ``keep`` columns plus (x, y)."""
+    firsts = tiles.select(*keep, "_left", "_right", F.posexplode("_left").alias("_i", left))
     partners = F.coalesce(F.col("_right"), F.slice(F.col("_left"), F.col("_i") + 2, block))
     return firsts.select(*keep, left, F.explode(partners).alias(right))
 
 
+def tile_entries(tiles: DataFrame, keep: list[str], entry: str = "f") -> DataFrame:
+    """Every list entry once (from the diagonal tiles): ``keep`` columns plus the entry."""
+    return (tiles.where(F.col("_b1") == F.col("_b2"))
+            .select(*keep, F.explode("_left").alias(entry)))
+
+
+def list_pairs(df: DataFrame, list_col: str, keep: list[str], key: list[str],
+               block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
+    """For each row and every two positions i < j of ``list_col``, one row (x=list[i], y=list[j])."""
+    return tile_pairs(list_tiles(df, list_col, keep, key, block), keep, block, left, right)
+
+
 def pairs_within_groups(edges: DataFrame, group: str, member: str, block: int = 256,
                         left: str = "x", right: str = "y") -> DataFrame:
     """Every unordered pair of distinct members of each group, with the group: ``group, x, y``.

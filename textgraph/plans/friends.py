@@ -16,14 +16,19 @@ from textgraph.operators import cohort as C
 from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
+from textgraph.operators.spread import spread_rows
 from textgraph.plans.sql_common import ADJACENCY_CTE
 from textgraph.sinks.text import format_recommendations, write_lines
 from textgraph.sources.adjacency import parse_adjacency, parse_adjacency_text_ids, read_adjacency
 from textgraph.sources.tables import load_table
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_rows(load_table(spark, folder, "friend_lines"), "line_id")
+
+
 def _adj(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_adjacency(load_table(spark, folder, "friend_lines"))
+    return parse_adjacency(_lines(spark, folder))
 
 
 def _cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +99,7 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_recommendations_text_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations with ids kept verbatim as text, ordered digits-first by value."""
-    adj = parse_adjacency_text_ids(load_table(spark, folder, "friend_lines"))
+    adj = parse_adjacency_text_ids(_lines(spark, folder))
     return G.recommend_friends(adj, 10, order=id_sort_key)
 
 
@@ -127,7 +132,7 @@ def recommendation_size_distribution(spark: SparkSession, folder: str) -> DataFr
 
 
 def graph_profile(spark: SparkSession, folder: str) -> DataFrame:
-    lines = load_table(spark, folder, "friend_lines")
+    lines = _lines(spark, folder)
     return G.graph_profile(lines, parse_adjacency(lines))
 
 
@@ -176,7 +181,7 @@ def friend_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjacency_quality(spark: SparkSession, folder: str) -> DataFrame:
-    lines = load_table(spark, folder, "friend_lines")
+    lines = _lines(spark, folder)
     adj = parse_adjacency(lines)
     return Q.adjacency_quality(lines, adj, GA.one_sided_edges(adj))
 

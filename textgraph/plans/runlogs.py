@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textgraph.functions.text import WS
 from textgraph.operators import quality as Q
 from textgraph.operators import runs as R
+from textgraph.operators.spread import spread_rows
 from textgraph.functions.text import tokens
 from textgraph.sources.runs import read_runs
 from textgraph.sources.tables import load_table
@@ -22,7 +23,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    return load_table(spark, folder, "run_outputs")
+    return spread_rows(load_table(spark, folder, "run_outputs"), "run_id")
 
 
 # --- jobs ----------------------------------------------------------------------------

@@ -12,29 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.functions.ids import digits_only, parse_id
-from textgraph.functions.text import strip_ws
+from textgraph.functions.text import WS, strip_ws
 
 
-def _fields(line_col: str):
-    stripped = strip_ws(F.col(line_col))
-    return stripped, F.split(stripped, "\t", -1)
+# A friend item made of ASCII digits, with Unicode whitespace around it, between commas.
+DIGIT_ITEM = f"(?:^|,){WS}*([0-9]+){WS}*(?=,|$)"
+# Any friend item, captured without the whitespace around it (possibly empty).
+TEXT_ITEM = f"(?:^|,){WS}*([^,]*?){WS}*(?=,|$)"
+# The first tab field of a stripped line when it is ASCII digits after stripping.
+DIGIT_USER = f"^{WS}*([0-9]+){WS}*(?:\\t|$)"
+# The first tab field of a stripped line, without surrounding whitespace.
+TEXT_USER = f"^{WS}*([^\\t]*?){WS}*(?:\\t|$)"
+
+
+def _stripped(lines: DataFrame, line_col: str, id_col: str) -> DataFrame:
+    """Stripped line, its tab count and its second field; blank lines are dropped."""
+    s = strip_ws(F.col(line_col))
+    stripped = lines.select(F.col(id_col).alias("line_id"), s.alias("_s")).where(F.col("_s") != "")
+    tabs = F.length("_s") - F.length(F.replace(F.col("_s"), F.lit("\t"), F.lit("")))
+    return stripped.select("line_id", "_s", (tabs == 1).alias("_two"),
+                           F.substring_index(F.col("_s"), "\t", -1).alias("_body"))
 
 
 def parse_adjacency(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
-    """``line_id BIGINT, user_id BIGINT, friends ARRAY<BIGINT>`` from raw adjacency lines."""
-    stripped, fields = _fields(line_col)
-    items = F.transform(F.split(F.get(fields, 1), ",", -1), lambda x: strip_ws(x))
-    friends = F.transform(F.filter(items, lambda x: digits_only(x) & x.try_cast("bigint").isNotNull()),
-                          lambda x: x.cast("bigint"))
-    parsed = lines.select(
-        F.col(id_col).alias("line_id"),
-        parse_id(strip_ws(F.get(fields, 0))).alias("user_id"),
-        F.when(F.size(fields) == 2, friends)
-         .otherwise(F.array().cast("array<bigint>")).alias("friends"),
-        (stripped != "").alias("_nonblank"),
-    )
-    return parsed.where(F.col("_nonblank") & F.col("user_id").isNotNull()).drop("_nonblank")
+    """``line_id BIGINT, user_id BIGINT, friends ARRAY<BIGINT>`` from raw adjacency lines.
+
+    Items are picked out by one regular expression per line and cast together, so the
+    parse stays in generated code (no per-element lambdas).
+    """
+    base = _stripped(lines, line_col, id_col)
+    user = F.regexp_extract(F.col("_s"), DIGIT_USER, 1)
+    items = F.array_compact(F.regexp_extract_all(F.col("_body"), F.lit(DIGIT_ITEM), 1).try_cast("array<bigint>"))
+    parsed = base.select(
+        "line_id",
+        F.when(user != "", user.try_cast("bigint")).alias("user_id"),
+        F.when(F.col("_two"), items).otherwise(F.array().cast("array<bigint>")).alias("friends"))
+    return parsed.where(F.col("user_id").isNotNull())
 
 
 def parse_adjacency_text_ids(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -43,17 +56,13 @@ def parse_adjacency_text_ids(lines: DataFrame, line_col: str = "line", id_col: s
     The user is the stripped first field if non-empty; friends are the stripped,
     non-empty items of a two-field line. No digit check, so '007' and '7' differ.
     """
-    stripped, fields = _fields(line_col)
-    items = F.filter(F.transform(F.split(F.get(fields, 1), ",", -1), lambda x: strip_ws(x)),
-                     lambda x: x != "")
-    user = strip_ws(F.get(fields, 0))
-    parsed = lines.select(
-        F.col(id_col).alias("line_id"),
-        user.alias("user_id"),
-        F.when(F.size(fields) == 2, items).otherwise(F.array().cast("array<string>")).alias("friends"),
-        (stripped != "").alias("_nonblank"),
-    )
-    return parsed.where(F.col("_nonblank") & (F.col("user_id") != "")).drop("_nonblank")
+    base = _stripped(lines, line_col, id_col)
+    items = F.array_remove(F.regexp_extract_all(F.col("_body"), F.lit(TEXT_ITEM), 1), "")
+    parsed = base.select(
+        "line_id",
+        F.regexp_extract(F.col("_s"), TEXT_USER, 1).alias("user_id"),
+        F.when(F.col("_two"), items).otherwise(F.array().cast("array<string>")).alias("friends"))
+    return parsed.where(F.col("user_id") != "")
 
 
 def read_adjacency(spark: SparkSession, paths, id_type: str = "bigint") -> DataFrame:
