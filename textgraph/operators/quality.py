@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.functions.ids import digits_only, parse_id
@@ -74,16 +74,15 @@ def run_record_issues(records: DataFrame) -> DataFrame:
 
     ``repeat`` marks every copy of a row beyond the first; ``superseded`` marks rows
     whose run has a later recorded_at; ``late`` marks rows recorded more than an hour
-    after the run started. Rows of one run are few, so the per-run window is small.
+    after the run started. Identical rows are first counted (with partial
+    aggregation), so no run or row, however often repeated, is gathered in one task;
+    the copies are expanded again afterwards, numbered 1..m in ``_copy``.
     """
     cols = records.columns
-    # Rows equal in (run_id, recorded_at) are copies of one upload; both windows are
-    # satisfied by one hash partitioning on run_id, so they share a single shuffle.
-    by_run = Window.partitionBy("run_id")
-    by_row = Window.partitionBy("run_id", "recorded_at").orderBy(F.lit(1))
-    tagged = (records
-              .withColumn("_latest", F.max("recorded_at").over(by_run))
-              .withColumn("_copy", F.row_number().over(by_row)))
+    distinct = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    latest = records.groupBy("run_id").agg(F.max("recorded_at").alias("_latest"))
+    tagged = (distinct.join(latest, "run_id")
+              .select(*cols, "_latest", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias("_copy")))
     flags = [
         ("null_field", F.col("iteration").isNull() | F.col("execution_time_seconds").isNull()
          | F.col("success").isNull()),
@@ -97,6 +96,11 @@ def run_record_issues(records: DataFrame) -> DataFrame:
     return tagged.select(*cols, "_copy", issues.alias("issues"))
 
 
+def run_records_quarantine(records: DataFrame) -> DataFrame:
+    """Rows with at least one issue, tagged with their issues."""
+    return run_record_issues(records).where(F.size("issues") > 0).drop("_copy")
+
+
 def run_records_quality(records: DataFrame) -> DataFrame:
     """``issue, n`` for the six run-record defects (see ``RUN_RECORD_ISSUES``).
 

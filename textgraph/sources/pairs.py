@@ -20,13 +20,30 @@ from textgraph.functions.text import strip_ws
 def read_lines(spark: SparkSession, paths) -> DataFrame:
     """Text files (or folders of part files) as ``line_id, line`` with a declared schema.
 
-    Several paths are read as one input (a bag union of shards). ``line_id`` follows
-    file and position order, which is the read order that last-line-wins rules need.
+    Several paths are read as one input (a bag union of shards). ``line_id`` is a
+    struct that sorts in read order: the position of the input path in ``paths``,
+    then the file path (part files sort in write order), the byte offset of the
+    file split and the row's position within the split. Spark packs splits into
+    tasks by size, so a plain scan-time id would not follow file order.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return (spark.read.schema("line STRING").option("lineSep", "\n").text(list(paths))
-            .select(F.monotonically_increasing_id().alias("line_id"), "line"))
+    paths = list(paths)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    roots = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        roots.append(str(hp.getFileSystem(conf).makeQualified(hp).toString()))
+    file_path = F.col("_metadata.file_path")
+    index = F.lit(len(roots))
+    for i, root in reversed(list(enumerate(roots))):
+        index = F.when(file_path.startswith(root), F.lit(i)).otherwise(index)
+    df = spark.read.schema("line STRING").option("lineSep", "\n").text(paths)
+    order = F.struct(index.alias("input"), file_path.alias("file"),
+                     F.col("_metadata.file_block_start").alias("offset"),
+                     F.monotonically_increasing_id().alias("row"))
+    return df.select(order.alias("line_id"), "line")
 
 
 def parse_pair_evidence(lines: DataFrame, line_col: str = "line") -> DataFrame:
