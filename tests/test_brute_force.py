@@ -189,3 +189,20 @@ def test_word_count_laws(spark, data_root):
     assert sum(r["count"] for r in got) == len(lines) + spaces
     uni = wordcount.word_count_unicode(spark, folder(data_root, "odd")).collect()
     assert all(r.word and not re.search(r"\s", r.word) for r in uni)
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_quarantines_agree_with_reports(spark, data_root, which):
+    path = folder(data_root, which)
+    report = {r.issue: r.n for r in friends.adjacency_quality(spark, path).collect()}
+    held = Counter(r.issue for r in friends.adjacency_quarantine(spark, path).collect())
+    assert {k: held.get(k, 0) for k in ("blank", "bad_user", "field_count")} == \
+        {k: report[k] for k in ("blank", "bad_user", "field_count")}
+    recs = _table(data_root, which, "run_records")
+    methods = {"hadoop", "spark", "linux"}
+    flagged = [r for r in recs if r["iteration"] is None or r["execution_time_seconds"] is None
+               or r["success"] is None or r["method"] not in methods
+               or (r["recorded_at"] - r["started_at"]).total_seconds() > 3600]
+    got = runlogs.run_records_quarantine(spark, path).collect()
+    assert len(got) >= len(flagged)
+    assert all(r.issues for r in got)

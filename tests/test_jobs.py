@@ -143,3 +143,16 @@ def test_merge_records_job_is_idempotent(spark, tmp_path):
     again = sorted((r.run_id, r.execution_time_seconds) for r in read_current(spark, table).collect())
     assert first == again == [(1, 5.0), (2, 2.0)]
     assert committed_versions(spark, table) == [1, 2, 3]
+
+
+def test_last_line_wins_follows_input_order(spark, tmp_path):
+    from textgraph.operators.shards import latest_pair_counts
+    from textgraph.sources.pairs import read_pair_counts
+    # The first input is much larger, so Spark schedules its split first; the order of
+    # the inputs, not split size, must decide which count is last.
+    small = _write(tmp_path, "b.txt", "1,2\t7\n")
+    big = _write(tmp_path, "a.txt", "1,2\t3\n" + "".join(f"{i},{i + 1}\t1\n" for i in range(10, 5000)))
+    got = {(r.a, r.b): r.mutual for r in latest_pair_counts(read_pair_counts(spark, [big, small])).collect()}
+    assert got[(1, 2)] == 7
+    got = {(r.a, r.b): r.mutual for r in latest_pair_counts(read_pair_counts(spark, [small, big])).collect()}
+    assert got[(1, 2)] == 3

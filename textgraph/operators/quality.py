@@ -35,7 +35,7 @@ def adjacency_line_issues(lines: DataFrame) -> DataFrame:
              .when(~digits_only(user_text) | parse_id(user_text).isNull(), "bad_user")
              .when(F.size(fields) >= 3, "field_count"))
     return lines.select(
-        "line_id", issue.alias("issue"),
+        "line_id", "line", issue.alias("issue"),
         F.when(two, F.size(F.filter(items, lambda x: x == ""))).otherwise(0).alias("empty_items"),
         F.when(two, F.size(F.filter(items, lambda x: (x != "") & ~digits_only(x)))).otherwise(0).alias("bad_items"))
 
@@ -65,8 +65,7 @@ def adjacency_quality(lines: DataFrame, adj: DataFrame, one_sided: DataFrame) ->
 
 def adjacency_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected or truncated lines: ``line_id, issue, line``."""
-    return (adjacency_line_issues(lines).where(F.col("issue").isNotNull()).select("line_id", "issue")
-            .join(lines.select("line_id", "line"), "line_id"))
+    return adjacency_line_issues(lines).where(F.col("issue").isNotNull()).select("line_id", "issue", "line")
 
 
 def run_record_issues(records: DataFrame) -> DataFrame:

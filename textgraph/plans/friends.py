@@ -286,3 +286,8 @@ two AS (SELECT DISTINCT p.u AS user_id, q.v AS z FROM adj_clean p JOIN adj_clean
           AND NOT EXISTS (SELECT 1 FROM adj_clean c WHERE c.u = p.u AND c.v = q.v)),
 r AS (SELECT user_id, count(*) AS reach FROM two GROUP BY user_id)
 SELECT u.user_id, coalesce(r.reach, 0) AS reach FROM adj_users u LEFT JOIN r USING (user_id)"""
+
+
+def adjacency_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Friend-list lines rejected or truncated by parsing: ``line_id, issue, line``."""
+    return Q.adjacency_quarantine(_lines(spark, folder))

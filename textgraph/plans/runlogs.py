@@ -285,3 +285,8 @@ def run_time_model(spark: SparkSession, folder: str) -> DataFrame:
     from textgraph.operators.model import fit_run_time_model, flag_slow_runs, run_time_features
     features = run_time_features(_records(spark, folder), load_table(spark, folder, "text_lines"))
     return flag_slow_runs(fit_run_time_model(features), features)
+
+
+def run_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run records with any quality issue, each tagged with its issues."""
+    return Q.run_records_quarantine(_records(spark, folder))
