@@ -156,3 +156,41 @@ def test_last_line_wins_follows_input_order(spark, tmp_path):
     assert got[(1, 2)] == 7
     got = {(r.a, r.b): r.mutual for r in latest_pair_counts(read_pair_counts(spark, [small, big])).collect()}
     assert got[(1, 2)] == 3
+
+
+def test_text_id_job_and_clean_adjacency_job(spark, tmp_path):
+    # Made-up adjacency with ids that only compare as text.
+    src = _write(tmp_path, "adj.txt", "007\t7,x\n7\t007,10\n10\t7,x\nx\t007,10\n")
+    FP.recommend_job(spark, [src], str(tmp_path / "recs"), id_type="string")
+    lines = _parts(tmp_path / "recs" / "recommendations")
+    assert [ln.split("\t")[0] for ln in lines] == ["007", "7", "10", "x"]
+    src2 = _write(tmp_path, "adj2.txt", "1\t2,2,3\n3\t1\n5\t6\n")
+    FP.clean_adjacency_job(spark, [src2], str(tmp_path / "clean"))
+    assert _parts(tmp_path / "clean") == ["1\t2,3", "2\t1", "3\t1", "5\t6", "6\t5"]
+
+
+def test_quality_jobs_write_report_and_quarantine(spark, tmp_path):
+    src = _write(tmp_path, "adj.txt", "1\t2,2,3\n\nabc\t1\n4\t5\t6\n")
+    FP.adjacency_quality_job(spark, [src], str(tmp_path / "q"))
+    report = {d["issue"]: d["n"] for d in (json.loads(x) for x in _parts(tmp_path / "q" / "report"))}
+    assert (report["blank"], report["bad_user"], report["field_count"], report["repeated_friend"]) == (1, 1, 1, 1)
+    held = sorted(json.loads(x)["issue"] for x in _parts(tmp_path / "q" / "quarantine"))
+    assert held == ["bad_user", "blank", "field_count"]
+
+
+def test_shard_job_writes_every_bucket(spark, tmp_path):
+    src = _write(tmp_path, "ev.txt", "1,2\t3\n1,2\t4\n")
+    SP.shard_job(spark, [src], str(tmp_path / "shards"))
+    names = sorted(n for n in os.listdir(tmp_path / "shards") if not n.startswith("."))
+    assert names == ["_SUCCESS"] + [f"bucket={b}" for b in range(6)]
+
+
+def test_log_summary_job(spark, tmp_path):
+    logs = spark.createDataFrame([(1, "d", "m", 1, 0, "EXECUTION_TIME: 2"), (2, "d", "m", 2, 0, "EXECUTION_TIME: 4"),
+                                  (3, "d", "m", 3, 1, "boom")],
+                                 "run_id BIGINT, dataset STRING, method STRING, iteration INT, exit_code INT, "
+                                 "output STRING")
+    RP.log_summary_job(logs, str(tmp_path / "s"))
+    summary = json.loads(_parts(tmp_path / "s" / "summary.json")[0])
+    assert summary == {"m": {"mean": 3.0, "median": 3.0, "std": 1.0, "min": 2.0, "max": 4.0}}
+    assert len(_parts(tmp_path / "s" / "records")) == 3

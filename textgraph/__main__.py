@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     rec = sub.add_parser("recommend", help="friend recommendations from adjacency text")
     rec.add_argument("--cohort", default="", help="comma-separated user ids for the report")
     rec.add_argument("--k", type=int, default=10)
+    rec.add_argument("--text-ids", action="store_true", help="keep ids verbatim as text")
     rec.add_argument("inputs", nargs="+")
     rec.add_argument("output")
 
@@ -34,6 +35,18 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("inputs", nargs="+")
         p.add_argument("output")
 
+    ca = sub.add_parser("clean-adjacency", help="mutual, deduplicated, sorted friend lists")
+    ca.add_argument("inputs", nargs="+")
+    ca.add_argument("output")
+
+    aq = sub.add_parser("adjacency-quality", help="defect counts and quarantined friend-list lines")
+    aq.add_argument("inputs", nargs="+")
+    aq.add_argument("output")
+
+    rq = sub.add_parser("records-quality", help="issue counts and quarantined run records")
+    rq.add_argument("inputs", nargs="+")
+    rq.add_argument("output")
+
     tr = sub.add_parser("timing-report", help="summary statistics of run-record JSON")
     tr.add_argument("inputs", nargs="+")
     tr.add_argument("output")
@@ -46,10 +59,20 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "recommend":
         from textgraph.plans.friends import recommend_job
         cohort = [int(x) for x in args.cohort.split(",") if x.strip()]
-        recommend_job(spark, args.inputs, args.output, cohort or None, args.k)
+        recommend_job(spark, args.inputs, args.output, cohort or None, args.k,
+                      "string" if args.text_ids else "bigint")
     elif args.job in ("map", "shard", "reduce", "merge"):
         from textgraph.plans import shards
         getattr(shards, f"{args.job}_job")(spark, args.inputs, args.output)
+    elif args.job == "clean-adjacency":
+        from textgraph.plans.friends import clean_adjacency_job
+        clean_adjacency_job(spark, args.inputs, args.output)
+    elif args.job == "adjacency-quality":
+        from textgraph.plans.friends import adjacency_quality_job
+        adjacency_quality_job(spark, args.inputs, args.output)
+    elif args.job == "records-quality":
+        from textgraph.plans.runlogs import run_records_quality_job
+        run_records_quality_job(spark, args.inputs, args.output)
     elif args.job == "timing-report":
         from textgraph.plans.runlogs import timing_report_job
         timing_report_job(spark, args.inputs, args.output)

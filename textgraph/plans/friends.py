@@ -43,16 +43,18 @@ def _edges_users(spark: SparkSession, folder: str):
 # --- the job -------------------------------------------------------------------------
 
 def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[int] | None = None,
-                  k: int = 10) -> DataFrame:
+                  k: int = 10, id_type: str = "bigint") -> DataFrame:
     """Read adjacency text files, write recommendations and an optional cohort report.
 
-    Writes ``<out_dir>/recommendations`` (part files in numeric user order, replacing
-    earlier output) and, with ``cohort_ids``, ``<out_dir>/cohort_report.txt`` (one file
-    in cohort order). Returns the recommendations DataFrame.
+    Writes ``<out_dir>/recommendations`` (part files in user order, replacing earlier
+    output) and, with ``cohort_ids``, ``<out_dir>/cohort_report.txt`` (one file in
+    cohort order). ``id_type='string'`` keeps ids verbatim as text and orders them
+    digits-first by value. Returns the recommendations DataFrame.
     """
-    adj = read_adjacency(spark, inputs)
-    recs = G.recommend_friends(adj, k)
-    write_lines(format_recommendations(recs), f"{out_dir}/recommendations", order=["user_id"])
+    adj = read_adjacency(spark, inputs, id_type=id_type)
+    order = id_sort_key if id_type == "string" else (lambda c: c)
+    recs = G.recommend_friends(adj, k, order=order)
+    write_lines(format_recommendations(recs), f"{out_dir}/recommendations", order=[order(F.col("user_id"))])
     if cohort_ids:
         cohort = spark.createDataFrame(list(enumerate(cohort_ids, start=1)), "position INT, user_id BIGINT")
         report = C.cohort_report(recs, cohort)
@@ -61,6 +63,25 @@ def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[in
     return recs
 
 
+def clean_adjacency_job(spark: SparkSession, inputs, output: str) -> DataFrame:
+    """Write repaired adjacency text: one mutual, sorted ``user<TAB>f1,f2`` line per user."""
+    adj = read_adjacency(spark, inputs)
+    clean = GA.clean_adjacency(GA.undirected_edges(adj), G.all_users(adj))
+    write_lines(format_recommendations(clean, "friends"), output, order=["user_id"])
+    return clean
+
+
+def adjacency_quality_job(spark: SparkSession, inputs, out_dir: str) -> DataFrame:
+    """Write the defect counts (``report``, JSON Lines) and the rejected lines (``quarantine``)."""
+    from textgraph.sources.pairs import read_lines
+    lines = read_lines(spark, inputs)
+    adj = parse_adjacency(lines)
+    report = Q.adjacency_quality(lines, adj, GA.one_sided_edges(adj))
+    report.write.mode("overwrite").json(f"{out_dir}/report")
+    Q.adjacency_quarantine(lines).write.mode("overwrite").json(f"{out_dir}/quarantine")
+    return report
+
+
 # --- queries -------------------------------------------------------------------------
 
 def adjacency_parse(spark: SparkSession, folder: str) -> DataFrame:

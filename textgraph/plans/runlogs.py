@@ -65,6 +65,28 @@ def benchmark_ingest_job(logs: DataFrame, out_dir: str) -> DataFrame:
     return stored
 
 
+def log_summary_job(logs: DataFrame, out_dir: str) -> DataFrame:
+    """Run output straight to summary statistics: writes ``records`` (JSON Lines, one
+    object per run) and ``summary.json`` (one object keyed by method)."""
+    records = R.runs_from_logs(logs)
+    records.write.mode("overwrite").json(f"{out_dir}/records")
+    stored = logs.sparkSession.read.schema(
+        "run_id BIGINT, dataset STRING, method STRING, iteration INT, execution_time_seconds DOUBLE, "
+        "success BOOLEAN").json(f"{out_dir}/records")
+    summary = R.timing_summary(stored)
+    summary_json(summary).coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary.json")
+    return summary
+
+
+def run_records_quality_job(spark: SparkSession, inputs, out_dir: str) -> DataFrame:
+    """Write issue counts (``report``) and the rows with issues, tagged (``quarantine``)."""
+    records = read_runs(spark, inputs)
+    report = Q.run_records_quality(records)
+    report.write.mode("overwrite").json(f"{out_dir}/report")
+    Q.run_records_quarantine(records).write.mode("overwrite").json(f"{out_dir}/quarantine")
+    return report
+
+
 def merge_records_job(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Upsert run records into the Parquet table at ``table`` (one current row per run).
 

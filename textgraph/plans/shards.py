@@ -35,6 +35,14 @@ def shard_job(spark: SparkSession, inputs, output: str, buckets: int = 6) -> Dat
     """Evidence text -> pair counts, one folder per bucket (``bucket=<n>``)."""
     shards = S.pair_count_shards(S.count_pair_evidence(read_pair_evidence(spark, inputs)), buckets)
     write_lines(format_pair_counts(shards), output, partition_by=["bucket"])
+    # Spark writes no folder for a bucket without pairs; every bucket gets one.
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for b in range(buckets):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/bucket={b}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            fs.mkdirs(folder)
     return shards
 
 
