@@ -140,3 +140,14 @@ def test_chain_components_converge(spark):
     adj = parse_adjacency(_lines(spark, rows))
     comp = GA.connected_components(GA.undirected_edges(adj), G.all_users(adj))
     assert {(r.component, r.size) for r in comp.collect()} == {(1, n)}
+
+
+def test_exclude_merge_and_order(spark):
+    pairs = spark.createDataFrame([(1, 2, 3), (1, 3, 1), (2, 3, 2)], "a BIGINT, b BIGINT, mutual BIGINT")
+    fr = spark.createDataFrame([(1, 3)], "a BIGINT, b BIGINT")
+    assert sorted(tuple(r) for r in G.exclude_friends(pairs, fr).collect()) == [(1, 2, 3), (2, 3, 2)]
+    s1 = spark.createDataFrame([(1, 2, 3), (1, 4, 1)], "user_id BIGINT, candidate BIGINT, mutual BIGINT")
+    s2 = spark.createDataFrame([(1, 2, 2)], "user_id BIGINT, candidate BIGINT, mutual BIGINT")
+    assert sorted(tuple(r) for r in G.merge_scores(s1, s2).collect()) == [(1, 2, 5), (1, 4, 1)]
+    ids = spark.createDataFrame([("10",), ("9",), ("x",), ("007",)], "user_id STRING")
+    assert [r.user_id for r in G.order_by_id(ids).collect()] == ["007", "9", "10", "x"]

@@ -73,6 +73,31 @@ def count_evidence(evidence: DataFrame) -> DataFrame:
             .select("a", "b", "mutual"))
 
 
+def exclude_friends(pairs: DataFrame, friends: DataFrame) -> DataFrame:
+    """Drop pairs (a, b) that are friends, whichever side listed the other.
+
+    Both frames hold canonical pairs (a <= b). This is the stand-alone anti join; the
+    recommendation plan fuses it into ``count_evidence`` instead.
+    """
+    return pairs.join(friends.select("a", "b"), ["a", "b"], "left_anti")
+
+
+def merge_scores(*scores: DataFrame) -> DataFrame:
+    """Sum ``mutual`` per (user_id, candidate) over several score tables (a bag union)."""
+    union = scores[0].select("user_id", "candidate", "mutual")
+    for s in scores[1:]:
+        union = union.unionByName(s.select("user_id", "candidate", "mutual"))
+    return union.groupBy("user_id", "candidate").agg(F.sum("mutual").alias("mutual"))
+
+
+def order_by_id(df: DataFrame, col: str = "user_id") -> DataFrame:
+    """Global order by id: numbers for BIGINT ids; digits-first by value for text ids."""
+    from textgraph.functions.ids import id_sort_key
+    c = F.col(col)
+    key = id_sort_key(c) if str(df.schema[col].dataType) == "StringType()" else c
+    return df.orderBy(key)
+
+
 def mutual_counts(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Wedge count of every unblocked pair that shares at least one friend."""
     return count_evidence(pair_evidence(adj, block, tiles).drop("via"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from textgraph.functions.ids import hash_bucket
 from textgraph.operators import shards as S
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
-from textgraph.sinks.text import format_pair_counts, format_recommendations, format_scored_lists, write_lines
+from textgraph.sinks.text import (format_recommendations, format_scored_lists, write_lines,
+                                  write_pair_counts)
 from textgraph.sources.adjacency import parse_adjacency, read_adjacency
 from textgraph.sources.pairs import (parse_pair_counts, parse_pair_evidence, parse_scored_lists, read_lines,
                                      read_pair_counts, read_pair_evidence, read_scored_lists)
@@ -34,15 +35,8 @@ def map_job(spark: SparkSession, inputs, output: str) -> None:
 def shard_job(spark: SparkSession, inputs, output: str, buckets: int = 6) -> DataFrame:
     """Evidence text -> pair counts, one folder per bucket (``bucket=<n>``)."""
     shards = S.pair_count_shards(S.count_pair_evidence(read_pair_evidence(spark, inputs)), buckets)
-    write_lines(format_pair_counts(shards), output, partition_by=["bucket"])
-    # Spark writes no folder for a bucket without pairs; every bucket gets one.
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for b in range(buckets):
-        folder = jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/bucket={b}")
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            fs.mkdirs(folder)
+    # Spark writes no folder for a bucket without pairs; the writer adds the empty ones.
+    write_pair_counts(shards, output, buckets)
     return shards
 
 

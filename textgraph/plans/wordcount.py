@@ -40,6 +40,18 @@ def word_count_job(spark: SparkSession, inputs, output: str, mode: str = "unicod
     return counts
 
 
+def word_count_files(spark: SparkSession, paths, out: str, mode: str = "unicode", style: str | None = None,
+                     single_file: bool = False) -> DataFrame:
+    """Count words of text files under ``mode`` and write them in ``style`` (default: the
+    mode's own), sorted by word; ``single_file`` writes one file."""
+    if style is None:
+        return word_count_job(spark, paths, out, mode)
+    from textgraph.sinks.text import write_word_counts
+    counts = T.word_count(read_text(spark, paths, keep_cr=(mode == "space")), "text", mode)
+    write_word_counts(counts, out, style, sort=True, single_file=single_file)
+    return counts
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread_rows(load_table(spark, folder, "text_lines"), "line_id")
 

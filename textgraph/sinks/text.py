@@ -107,3 +107,54 @@ def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
     finally:
         out.close()
     fs.delete(src, True)
+
+
+def write_word_counts(counts: DataFrame, path: str, style: str = "tsv", sort: bool = True,
+                      single_file: bool = False) -> None:
+    """Word counts as ``tuple``, ``tsv`` or ``space`` lines, sorted by word unless told otherwise."""
+    write_lines(format_word_counts(counts, style), path, order=["word"] if sort else None,
+                single_file=single_file)
+
+
+def write_pair_evidence(evidence: DataFrame, path: str) -> None:
+    """Evidence rows ``pair_key, marker`` as ``pair_key<TAB>marker`` lines (repeats kept)."""
+    write_lines(format_pair_evidence(evidence), path)
+
+
+def write_pair_counts(shards: DataFrame, path: str, buckets: int = 6) -> None:
+    """Pair counts ``pair_key, mutual, bucket`` as lines in one ``bucket=<n>`` folder per bucket."""
+    write_lines(format_pair_counts(shards), path, partition_by=["bucket"])
+    spark = shards.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for b in range(buckets):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/bucket={b}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            fs.mkdirs(folder)
+
+
+def write_scored_lists(lists: DataFrame, path: str) -> None:
+    """``user<TAB>c:n,...`` lines in numeric user order."""
+    write_lines(format_scored_lists(lists), path, order=["user_id"])
+
+
+def write_recommendations(recs: DataFrame, path: str, order=None) -> None:
+    """``user<TAB>c1,c2`` lines in user order (``order``: a sort expression for text ids)."""
+    write_lines(format_recommendations(recs), path, order=[order if order is not None else F.col("user_id")])
+
+
+def write_cohort_report(report: DataFrame, path: str) -> None:
+    """Report lines of ``position, line`` as one file in position order."""
+    write_lines(report.select("position", F.col("line").alias("value")), path, order=["position"],
+                single_file=True)
+
+
+def write_runs(runs: DataFrame, path: str) -> None:
+    """Run records as JSON Lines, one object per run (``read_runs`` reads this and arrays)."""
+    runs.write.mode("overwrite").json(path)
+
+
+def write_summary(summary_value: DataFrame, path: str) -> None:
+    """A one-row ``value`` frame holding the JSON summary object, written as one file."""
+    write_lines(summary_value.select("value"), path, single_file=True)
