@@ -11,7 +11,7 @@ from textgraph.streaming.records import start_records_upsert
 from textgraph.streaming.sources import stream_parquet
 from textgraph.streaming.tables import read_current
 from textgraph.streaming.windows import final_windows, start_windowed_run_times
-from textgraph.streaming.word_count import start_word_count_stream
+from textgraph.streaming.word_count import latest_counts, start_word_count_stream
 from tests.conftest import folder, rows_of
 
 
@@ -42,13 +42,13 @@ def test_word_count_stream_survives_restart(spark, data_root, tmp_path):
     for f in files[:2]:
         f.rename(incoming / f.name)
     stream = stream_parquet(spark, str(incoming), TABLE_SCHEMAS["text_lines"], max_files_per_trigger=1)
-    _run(start_word_count_stream(stream, table, ckpt))
+    _run(start_word_count_stream(stream, table, ckpt, compact_every=2))
     for f in files[2:]:
         f.rename(incoming / f.name)
     stream = stream_parquet(spark, str(incoming), TABLE_SCHEMAS["text_lines"], max_files_per_trigger=1)
-    _run(start_word_count_stream(stream, table, ckpt))
-    _run(start_word_count_stream(stream, table, ckpt))
-    got = rows_of(tuple(r) for r in read_current(spark, table).collect())
+    _run(start_word_count_stream(stream, table, ckpt, compact_every=2))
+    _run(start_word_count_stream(stream, table, ckpt, compact_every=2))
+    got = rows_of(tuple(r) for r in read_current(spark, table, reduce=latest_counts).collect())
     lines = load_table(spark, folder(data_root, "sf0.001"), "text_lines")
     expected = rows_of(tuple(r) for r in word_count(lines, "text", "unicode", by=["dataset"]).collect())
     assert got == expected
@@ -64,13 +64,13 @@ def test_records_upsert_stream_survives_restart(spark, data_root, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     schema = TABLE_SCHEMAS["run_records"]
     files[0].rename(incoming / files[0].name)
-    _run(start_records_upsert(stream_parquet(spark, str(incoming), schema, 1), table, ckpt))
+    _run(start_records_upsert(stream_parquet(spark, str(incoming), schema, 1), table, ckpt, compact_every=2))
     for f in files[1:]:
         f.rename(incoming / f.name)
     # The first file arrives again under a new name, as a re-sent upload would.
     pq.write_table(pq.read_table(incoming / files[0].name), incoming / "resent.parquet")
-    _run(start_records_upsert(stream_parquet(spark, str(incoming), schema, 1), table, ckpt))
-    got = rows_of(tuple(r) for r in read_current(spark, table).collect())
+    _run(start_records_upsert(stream_parquet(spark, str(incoming), schema, 1), table, ckpt, compact_every=2))
+    got = rows_of(tuple(r) for r in read_current(spark, table, reduce=latest_records).collect())
     expected = rows_of(tuple(r) for r in latest_records(load_table(spark, folder(data_root, "odd"),
                                                                    "run_records")).collect())
     assert got == expected
