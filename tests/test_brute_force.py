@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python models or exact results."""
+"""Queries without check SQL, checked against plain-Python models or exact results."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from textgraph.plans import friends, runlogs, wordcount
 from tests.conftest import folder
-from tests.reference_model import (DIGITS, components, parse_line, parse_line_text, recommend,
+from tests.plain_models import (DIGITS, components, parse_line, parse_line_text, recommend,
                                    text_id_key)
 
 FOLDERS = ["sf0.001", "odd"]

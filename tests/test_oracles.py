@@ -1,4 +1,4 @@
-"""Every query that has reference SQL, compared row for row with DuckDB over the same tables."""
+"""Every query that has check SQL, compared row for row with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tests.conftest import duck, folder, rows_of
 TABLES = ["text_lines", "friend_lines", "evidence_lines", "pair_count_lines", "scored_list_lines",
           "report_cohort", "run_outputs", "run_records"]
 
-# Queries whose reference SQL is shared with another query computing the same table.
+# Queries whose check SQL is shared with another query computing the same table.
 SHARED_SQL = {
     ("streams", "streaming_word_count"): wordcount.WORD_COUNT_BY_DATASET_SQL,
     ("streams", "streaming_records_upsert"): runlogs.RUN_RECORDS_MERGE_SQL,
@@ -34,7 +34,7 @@ def _cases():
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,sql", _cases())
-def test_matches_reference_sql(spark, data_root, which, fn, sql):
+def test_matches_check_sql(spark, data_root, which, fn, sql):
     path = folder(data_root, which)
     got = rows_of(tuple(r) for r in fn(spark, path).collect())
     expected = rows_of(duck(path, sql, TABLES))

@@ -207,7 +207,7 @@ def adjacency_quality(spark: SparkSession, folder: str) -> DataFrame:
     return Q.adjacency_quality(lines, adj, GA.one_sided_edges(adj))
 
 
-# --- reference SQL (DuckDB, views named after the tables) ------------------------------
+# --- check SQL (DuckDB, views named after the tables) ------------------------------
 
 FRIEND_RECOMMENDATIONS_SQL = f"""WITH {ADJACENCY_CTE}
 SELECT user_id, recommendations FROM adj_recs"""

@@ -177,7 +177,7 @@ def throughput_by_method(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(F.col("mean_time") != 0, F.col("tokens") / F.col("mean_time")).alias("tokens_per_second")))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------------
 
 _DECIMAL_RE2 = R.DECIMAL.replace("^", "").replace("$", "")
 

@@ -91,7 +91,7 @@ def scored_list_merge(spark: SparkSession, folder: str) -> DataFrame:
     return S.merge_scored_lists(parse_scored_lists(load_table(spark, folder, "scored_list_lines")), 10)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------------
 
 FRIEND_EVIDENCE_MAP_SQL = f"""WITH {ADJACENCY_CTE},
 items AS (

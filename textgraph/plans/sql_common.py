@@ -1,4 +1,4 @@
-"""SQL fragments for DuckDB reference queries (used by tests as independent oracles)."""
+"""SQL fragments for DuckDB check queries (used by tests as independent oracles)."""
 
 from textgraph.functions.text import WS
 

@@ -17,7 +17,7 @@ from textgraph.sinks.text import format_word_counts, write_lines
 from textgraph.sources.tables import load_table
 from textgraph.sources.text import read_text
 
-# Each variant's tokenizer, output style and layout, as the three original jobs wrote them.
+# Each tokenizer variant with its output style and layout.
 VARIANTS = {
     "unicode": {"style": "tuple", "sorted": False, "single_file": False},
     "ascii": {"style": "tsv", "sorted": True, "single_file": False},
@@ -110,7 +110,7 @@ def tuple_style_lines(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("word", "count", python_tuple_repr("word", "count").alias("line"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------------
 
 _UNICODE_TOKENS = f"list_filter(regexp_split_to_array(text, '{WS}+'), lambda t: t <> '')"
 _ASCII_TOKENS = "list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), lambda t: t <> '')"
