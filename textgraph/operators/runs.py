@@ -140,6 +140,16 @@ def speedups(runs: DataFrame) -> DataFrame:
             .select("method", "other", F.when(F.col("m1") != 0, F.col("m2") / F.col("m1")).alias("speedup")))
 
 
+def speedups_by_dataset(runs: DataFrame) -> DataFrame:
+    """Per input file, mean time of ``other`` over mean time of ``method`` for every ordered
+    pair of methods that both have successful runs on that file (an equi-join on dataset)."""
+    means = successful_runs(runs).groupBy("dataset", "method").agg(F.avg("execution_time_seconds").alias("m1"))
+    others = means.select("dataset", F.col("method").alias("other"), F.col("m1").alias("m2"))
+    return (means.join(others, "dataset").where(F.col("method") != F.col("other"))
+            .select("dataset", "method", "other",
+                    F.when(F.col("m1") != 0, F.col("m2") / F.col("m1")).alias("speedup")))
+
+
 def run_tally(runs: DataFrame) -> DataFrame:
     """Runs, successes, failures and mean successful time per method, plus a total row."""
     ok_time = F.when(F.col("success") & F.col("execution_time_seconds").isNotNull(), F.col("execution_time_seconds"))

@@ -147,6 +147,11 @@ def speedups(spark: SparkSession, folder: str) -> DataFrame:
     return R.speedups(_records(spark, folder))
 
 
+def speedups_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times faster each method is than each other method on each input file."""
+    return R.speedups_by_dataset(_records(spark, folder))
+
+
 def run_tally(spark: SparkSession, folder: str) -> DataFrame:
     return R.run_tally(_records(spark, folder))
 
@@ -265,6 +270,11 @@ SPEEDUPS_SQL = f"""WITH m AS (SELECT method, avg(execution_time_seconds) AS mean
 SELECT a.method, b.method AS other, CASE WHEN a.mean <> 0 THEN b.mean / a.mean END AS speedup
 FROM m a JOIN m b ON a.method <> b.method"""
 
+SPEEDUPS_BY_DATASET_SQL = f"""WITH m AS (
+  SELECT dataset, method, avg(execution_time_seconds) AS mean FROM run_records WHERE {_OK} GROUP BY 1, 2)
+SELECT a.dataset, a.method, b.method AS other, CASE WHEN a.mean <> 0 THEN b.mean / a.mean END AS speedup
+FROM m a JOIN m b ON a.dataset = b.dataset AND a.method <> b.method"""
+
 RUN_TALLY_SQL = """SELECT method, count(*) AS runs, count(*) FILTER (WHERE success) AS successful,
        count(*) FILTER (WHERE success IS NOT TRUE) AS failed,
        avg(execution_time_seconds) FILTER (WHERE success AND execution_time_seconds IS NOT NULL) AS mean_time
