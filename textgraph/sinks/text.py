@@ -83,23 +83,28 @@ def write_lines(lines: DataFrame, path: str, order: list | None = None, single_f
 def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
     """Concatenate the part files of ``folder`` in name order into the file ``target``.
 
-    The bytes are streamed by the Hadoop file system client (the same work as
-    ``hdfs dfs -getmerge``); ``folder`` is a staging folder this module made, and it is
-    removed afterwards.
+    On HDFS the parts are joined by the name node (``FileSystem.concat``) without
+    copying any bytes. Elsewhere the bytes are streamed by the Hadoop client, the same
+    work as ``hdfs dfs -getmerge``. ``folder`` is a staging folder this module made in
+    the same call, and it is removed afterwards.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(folder)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
+    hpath = jvm.org.apache.hadoop.fs.Path
+    src = hpath(folder)
+    dst = hpath(target)
     fs = src.getFileSystem(conf)
-    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(src)
-                   if str(st.getPath().getName()).startswith("part-"))
+    parts = [st.getPath() for st in fs.listStatus(src) if str(st.getPath().getName()).startswith("part-")]
+    parts.sort(key=lambda p: str(p.getName()))
     if fs.exists(dst):
         fs.delete(dst, True)
+    if parts and str(fs.getScheme()) == "hdfs" and _concat_on_name_node(jvm, fs, parts, dst):
+        fs.delete(src, True)
+        return
     out = fs.create(dst, True)
     try:
-        for name in names:
-            stream = fs.open(jvm.org.apache.hadoop.fs.Path(src, name))
+        for part in parts:
+            stream = fs.open(part)
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
             finally:
@@ -109,6 +114,25 @@ def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
     fs.delete(src, True)
 
 
+def _concat_on_name_node(jvm, fs, parts, dst) -> bool:
+    """Join ``parts`` into ``dst`` with HDFS concat; on refusal, undo and report False."""
+    first = parts[0]
+    if not fs.rename(first, dst):
+        return False
+    rest = parts[1:]
+    if not rest:
+        return True
+    try:
+        array = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(rest))
+        for i, p in enumerate(rest):
+            array[i] = p
+        fs.concat(dst, array)
+        return True
+    except Exception:
+        fs.rename(dst, first)
+        return False
+
+
 def write_word_counts(counts: DataFrame, path: str, style: str = "tsv", sort: bool = True,
                       single_file: bool = False) -> None:
     """Word counts as ``tuple``, ``tsv`` or ``space`` lines, sorted by word unless told otherwise."""
