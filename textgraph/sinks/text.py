@@ -96,9 +96,9 @@ def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
     fs = src.getFileSystem(conf)
     parts = [st.getPath() for st in fs.listStatus(src) if str(st.getPath().getName()).startswith("part-")]
     parts.sort(key=lambda p: str(p.getName()))
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    if parts and str(fs.getScheme()) == "hdfs" and _concat_on_name_node(jvm, fs, parts, dst):
+    # An earlier output file is replaced by the client's own overwrite on create; the
+    # name node join needs a free target name, so it is used only for a new file.
+    if parts and not fs.exists(dst) and str(fs.getScheme()) == "hdfs" and _concat_on_name_node(jvm, fs, parts, dst):
         fs.delete(src, True)
         return
     out = fs.create(dst, True)
