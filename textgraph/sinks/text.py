@@ -9,6 +9,8 @@ global order. ``single_file`` then concatenates the ordered parts into one file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,8 @@ def write_lines(lines: DataFrame, path: str, order: list | None = None, single_f
             writer = writer.partitionBy(*partition_by)
         writer.text(path)
         return
-    parts = path.rstrip("/") + "._parts"
-    df.write.mode("overwrite").text(parts)
+    parts = f"{path.rstrip('/')}._parts-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").text(parts)
     merge_parts(lines.sparkSession, parts, path)
 
 
