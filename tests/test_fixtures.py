@@ -58,6 +58,7 @@ def test_tokenizer_odd_characters(spark):
 
 
 def test_dirty_adjacency(spark):
+    # Deliberately malformed friend-list lines, made up for this test.
     lines = _lines(spark, ["1\t2,2,3", " 4 \t 5 , ,6 ", "", "7\t", "8\t9\t10", "5\t6"])
     adj = parse_adjacency(lines)
     rows = {r.user_id: r.friends for r in adj.collect()}
@@ -69,6 +70,7 @@ def test_dirty_adjacency(spark):
 
 
 def test_ranking_numeric_ties(spark):
+    # A small friend graph made up for this test.
     lines = _lines(spark, ["1\t2,3,4", "2\t1,3,9,10", "3\t1,2,9", "4\t1,10", "7\t", "9\t2,3", "10\t2,4"])
     adj = parse_adjacency(lines)
     recs = {r.user_id: r.recommendations for r in G.recommend_friends(adj).collect()}
@@ -116,6 +118,7 @@ def test_hash_buckets(spark):
 
 
 def test_pair_counts_and_scored_lists(spark):
+    # Deliberately malformed pair-count and scored-list lines, made up for this test.
     pc = parse_pair_counts(_lines(spark, ["1,2\t3", "2,1\t5", "1,3\t0", "1,4\tx", "1,2,3\t4", "junk"]))
     assert [tuple(r) for r in S.latest_pair_counts(pc).collect()] == [(1, 2, 5)]
     sl = parse_scored_lists(_lines(spark, ["1\t2:3,4:1,bad,5:,6:x", "1\t2:2"]))

@@ -29,6 +29,7 @@ def _write(tmp_path, name, text):
 
 
 def test_word_count_job_three_styles(spark, tmp_path):
+    # A made-up text file with tabs, a no-break space and a CRLF line end.
     src = _write(tmp_path, "in.txt", "the cat  The cat.\n\na\tb c\xa0d the\nit's\r\n")
     WP.word_count_job(spark, [src], str(tmp_path / "uni"), "unicode")
     assert sorted(_parts(tmp_path / "uni")) == sorted(repr((w, n)) for w, n in
@@ -76,6 +77,7 @@ def test_stage_jobs_round_trip(spark, tmp_path):
 
 
 def test_timing_report_job_reads_array_and_lines(spark, tmp_path):
+    # Run records made up for this test.
     recs = [{"dataset": "d1", "method": "a", "iteration": i, "execution_time_seconds": t, "success": True}
             for i, t in enumerate([1.0, 2.0, 3.0])]
     recs += [{"dataset": "d2", "method": "a", "iteration": 1, "execution_time_seconds": 4.0, "success": True},
@@ -122,6 +124,7 @@ def test_log_extraction_rules(spark, tmp_path):
 
 
 def test_merge_records_job_is_idempotent(spark, tmp_path):
+    # Run records and their later corrections, made up for this test.
     from pyspark.sql import functions as F
     schema = ("run_id BIGINT, dataset STRING, method STRING, iteration INT, execution_time_seconds DOUBLE, "
               "success BOOLEAN, started_at TIMESTAMP, recorded_at TIMESTAMP")
@@ -170,6 +173,7 @@ def test_text_id_job_and_clean_adjacency_job(spark, tmp_path):
 
 
 def test_quality_jobs_write_report_and_quarantine(spark, tmp_path):
+    # Deliberately malformed friend-list lines, made up for this test.
     src = _write(tmp_path, "adj.txt", "1\t2,2,3\n\nabc\t1\n4\t5\t6\n")
     FP.adjacency_quality_job(spark, [src], str(tmp_path / "q"))
     report = {d["issue"]: d["n"] for d in (json.loads(x) for x in _parts(tmp_path / "q" / "report"))}
