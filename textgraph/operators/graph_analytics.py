@@ -137,11 +137,14 @@ def connected_components(edges: DataFrame, users: DataFrame, max_rounds: int = 6
     """
     checkpoint_dir(edges.sparkSession)
     cur = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    cur_count = cur.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
+        nxt_count = nxt.count()
+        # Both are sets: equal sizes and nothing new means the edge set is stable.
+        stable = nxt_count == cur_count and nxt.exceptAll(cur).isEmpty()
+        cur, cur_count = nxt, nxt_count
+        if stable:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
