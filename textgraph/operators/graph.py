@@ -17,7 +17,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import list_tiles, tile_entries, tile_pairs
+from textgraph.operators.spread import list_tiles, tile_entries, tile_owners_and_entries, tile_pairs
 
 
 def _natural(c: Column) -> Column:
@@ -147,9 +147,7 @@ def all_users(adj: DataFrame, tiles: DataFrame | None = None) -> DataFrame:
     if tiles is None:
         return (adj.select(F.explode(F.concat(F.array("user_id"), "friends")).alias("user_id"))
                 .select("user_id").distinct())
-    owners = tiles.where((F.col("_b1") == 0) & (F.col("_b2") == 0)).select("user_id")
-    listed = tile_entries(tiles, []).select(F.col("f").alias("user_id"))
-    return owners.unionByName(listed).distinct()
+    return tile_owners_and_entries(tiles, "user_id", "user_id").distinct()
 
 
 def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:

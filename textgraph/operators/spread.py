@@ -49,17 +49,36 @@ def list_tiles(df: DataFrame, list_col: str, keep: list[str], key: list[str], bl
     return tiles.repartition(default_parallelism(spark), *[F.col(k) for k in key], "_b1", "_b2")
 
 
+def _tile_columns():
+    """The tile columns every consumer reads. Reading the same columns (and no filter)
+    keeps the tile exchange identical across consumers, so Spark computes it once and
+    reuses it instead of re-parsing and re-shuffling the lists for each consumer."""
+    diagonal = F.col("_right").isNull() & (F.col("_b1") >= 0)
+    return diagonal, F.col("_left"), F.col("_right")
+
+
 def tile_pairs(tiles: DataFrame, keep: list[str], block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
     """Every two positions i < j of the tiled lists: ``keep`` columns plus (x, y)."""
-    firsts = tiles.select(*keep, "_left", "_right", F.posexplode("_left").alias("_i", left))
-    partners = F.coalesce(F.col("_right"), F.slice(F.col("_left"), F.col("_i") + 2, block))
+    diagonal, lft, rgt = _tile_columns()
+    firsts = tiles.select(*keep, lft.alias("_l"), F.when(~diagonal, rgt).alias("_r"),
+                          F.posexplode(lft).alias("_i", left))
+    partners = F.coalesce(F.col("_r"), F.slice(F.col("_l"), F.col("_i") + 2, block))
     return firsts.select(*keep, left, F.explode(partners).alias(right))
 
 
 def tile_entries(tiles: DataFrame, keep: list[str], entry: str = "f") -> DataFrame:
     """Every list entry once (from the diagonal tiles): ``keep`` columns plus the entry."""
-    return (tiles.where(F.col("_b1") == F.col("_b2"))
-            .select(*keep, F.explode("_left").alias(entry)))
+    diagonal, lft, rgt = _tile_columns()
+    return tiles.select(*keep, F.explode(F.when(diagonal, F.coalesce(rgt, lft))).alias(entry))
+
+
+def tile_owners_and_entries(tiles: DataFrame, owner: str, entry: str = "f") -> DataFrame:
+    """Each list's owner (once, from its first tile) and every entry: one ``entry`` column."""
+    diagonal, lft, rgt = _tile_columns()
+    first = (F.col("_b1") == 0) & F.col("_right").isNull()
+    ids = F.when(diagonal, F.concat(F.when(first, F.array(F.col(owner))).otherwise(F.slice(lft, 1, 0)),
+                                    F.coalesce(rgt, lft)))
+    return tiles.select(F.explode(ids).alias(entry))
 
 
 def list_pairs(df: DataFrame, list_col: str, keep: list[str], key: list[str],
