@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import pairs_within_groups
+from textgraph.operators.spread import keep_where, pairs_within_groups
 from textgraph.session import checkpoint_dir
 
 
@@ -78,7 +78,7 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
                 .where((F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v"))))
                 .select("u", "v"))
     wedge = pairs_within_groups(oriented, "u", "v", block)
-    canon = edges.where(F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
+    canon = keep_where(edges, F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
     closed = (wedge.select("u", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
               .join(canon, ["a", "b"]))
     per_user = (closed.select(F.explode(F.array("u", "a", "b")).alias("user_id"))
@@ -98,7 +98,7 @@ def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataF
     """
     pairs = pairs_within_groups(edges, "u", "v", block)
     distinct = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).select("a", "b").distinct()
-    canon = edges.where(F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
+    canon = keep_where(edges, F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
     far = distinct.join(canon, ["a", "b"], "left_anti")
     per_user = (far.select(F.explode(F.array("a", "b")).alias("user_id"))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("reach")))

@@ -13,18 +13,19 @@ def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
 
     A large file split into many row groups already arrives in many partitions and is
     left alone; a scan of a single row group is spread by a deterministic hash of
-    ``keys`` so retried tasks see the same rows. The other columns pass through a
-    condition on the partition id, which is non-deterministic to Catalyst: it keeps
-    later filters (and the parsing they contain) from being pushed below the exchange,
-    where they would run on the unspread scan.
+    ``keys`` so retried tasks see the same rows. The spread rows are re-emitted by a
+    generator: Catalyst does not push filters on generated columns below it, so later
+    filters (and the parsing they contain) run after the exchange, on spread rows, and
+    the plan stays deterministic, so consumers can share the exchanges above it.
     """
     spark = df.sparkSession
     target = default_parallelism(spark)
     if df.rdd.getNumPartitions() >= target:
         return df
     spread = df.repartition(target, *[F.col(k) for k in keys])
-    placed = F.spark_partition_id() >= 0
-    return spread.select(*[F.col(c) if c in keys else F.when(placed, F.col(c)).alias(c) for c in df.columns])
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return (spread.select(F.explode(F.array(row)).alias("_row"))
+            .select(*[F.col(f"_row.{c}").alias(c) for c in df.columns]))
 
 
 def list_tiles(df: DataFrame, list_col: str, keep: list[str], key: list[str], block: int = 256) -> DataFrame:
@@ -115,3 +116,15 @@ def pairs_within_groups(edges: DataFrame, group: str, member: str, block: int =
     firsts = tiles.select(group, "_left", "_right", F.posexplode("_left").alias("_i", left))
     partners = F.coalesce(F.col("_right"), F.slice(F.col("_left"), F.col("_i") + 2, F.size("_left")))
     return firsts.select(group, left, F.explode(partners).alias(right))
+
+
+def keep_where(df: DataFrame, cond) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, written as a generator rather than a filter.
+
+    Catalyst pushes a filter below aggregations and exchanges, which gives each
+    consumer of a shared intermediate its own copy of the upstream work. A generator
+    is not pushed down, so every consumer reads the one shared exchange.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.explode(F.when(cond, F.array(row))).alias("_k")).select(*[F.col(f"_k.{c}").alias(c) for c in cols])

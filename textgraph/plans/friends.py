@@ -18,6 +18,7 @@ from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.operators.spread import spread_rows
 from textgraph.plans.sql_common import ADJACENCY_CTE
+from textgraph.session import checkpoint_dir
 from textgraph.sinks.text import format_recommendations, write_lines
 from textgraph.sources.adjacency import parse_adjacency, parse_adjacency_text_ids, read_adjacency
 from textgraph.sources.tables import load_table
@@ -36,8 +37,14 @@ def _cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edges_users(spark: SparkSession, folder: str):
+    """Adjacency rows, the clean undirected edge table and all users.
+
+    The edge table feeds several joins and aggregations of one query, so it is written
+    once to the shared checkpoint folder instead of being rebuilt by each consumer.
+    """
     adj = _adj(spark, folder)
-    return adj, GA.undirected_edges(adj), G.all_users(adj)
+    checkpoint_dir(spark)
+    return adj, GA.undirected_edges(adj).checkpoint(), G.all_users(adj)
 
 
 # --- the job -------------------------------------------------------------------------
