@@ -47,6 +47,16 @@ def main(argv: list[str] | None = None) -> None:
     rq.add_argument("inputs", nargs="+")
     rq.add_argument("output")
 
+    for name, help_text in [("stream-wordcount", "running word counts per file from a folder of text_lines Parquet"),
+                            ("stream-records", "current run records from a folder of run_records Parquet"),
+                            ("stream-windows", "hourly run-time windows from a folder of run_records Parquet")]:
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("--max-files-per-trigger", type=int, default=None)
+        p.add_argument("--continuous", action="store_true", help="keep running (default: process what is there)")
+        p.add_argument("source")
+        p.add_argument("table")
+        p.add_argument("checkpoint")
+
     tr = sub.add_parser("timing-report", help="summary statistics of run-record JSON")
     tr.add_argument("inputs", nargs="+")
     tr.add_argument("output")
@@ -73,11 +83,32 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "records-quality":
         from textgraph.plans.runlogs import run_records_quality_job
         run_records_quality_job(spark, args.inputs, args.output)
+    elif args.job.startswith("stream-"):
+        _run_stream(spark, args)
     elif args.job == "timing-report":
         from textgraph.plans.runlogs import timing_report_job
         timing_report_job(spark, args.inputs, args.output)
     spark.stop()
 
 
+def _run_stream(spark, args) -> None:
+    from textgraph.sources.tables import TABLE_SCHEMAS
+    from textgraph.streaming.sources import stream_parquet
+    name = "text_lines" if args.job == "stream-wordcount" else "run_records"
+    source = stream_parquet(spark, args.source, TABLE_SCHEMAS[name], args.max_files_per_trigger)
+    once = not args.continuous
+    if args.job == "stream-wordcount":
+        from textgraph.streaming.word_count import start_word_count_stream
+        query = start_word_count_stream(source, args.table, args.checkpoint, available_now=once,
+                                        processing_time=None if once else "30 seconds")
+    elif args.job == "stream-records":
+        from textgraph.streaming.records import start_records_upsert
+        query = start_records_upsert(source, args.table, args.checkpoint, available_now=once)
+    else:
+        from textgraph.streaming.windows import start_windowed_run_times
+        query = start_windowed_run_times(source, args.table, args.checkpoint, available_now=once)
+    query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
