@@ -168,8 +168,12 @@ def failure_rate(runs: DataFrame) -> DataFrame:
             .withColumn("failure_rate", F.col("failed") / F.col("runs")))
 
 
-def approx_quantiles(runs: DataFrame, probs=(0.5, 0.9, 0.99), k: int = 200) -> DataFrame:
-    """Approximate quantiles per method from mergeable KLL sketches."""
+def approx_quantiles(runs: DataFrame, probs=(0.5, 0.9, 0.99), k: int = 1000) -> DataFrame:
+    """Approximate quantiles per method from mergeable KLL sketches.
+
+    With ``k`` = 1000 a sketch holds a few thousand values whatever the group size, and
+    its rank error (about 0.3%) stays well inside one percentile.
+    """
     sk = successful_runs(runs).groupBy("method").agg(
         F.kll_sketch_agg_double(F.col("execution_time_seconds"), k).alias("s"))
     names = {0.5: "p50", 0.9: "p90", 0.99: "p99"}
