@@ -50,6 +50,29 @@ def wedges(adj: DataFrame, block: int = 256) -> DataFrame:
     return wedge_pairs(adj, block).groupBy("a", "b", "via").agg(F.count(F.lit(1)).alias("n"))
 
 
+def evidence_rows(tiles: DataFrame, id_type, block: int = 256) -> DataFrame:
+    """Friendship markers, wedges and list owners from one pass over the tiles.
+
+    Each entry x of a diagonal tile gets one extra, empty partner: that row is the
+    marker {owner, x}. An empty list gives one row without entries: its owner. So the
+    tiles are read by a single generator chain, and the lists are parsed and shuffled
+    once. Output ``a, b, is_friend``: markers (true), wedges (false), owners (b null).
+    """
+    diagonal = F.col("_right").isNull()
+    firsts = tiles.select("user_id", "_left", "_right", F.posexplode_outer("_left").alias("_i", "x"))
+    none = F.array(F.lit(None).cast(id_type))
+    partners = F.when(diagonal, F.concat(none, F.slice(F.col("_left"), F.coalesce(F.col("_i"), F.lit(0)) + 2, block))) \
+        .otherwise(F.col("_right"))
+    rows = firsts.select("user_id", "x", F.explode(partners).alias("y"))
+    x, y, u = F.col("x"), F.col("y"), F.col("user_id")
+    marker = x.isNotNull() & y.isNull()
+    return rows.select(
+        F.when(x.isNull(), u).when(marker, F.least(u, x)).otherwise(F.least(x, y)).alias("a"),
+        F.when(x.isNull(), F.lit(None).cast(id_type)).when(marker, F.greatest(u, x)).otherwise(F.greatest(x, y))
+         .alias("b"),
+        F.when(x.isNull(), F.lit(None).cast("boolean")).otherwise(marker).alias("is_friend"))
+
+
 def pair_evidence(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Bag union of friendship markers and wedges: ``a, b, via, is_friend`` (via null for markers)."""
     tiles = friend_tiles(adj, block) if tiles is None else tiles
@@ -100,7 +123,9 @@ def order_by_id(df: DataFrame, col: str = "user_id") -> DataFrame:
 
 def mutual_counts(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Wedge count of every unblocked pair that shares at least one friend."""
-    return count_evidence(pair_evidence(adj, block, tiles).drop("via"))
+    tiles = friend_tiles(adj, block) if tiles is None else tiles
+    rows = evidence_rows(tiles, adj.schema["user_id"].dataType, block)
+    return count_evidence(rows.where(F.col("b").isNotNull()))
 
 
 def symmetrize(pairs: DataFrame, score: str = "mutual") -> DataFrame:
@@ -159,10 +184,36 @@ def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
 
 def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
                       order: Callable[[Column], Column] = _natural) -> DataFrame:
-    """For every user, up to ``k`` non-friends ranked by mutual friends: ``user_id, recommendations``."""
-    tiles = friend_tiles(adj, block)
-    ranked = rank_candidates(candidate_scores(adj, block, tiles), k, order)
-    return with_all_users(collect_ranked(ranked), all_users(adj, tiles))
+    """For every user, up to ``k`` non-friends ranked by mutual friends: ``user_id, recommendations``.
+
+    One aggregation per pair counts wedges and detects friendship; its rows then emit
+    both directions of every candidate pair and, from friend pairs and list owners, a
+    row for every known user. A single window per user (with Spark's partial group
+    limit before the shuffle) ranks them, so the user universe needs no separate
+    distinct and join.
+    """
+    id_type = adj.schema["user_id"].dataType
+    rows = evidence_rows(friend_tiles(adj, block), id_type, block)
+    pairs = rows.groupBy("a", "b").agg(F.count_if(F.col("is_friend") == F.lit(False)).alias("mutual"),
+                                       F.bool_or("is_friend").alias("_blocked"))
+    a, b, m = F.col("a"), F.col("b"), F.col("mutual")
+
+    def entry(user, cand, score):
+        return F.struct(user.alias("user_id"), cand.alias("candidate"), score.alias("mutual"))
+
+    nothing_id = F.lit(None).cast(id_type)
+    nothing_n = F.lit(None).cast("bigint")
+    emitted = (F.when(b.isNull(), F.array(entry(a, nothing_id, nothing_n)))
+               .when(F.col("_blocked"), F.array(entry(a, nothing_id, nothing_n), entry(b, nothing_id, nothing_n)))
+               .when((m > 0) & (a == b), F.array(entry(a, b, m)))
+               .when(m > 0, F.array(entry(a, b, m), entry(b, a, m))))
+    scored = pairs.select(F.explode(emitted).alias("_e")).select("_e.*")
+    w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc_nulls_last(),
+                                              order(F.col("candidate")).asc_nulls_last())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    items = F.array_sort(F.collect_list(F.when(F.col("candidate").isNotNull(),
+                                               F.struct("rank", "candidate"))))
+    return ranked.groupBy("user_id").agg(F.transform(items, lambda s: s["candidate"]).alias("recommendations"))
 
 
 def graph_profile(lines: DataFrame, adj: DataFrame, block: int = 256) -> DataFrame:
