@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import keep_where, pairs_within_groups
+from textgraph.operators.spread import keep_where, list_pairs, pairs_within_groups
 from textgraph.session import checkpoint_dir
 
 
@@ -68,8 +68,10 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
     """Per user: clean degree and the number of triangles through it.
 
     Edges are oriented from lower to higher (degree, id), so every triangle is found
-    once, from its lowest vertex, and no vertex has more than about sqrt(2m) oriented
-    neighbours; the wedges of those neighbours are checked against the edge set.
+    once, from its lowest vertex. Under that order a vertex with out-degree d has d
+    neighbours of degree at least d, so d*d <= 2m: each out-list is bounded by
+    sqrt(2m) and may be collected. The lists are tiled like friend lists, their pairs
+    spread over tasks and checked against the edge set.
     """
     deg = edges.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     du = deg.select(F.col("u"), F.col("d").alias("du"))
@@ -77,7 +79,8 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
     oriented = (edges.join(du, "u").join(dv, "v")
                 .where((F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v"))))
                 .select("u", "v"))
-    wedge = pairs_within_groups(oriented, "u", "v", block)
+    out_lists = oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
+    wedge = list_pairs(out_lists, "out", keep=["u"], key=["u"], block=block)
     canon = keep_where(edges, F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
     closed = (wedge.select("u", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
               .join(canon, ["a", "b"]))
