@@ -95,14 +95,16 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
 def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataFrame:
     """Per user, the exact number of ids at distance exactly two.
 
-    Pairs of neighbours of every vertex are generated in tiles, reduced to distinct
-    pairs (partial aggregation first), stripped of pairs that are edges, and counted
-    from both ends.
+    Pairs of neighbours of every vertex are generated in tiles and meet the edges in
+    one aggregation per pair (partial aggregation first), which both removes repeats
+    and drops pairs that are edges; the rest are counted from both ends.
     """
-    pairs = pairs_within_groups(edges, "u", "v", block)
-    distinct = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).select("a", "b").distinct()
-    canon = keep_where(edges, F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
-    far = distinct.join(canon, ["a", "b"], "left_anti")
+    pairs = pairs_within_groups(edges, "u", "v", block).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_edge"))
+    linked = keep_where(edges, F.col("u") < F.col("v")).select(
+        F.col("u").alias("a"), F.col("v").alias("b"), F.lit(True).alias("is_edge"))
+    far = (pairs.unionByName(linked).groupBy("a", "b").agg(F.bool_or("is_edge").alias("_edge"))
+           .where(~F.col("_edge")))
     per_user = (far.select(F.explode(F.array("a", "b")).alias("user_id"))
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("reach")))
     return (users.join(per_user, "user_id", "left")

@@ -73,15 +73,6 @@ def tile_entries(tiles: DataFrame, keep: list[str], entry: str = "f") -> DataFra
     return tiles.select(*keep, F.explode(F.when(diagonal, F.coalesce(rgt, lft))).alias(entry))
 
 
-def tile_owners_and_entries(tiles: DataFrame, owner: str, entry: str = "f") -> DataFrame:
-    """Each list's owner (once, from its first tile) and every entry: one ``entry`` column."""
-    diagonal, lft, rgt = _tile_columns()
-    first = (F.col("_b1") == 0) & F.col("_right").isNull()
-    ids = F.when(diagonal, F.concat(F.when(first, F.array(F.col(owner))).otherwise(F.slice(lft, 1, 0)),
-                                    F.coalesce(rgt, lft)))
-    return tiles.select(F.explode(ids).alias(entry))
-
-
 def list_pairs(df: DataFrame, list_col: str, keep: list[str], key: list[str],
                block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
     """For each row and every two positions i < j of ``list_col``, one row (x=list[i], y=list[j])."""
