@@ -17,7 +17,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import list_tiles, tile_entries, tile_pairs
+from textgraph.operators.spread import list_tiles, tile_pairs
 
 
 def _natural(c: Column) -> Column:
@@ -56,7 +56,8 @@ def evidence_rows(tiles: DataFrame, id_type, block: int = 256) -> DataFrame:
     Each entry x of a diagonal tile gets one extra, empty partner: that row is the
     marker {owner, x}. An empty list gives one row without entries: its owner. So the
     tiles are read by a single generator chain, and the lists are parsed and shuffled
-    once. Output ``a, b, is_friend``: markers (true), wedges (false), owners (b null).
+    once. Output ``a, b, via, is_friend``: markers (true, via null), wedges (false, via
+    the list owner), owners (b null).
     """
     diagonal = F.col("_right").isNull()
     firsts = tiles.select("user_id", "_left", "_right", F.posexplode_outer("_left").alias("_i", "x"))
@@ -70,18 +71,15 @@ def evidence_rows(tiles: DataFrame, id_type, block: int = 256) -> DataFrame:
         F.when(x.isNull(), u).when(marker, F.least(u, x)).otherwise(F.least(x, y)).alias("a"),
         F.when(x.isNull(), F.lit(None).cast(id_type)).when(marker, F.greatest(u, x)).otherwise(F.greatest(x, y))
          .alias("b"),
+        F.when(x.isNotNull() & y.isNotNull(), u).alias("via"),
         F.when(x.isNull(), F.lit(None).cast("boolean")).otherwise(marker).alias("is_friend"))
 
 
 def pair_evidence(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None) -> DataFrame:
     """Bag union of friendship markers and wedges: ``a, b, via, is_friend`` (via null for markers)."""
     tiles = friend_tiles(adj, block) if tiles is None else tiles
-    markers = (tile_entries(tiles, ["user_id"])
-               .select(F.least("user_id", "f").alias("a"), F.greatest("user_id", "f").alias("b"),
-                       F.lit(None).cast(adj.schema["user_id"].dataType).alias("via"),
-                       F.lit(True).alias("is_friend")))
-    links = wedge_pairs(adj, block, tiles).select("a", "b", "via", F.lit(False).alias("is_friend"))
-    return markers.unionByName(links)
+    rows = evidence_rows(tiles, adj.schema["user_id"].dataType, block)
+    return rows.where(F.col("b").isNotNull()).select("a", "b", "via", "is_friend")
 
 
 def count_evidence(evidence: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def mutual_counts(adj: DataFrame, block: int = 256, tiles: DataFrame | None = No
     """Wedge count of every unblocked pair that shares at least one friend."""
     tiles = friend_tiles(adj, block) if tiles is None else tiles
     rows = evidence_rows(tiles, adj.schema["user_id"].dataType, block)
-    return count_evidence(rows.where(F.col("b").isNotNull()))
+    return count_evidence(rows.where(F.col("b").isNotNull()).drop("via"))
 
 
 def symmetrize(pairs: DataFrame, score: str = "mutual") -> DataFrame:

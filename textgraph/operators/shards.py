@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.ids import hash_bucket, pair_key
 from textgraph.operators import graph as G
-from textgraph.operators.spread import tile_entries, tile_pairs
 
 
 def evidence_items(adj: DataFrame, block: int = 256) -> DataFrame:
@@ -21,12 +20,9 @@ def evidence_items(adj: DataFrame, block: int = 256) -> DataFrame:
     A friendship gives the key of user and friend with marker '-1'; a wedge gives the
     key of the two friends with the owner's id as marker. Keys order ids as text.
     """
-    tiles = G.friend_tiles(adj, block)
-    markers = tile_entries(tiles, ["user_id"]) \
-        .select(pair_key("user_id", "f").alias("pair_key"), F.lit("-1").alias("marker"))
-    links = tile_pairs(tiles, ["user_id"], block) \
-        .select(pair_key("x", "y").alias("pair_key"), F.col("user_id").cast("string").alias("marker"))
-    return markers.unionByName(links)
+    rows = G.pair_evidence(adj, block)
+    return rows.select(pair_key("a", "b").alias("pair_key"),
+                       F.when(F.col("is_friend"), F.lit("-1")).otherwise(F.col("via").cast("string")).alias("marker"))
 
 
 def evidence_map(adj: DataFrame, block: int = 256) -> DataFrame:

@@ -67,12 +67,6 @@ def tile_pairs(tiles: DataFrame, keep: list[str], block: int = 256, left: str =
     return firsts.select(*keep, left, F.explode(partners).alias(right))
 
 
-def tile_entries(tiles: DataFrame, keep: list[str], entry: str = "f") -> DataFrame:
-    """Every list entry once (from the diagonal tiles): ``keep`` columns plus the entry."""
-    diagonal, lft, rgt = _tile_columns()
-    return tiles.select(*keep, F.explode(F.when(diagonal, F.coalesce(rgt, lft))).alias(entry))
-
-
 def list_pairs(df: DataFrame, list_col: str, keep: list[str], key: list[str],
                block: int = 256, left: str = "x", right: str = "y") -> DataFrame:
     """For each row and every two positions i < j of ``list_col``, one row (x=list[i], y=list[j])."""
