@@ -97,26 +97,32 @@ def adjacency_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical unordered friend pairs with the number of list entries asserting each."""
     return G.friendships(_adj(spark, folder))
 
 
 def wedges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair of friends of a user, with that user as the link, and how often it occurs."""
     return G.wedges(_adj(spark, folder))
 
 
 def all_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id that owns a friend list or appears in one."""
     return G.all_users(_adj(spark, folder))
 
 
 def mutual_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual-friend count of every pair of non-friends that share a friend."""
     return G.mutual_counts(_adj(spark, folder))
 
 
 def candidate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's full candidate list with scores, both directions of each pair."""
     return G.candidate_scores(_adj(spark, folder))
 
 
 def top_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ten best candidates with rank and score, in long form."""
     return G.top_candidates(_adj(spark, folder), 10)
 
 
@@ -132,16 +138,19 @@ def friend_recommendations_text_ids(spark: SparkSession, folder: str) -> DataFra
 
 
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One report line per chosen user: their recommendations, or that none were found."""
     recs = G.recommend_friends(_adj(spark, folder), 10)
     return C.cohort_report(recs, _cohort(spark, folder))
 
 
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many recommended ids every two chosen users share."""
     recs = G.recommend_friends(_adj(spark, folder), 10)
     return C.recommendation_overlap(recs, _cohort(spark, folder))
 
 
 def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """For chosen users' ranked candidates, the ids whose lists hold both (the mutual friends)."""
     adj = _adj(spark, folder)
     return C.recommendation_explanations(adj, G.top_candidates(adj, 10), _cohort(spark, folder))
 
@@ -155,60 +164,72 @@ def reciprocal_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users receive zero, one, ... ten recommendations."""
     recs = G.recommend_friends(_adj(spark, folder), 10)
     return recs.groupBy(F.size("recommendations").cast("int").alias("k")).agg(F.count(F.lit(1)).alias("users"))
 
 
 def graph_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row size profile: input lines, parsed rows, evidence rows, users with candidates, users."""
     lines = _lines(spark, folder)
     return G.graph_profile(lines, parse_adjacency(lines))
 
 
 def one_sided_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed friendships that the friend does not list back."""
     return GA.one_sided_edges(_adj(spark, folder))
 
 
 def clean_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual, deduplicated, sorted friend list of every user, without self-friendship."""
     adj, edges, users = _edges_users(spark, folder)
     return GA.clean_adjacency(edges, users)
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users have each number of distinct listed friends."""
     adj = _adj(spark, folder)
     return GA.degree_distribution(GA.listed_degree(adj, G.all_users(adj)))
 
 
 def top_connected_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred users with the most distinct listed friends, with their number of lines."""
     adj = _adj(spark, folder)
     return GA.top_connected(GA.listed_degree(adj, G.all_users(adj)), 100)
 
 
 def cohort_mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two chosen users: are they friends, and how many friends they share."""
     _, edges, _ = _edges_users(spark, folder)
     return C.cohort_mutual_friends(edges, _cohort(spark, folder))
 
 
 def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: friends, and pairs of friends who are friends with each other."""
     _, edges, users = _edges_users(spark, folder)
     return GA.triangle_counts(edges, users)
 
 
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: the exact number of people exactly two steps away."""
     _, edges, users = _edges_users(spark, folder)
     return GA.two_hop_reach(edges, users)
 
 
 def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: an estimate of the people exactly two steps away, from Theta sketches."""
     _, edges, users = _edges_users(spark, folder)
     return GA.approx_two_hop_reach(edges, users)
 
 
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of the friendship graph, labelled by their smallest id, with sizes."""
     _, edges, users = _edges_users(spark, folder)
     return GA.connected_components(edges, users)
 
 
 def adjacency_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the nine kinds of friend-list defects, every kind present."""
     lines = _lines(spark, folder)
     adj = parse_adjacency(lines)
     return Q.adjacency_quality(lines, adj, GA.one_sided_edges(adj))

@@ -104,46 +104,57 @@ def merge_records_job(spark: SparkSession, updates: DataFrame, table: str) -> Da
 # --- queries -------------------------------------------------------------------------
 
 def benchmark_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run records (time and success) parsed from captured run output."""
     return R.runs_from_logs(_logs(spark, folder))
 
 
 def failure_excerpts(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten output lines of every failed run that printed something."""
     return R.failure_excerpts(_logs(spark, folder))
 
 
 def failure_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed runs grouped by the digit-masked shape of their last output line."""
     return R.failure_signatures(_logs(spark, folder))
 
 
 def log_timing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-method summary statistics of successful runs, straight from captured output."""
     return R.timing_summary(R.runs_from_logs(_logs(spark, folder)))
 
 
 def timing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-method runs, mean, exact median, population std, min and max of successful runs."""
     return R.timing_summary(_records(spark, folder))
 
 
 def timing_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean time of successful runs per input file and method."""
     return R.timing_by(_records(spark, folder), ["dataset", "method"]).drop("max_time")
 
 
 def timing_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean and largest time of successful runs per method and repetition."""
     return R.timing_by(_records(spark, folder), ["method", "iteration"])
 
 
 def timing_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """File-by-method grid of mean successful time for hadoop, spark and linux (0.0 if none)."""
     return R.timing_matrix(_records(spark, folder))
 
 
 def timing_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers per method: quartiles, whiskers and outlier count."""
     return R.timing_distribution(_records(spark, folder))
 
 
 def timing_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The successful runs outside their method's whiskers, tagged low or high."""
     return R.timing_outliers(_records(spark, folder))
 
 
 def speedups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times faster each method is than each other, from mean successful times."""
     return R.speedups(_records(spark, folder))
 
 
@@ -153,22 +164,27 @@ def speedups_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_tally(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, successes, failures and mean successful time per method, plus a total row."""
     return R.run_tally(_records(spark, folder))
 
 
 def failure_rate_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of runs that did not succeed, per input file and method."""
     return R.failure_rate(_records(spark, folder))
 
 
 def approx_timing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentile of successful time per method (KLL)."""
     return R.approx_quantiles(_records(spark, folder))
 
 
 def run_records_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per run: the record with the latest recorded_at."""
     return R.latest_records(_records(spark, folder))
 
 
 def run_records_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the six kinds of run-record issues, every kind present."""
     return Q.run_records_quality(_records(spark, folder))
 
 

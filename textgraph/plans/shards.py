@@ -57,18 +57,22 @@ def merge_job(spark: SparkSession, inputs, output: str, k: int = 10) -> DataFram
 # --- queries -------------------------------------------------------------------------
 
 def friend_evidence_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence items of the map stage (friendship markers and mutual-friend links) by text pair key."""
     return S.evidence_map(parse_adjacency(load_table(spark, folder, "friend_lines")))
 
 
 def evidence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual-friend counts of non-friend pairs from pair-evidence text."""
     return S.count_pair_evidence(parse_pair_evidence(load_table(spark, folder, "evidence_lines")))
 
 
 def pair_count_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts from evidence text with the reproducible MD5 bucket of each text pair key."""
     return S.pair_count_shards(evidence_counts(spark, folder))
 
 
 def bucket_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs and written bytes per bucket of the shard stage, empty buckets included."""
     return S.bucket_profile(pair_count_shards(spark, folder))
 
 
@@ -80,14 +84,17 @@ def pair_key_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts where a repeated pair keeps the count of its last valid line."""
     return S.latest_pair_counts(parse_pair_counts(load_table(spark, folder, "pair_count_lines")))
 
 
 def scored_list_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's full scored candidate list from pair-count text."""
     return S.scored_lists(latest_pair_counts(spark, folder))
 
 
 def scored_list_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Partial scored lists summed over shards, keeping each user's ten best."""
     return S.merge_scored_lists(parse_scored_lists(load_table(spark, folder, "scored_list_lines")), 10)
 
 

@@ -17,18 +17,21 @@ from textgraph.streaming.word_count import run_word_count_stream
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per file kept up to date from a stream of lines, restartable."""
     base = work_dir(spark, "streaming-word-count")
     return run_word_count_stream(spark, stream_table(spark, folder, "text_lines"),
                                  f"{base}/table", f"{base}/checkpoint")
 
 
 def streaming_records_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current run-records table kept up to date from a stream, restartable."""
     base = work_dir(spark, "streaming-records")
     return run_records_upsert(spark, stream_table(spark, folder, "run_records"),
                               f"{base}/table", f"{base}/checkpoint")
 
 
 def windowed_run_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-method run-time statistics from a stream, late records ignored."""
     base = work_dir(spark, "windowed-run-times")
     query = start_windowed_run_times(stream_table(spark, folder, "run_records"), f"{base}/windows",
                                      f"{base}/checkpoint")

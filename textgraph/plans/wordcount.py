@@ -57,50 +57,62 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_unicode(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every token, splitting on runs of Unicode whitespace: ``word, count``."""
     return T.word_count(_lines(spark, folder), "text", "unicode")
 
 
 def word_count_ascii(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every token, splitting on runs of space, tab, LF, CR and form feed."""
     return T.word_count(_lines(spark, folder), "text", "ascii")
 
 
 def word_count_space(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every field between single spaces, empty fields included."""
     return T.word_count(_lines(spark, folder), "text", "space")
 
 
 def word_count_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Unicode-whitespace word counts per corpus file, all files in one job."""
     return T.word_count(_lines(spark, folder), "text", "unicode", by=["dataset"])
 
 
 def top_words_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent words of each corpus file, ranked, ties broken by word."""
     return T.top_words(T.word_count(_lines(spark, folder), "text", "unicode", by=["dataset"]), 20, by=["dataset"])
 
 
 def dataset_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size profile per file: lines, blank lines, code points, longest line, tokens, vocabulary."""
     return T.text_profile(_lines(spark, folder))
 
 
 def tokenizer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and tokenizer: token and distinct-token totals, to show where the variants differ."""
     return T.tokenizer_comparison(_lines(spark, folder))
 
 
 def word_count_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word whose count differs between the three tokenizers (0 where it does not occur)."""
     return T.word_count_agreement(_lines(spark, folder))
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word: the sorted files that contain it, how many, and its total count."""
     return T.inverted_index(_lines(spark, folder))
 
 
 def vocabulary_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared vocabulary and Jaccard index of every two files that share a word."""
     return T.vocabulary_overlap(_lines(spark, folder))
 
 
 def approx_distinct_words_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated vocabulary size per file from HyperLogLog sketches."""
     return T.approx_distinct_words(_lines(spark, folder))
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent words, found from a sample and then counted exactly."""
     return T.approx_top_words(_lines(spark, folder), 100)
 
 
