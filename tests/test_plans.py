@@ -37,3 +37,11 @@ def test_filters_reach_the_scan(spark, data_root):
 def test_median_does_not_gather_a_group(spark, data_root):
     plan = _plan(runlogs.timing_report(spark, folder(data_root, "sf0.001")))
     assert "percentile" not in plan.lower()
+
+
+def test_recommendations_read_the_input_once(spark, data_root):
+    df = friends.friend_recommendations(spark, folder(data_root, "sf0.1"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("friend_lines.parquet") == 1
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
