@@ -340,3 +340,14 @@ SELECT u.user_id, coalesce(r.reach, 0) AS reach FROM adj_users u LEFT JOIN r USI
 def adjacency_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Friend-list lines rejected or truncated by parsing: ``line_id, issue, line``."""
     return Q.adjacency_quarantine(_lines(spark, folder))
+
+RECOMMENDATION_EXPLANATIONS_SQL = f"""WITH {ADJACENCY_CTE},
+ids AS (SELECT DISTINCT user_id FROM report_cohort),
+t AS (SELECT * FROM adj_ranked WHERE rank <= 10 AND user_id IN (SELECT user_id FROM ids)),
+v AS (SELECT t.user_id, t.rank, x.user_id AS via
+      FROM t JOIN adj_e x ON x.f = t.user_id
+             JOIN adj_e y ON y.line_id = x.line_id AND y.f = t.candidate AND y.pos <> x.pos)
+SELECT t.user_id, CAST(t.rank AS INTEGER) AS rank, t.candidate, t.mutual,
+       coalesce(list(DISTINCT v.via ORDER BY v.via) FILTER (WHERE v.via IS NOT NULL), CAST([] AS BIGINT[])) AS via
+FROM t LEFT JOIN v ON v.user_id = t.user_id AND v.rank = t.rank
+GROUP BY t.user_id, t.rank, t.candidate, t.mutual"""
