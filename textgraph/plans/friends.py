@@ -17,7 +17,7 @@ from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.operators.spread import spread_rows
-from textgraph.plans.sql_common import ADJACENCY_CTE
+from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
 from textgraph.session import checkpoint_dir
 from textgraph.sinks.text import format_recommendations, write_lines
 from textgraph.sources.adjacency import parse_adjacency, parse_adjacency_text_ids, read_adjacency
@@ -351,3 +351,29 @@ SELECT t.user_id, CAST(t.rank AS INTEGER) AS rank, t.candidate, t.mutual,
        coalesce(list(DISTINCT v.via ORDER BY v.via) FILTER (WHERE v.via IS NOT NULL), CAST([] AS BIGINT[])) AS via
 FROM t LEFT JOIN v ON v.user_id = t.user_id AND v.rank = t.rank
 GROUP BY t.user_id, t.rank, t.candidate, t.mutual"""
+
+_NUMERIC = "regexp_full_match({x}, '[0-9]+')"
+
+FRIEND_RECOMMENDATIONS_TEXT_IDS_SQL = f"""WITH
+ts AS (SELECT line_id, {strip_sql('line')} AS s FROM friend_lines),
+tf AS (SELECT line_id, string_split(s, chr(9)) AS fields FROM ts WHERE s <> ''),
+tadj AS (
+  SELECT line_id, {strip_sql('fields[1]')} AS user_id,
+         CASE WHEN len(fields) = 2 THEN
+           list_filter(list_transform(string_split(fields[2], ','), lambda x: {strip_sql('x')}), lambda x: x <> '')
+         ELSE CAST([] AS VARCHAR[]) END AS friends
+  FROM tf WHERE {strip_sql('fields[1]')} <> ''),
+te AS (SELECT line_id, user_id, unnest(friends) AS f, generate_subscripts(friends, 1) AS pos FROM tadj),
+tusers AS (SELECT user_id FROM tadj UNION SELECT f FROM te),
+tblocked AS (SELECT DISTINCT least(user_id, f) AS a, greatest(user_id, f) AS b FROM te),
+tw AS (SELECT least(x.f, y.f) AS a, greatest(x.f, y.f) AS b, count(*) AS n
+       FROM te x JOIN te y ON x.line_id = y.line_id AND x.pos < y.pos GROUP BY 1, 2),
+tm AS (SELECT * FROM tw WHERE NOT EXISTS (SELECT 1 FROM tblocked k WHERE k.a = tw.a AND k.b = tw.b)),
+tc AS (SELECT a AS u, b AS v, n FROM tm UNION ALL SELECT b, a, n FROM tm WHERE a <> b),
+tk AS (SELECT u, v, row_number() OVER (PARTITION BY u ORDER BY n DESC,
+         CASE WHEN {_NUMERIC.format(x='v')} THEN 0 ELSE 1 END,
+         CASE WHEN {_NUMERIC.format(x='v')} THEN length(ltrim(v, '0')) END,
+         CASE WHEN {_NUMERIC.format(x='v')} THEN ltrim(v, '0') END, v) AS rk FROM tc)
+SELECT u.user_id,
+       coalesce(list(k.v ORDER BY k.rk) FILTER (WHERE k.v IS NOT NULL), CAST([] AS VARCHAR[])) AS recommendations
+FROM tusers u LEFT JOIN tk k ON k.u = u.user_id AND k.rk <= 10 GROUP BY u.user_id"""
