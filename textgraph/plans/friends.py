@@ -377,3 +377,38 @@ tk AS (SELECT u, v, row_number() OVER (PARTITION BY u ORDER BY n DESC,
 SELECT u.user_id,
        coalesce(list(k.v ORDER BY k.rk) FILTER (WHERE k.v IS NOT NULL), CAST([] AS VARCHAR[])) AS recommendations
 FROM tusers u LEFT JOIN tk k ON k.u = u.user_id AND k.rk <= 10 GROUP BY u.user_id"""
+
+ADJACENCY_QUALITY_SQL = f"""WITH {ADJACENCY_CTE},
+q_l AS (SELECT line_id, s, fields, {strip_sql('fields[1]')} AS u
+        FROM (SELECT line_id, s, string_split(s, chr(9)) AS fields
+              FROM (SELECT line_id, {strip_sql('line')} AS s FROM friend_lines))),
+q_c AS (SELECT
+          CASE WHEN s = '' THEN 'blank'
+               WHEN NOT (regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL) THEN 'bad_user'
+               WHEN len(fields) >= 3 THEN 'field_count' END AS issue,
+          CASE WHEN s <> '' AND regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL
+                    AND len(fields) = 2
+               THEN list_transform(string_split(fields[2], ','), lambda x: {strip_sql('x')}) END AS items
+        FROM q_l),
+listed AS (SELECT DISTINCT user_id, f FROM adj_e WHERE user_id <> f),
+c AS (SELECT
+  (SELECT count(*) FROM q_c WHERE issue = 'blank') AS blank,
+  (SELECT count(*) FROM q_c WHERE issue = 'bad_user') AS bad_user,
+  (SELECT count(*) FROM q_c WHERE issue = 'field_count') AS field_count,
+  (SELECT coalesce(sum(len(list_filter(items, lambda x: x = ''))), 0) FROM q_c) AS empty_item,
+  (SELECT coalesce(sum(len(list_filter(items, lambda x: x <> '' AND NOT regexp_full_match(x, '[0-9]+')))), 0)
+     FROM q_c) AS bad_item,
+  (SELECT count(*) FROM adj_e) - (SELECT count(*) FROM (SELECT DISTINCT line_id, f FROM adj_e)) AS repeated_friend,
+  (SELECT count(*) FROM adj_e WHERE f = user_id) AS self_friend,
+  (SELECT count(*) FROM (SELECT user_id FROM adj GROUP BY user_id HAVING count(*) > 1)) AS split_user,
+  (SELECT count(*) FROM listed l WHERE NOT EXISTS
+     (SELECT 1 FROM listed r WHERE r.user_id = l.f AND r.f = l.user_id)) AS one_sided)
+SELECT 'blank' AS issue, CAST(blank AS BIGINT) AS n FROM c
+UNION ALL SELECT 'bad_user', CAST(bad_user AS BIGINT) FROM c
+UNION ALL SELECT 'field_count', CAST(field_count AS BIGINT) FROM c
+UNION ALL SELECT 'empty_item', CAST(empty_item AS BIGINT) FROM c
+UNION ALL SELECT 'bad_item', CAST(bad_item AS BIGINT) FROM c
+UNION ALL SELECT 'repeated_friend', CAST(repeated_friend AS BIGINT) FROM c
+UNION ALL SELECT 'self_friend', CAST(self_friend AS BIGINT) FROM c
+UNION ALL SELECT 'split_user', CAST(split_user AS BIGINT) FROM c
+UNION ALL SELECT 'one_sided', CAST(one_sided AS BIGINT) FROM c"""
