@@ -412,3 +412,14 @@ UNION ALL SELECT 'repeated_friend', CAST(repeated_friend AS BIGINT) FROM c
 UNION ALL SELECT 'self_friend', CAST(self_friend AS BIGINT) FROM c
 UNION ALL SELECT 'split_user', CAST(split_user AS BIGINT) FROM c
 UNION ALL SELECT 'one_sided', CAST(one_sided AS BIGINT) FROM c"""
+
+ADJACENCY_QUARANTINE_SQL = f"""WITH q_l AS (
+  SELECT line_id, line, s, fields, {strip_sql('fields[1]')} AS u
+  FROM (SELECT line_id, line, s, string_split(s, chr(9)) AS fields
+        FROM (SELECT line_id, line, {strip_sql('line')} AS s FROM friend_lines))),
+q_c AS (SELECT line_id, line,
+          CASE WHEN s = '' THEN 'blank'
+               WHEN NOT (regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL) THEN 'bad_user'
+               WHEN len(fields) >= 3 THEN 'field_count' END AS issue
+        FROM q_l)
+SELECT line_id, issue, line FROM q_c WHERE issue IS NOT NULL"""

@@ -338,3 +338,17 @@ def run_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def run_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run records with any quality issue, each tagged with its issues."""
     return Q.run_records_quarantine(_records(spark, folder))
+
+RUN_RECORDS_QUARANTINE_SQL = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, recorded_at) AS copy,
+         max(recorded_at) OVER (PARTITION BY run_id) AS latest FROM run_records),
+t AS (SELECT run_id, dataset, method, iteration, execution_time_seconds, success, started_at, recorded_at,
+        list_filter([
+          CASE WHEN iteration IS NULL OR execution_time_seconds IS NULL OR success IS NULL THEN 'null_field' END,
+          CASE WHEN method NOT IN ('hadoop', 'spark', 'linux') THEN 'odd_method' END,
+          CASE WHEN success AND execution_time_seconds <= 0 THEN 'zero_time_success' END,
+          CASE WHEN copy > 1 THEN 'repeat' END,
+          CASE WHEN recorded_at < latest THEN 'superseded' END,
+          CASE WHEN recorded_at > started_at + INTERVAL 1 HOUR THEN 'late' END], lambda x: x IS NOT NULL) AS issues
+      FROM r)
+SELECT * FROM t WHERE len(issues) > 0"""
