@@ -198,3 +198,15 @@ def test_log_summary_job(spark, tmp_path):
     summary = json.loads(_parts(tmp_path / "s" / "summary.json")[0])
     assert summary == {"m": {"mean": 3.0, "median": 3.0, "std": 1.0, "min": 2.0, "max": 4.0}}
     assert len(_parts(tmp_path / "s" / "records")) == 3
+
+
+def test_word_count_files_with_style_and_file_tags(spark, tmp_path):
+    from textgraph.sources.text import read_text
+    # Two made-up text files; the second ends its line with CR LF.
+    a = _write(tmp_path, "a.txt", "x y x\n")
+    b = _write(tmp_path, "b.txt", "y z\r\n")
+    tags = sorted((r.dataset, r.text) for r in read_text(spark, [a, b]).collect())
+    assert tags == [("a.txt", "x y x"), ("b.txt", "y z")]
+    WP.word_count_files(spark, [a, b], str(tmp_path / "out.txt"), mode="unicode", style="space", single_file=True)
+    with open(tmp_path / "out.txt", encoding="utf-8") as fh:
+        assert fh.read() == "x 2\ny 2\nz 1\n"
