@@ -97,3 +97,31 @@ def test_windowed_run_times_emits_closed_windows(spark, data_root, tmp_path):
     assert closed.groupBy("window_start", "method").count().where("count > 1").count() == 0
     got = rows_of(tuple(r) for r in final_windows(spark, out, load_table(spark, path, "run_records")).collect())
     assert got == rows_of(duck(path, WINDOWED_RUN_TIMES_SQL, ["run_records"]))
+
+
+def test_windowed_run_times_ignores_late_records(spark, tmp_path):
+    import pyarrow as pa
+    import datetime as dt
+    # Made-up run records: one on time, one within the allowance, one too late.
+    t = dt.datetime(2026, 2, 1, 0, 30, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    rows = [
+        (1, "d", "spark", 1, 10.0, True, t, t + 0.1 * h),
+        (2, "d", "spark", 1, 20.0, True, t, t + 2.4 * h),
+        (3, "d", "spark", 1, 99.0, True, t, t + 2.6 * h),
+        (4, "d", "spark", 1, 5.0, True, t + 5 * h, t + 5.1 * h),
+    ]
+    names = ["run_id", "dataset", "method", "iteration", "execution_time_seconds", "success", "started_at",
+             "recorded_at"]
+    cols = list(zip(*rows))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for i, part in enumerate([slice(0, 2), slice(2, 4)]):
+        table = pa.table({n: list(c[part]) for n, c in zip(names, cols)})
+        pq.write_table(table, incoming / f"part-{i}.parquet")
+    source = stream_parquet(spark, str(incoming), TABLE_SCHEMAS["run_records"], 1)
+    _run(start_windowed_run_times(source, str(tmp_path / "w"), str(tmp_path / "c")))
+    batch = spark.read.parquet(str(incoming))
+    got = sorted((r.window_start.hour, r.runs, r.mean_time, r.max_time)
+                 for r in final_windows(spark, str(tmp_path / "w"), batch).collect())
+    assert got == [(0, 2, 15.0, 20.0), (5, 1, 5.0, 5.0)]
