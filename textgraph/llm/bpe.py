@@ -5,14 +5,17 @@ bytes start as single tokens, and the neighbouring pair with the lowest rank is
 until no pair has one. A segment tree over the piece's byte positions holds every live
 pair's rank, so the leftmost lowest pair is at the root and a merge changes three leaves:
 a piece of n bytes takes O(n log n) steps however long it is.
+
+Short pieces, which are nearly all, go through their trees side by side as rows of numpy
+arrays. Every distinct word of a batch is encoded once.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,18 @@ from textgraph.llm.batches import texts_of
 #: The split pattern published with the rank tables: contractions, words, numbers, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of seen words and pieces that a worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 20_000_000
+#: Characters of text whose distinct words are encoded together.
+BATCH_CHARACTERS = 1 << 22
+
+#: Pieces of up to so many bytes are encoded side by side, at most ``ROWS`` at a time.
+SHORT = 64
+ROWS = 1 << 15
 
-#: A space at an end of the text or beside other white space.
-_ODD_SPACE = re.compile(r" (?:\s|\Z)|\s ")
+_NO_PAIR = np.int64(1 << 62)
 
-_NO_PAIR = 1 << 62
+#: A space at an end of the text or beside other white space, and one that is neither.
+_ODD_SPACE = re.compile(r"\A | (?:\s|\Z)|\s ")
+_PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -43,94 +51,166 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(parts[0]): int(parts[1]) for parts in lines if len(parts) == 2}
 
 
-def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece."""
-    n = len(piece)
-    if piece in ranks:
-        return [ranks[piece]]
-    width = 1 << (n - 1).bit_length()
-    after = list(range(1, n + 1))  # where the token starting here ends, and the next starts
-    before = list(range(-1, n - 1))
-    # A leaf holds its pair's rank and, in the low bits, its position: ties go to the leftmost.
-    tree = [_NO_PAIR] * (2 * width)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            tree[width + i] = rank * width + i
-    for node in range(width - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def put(position: int, key: int) -> None:
-        node = width + position
-        tree[node] = key
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            low = key if key < other else other
-            if tree[node] == low:
-                break
-            tree[node] = key = low
-
-    while tree[1] != _NO_PAIR:
-        start = tree[1] & (width - 1)
-        middle = after[start]
-        end = after[start] = after[middle]
-        if end < n:
-            before[end] = start
-            put(middle, _NO_PAIR)
-            rank = ranks.get(piece[start:after[end]])
-            put(start, _NO_PAIR if rank is None else rank * width + start)
-        else:
-            put(middle, _NO_PAIR)
-            put(start, _NO_PAIR)
-        left = before[start]
-        if left >= 0:
-            rank = ranks.get(piece[left:end])
-            put(left, _NO_PAIR if rank is None else rank * width + left)
-    ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at:after[at]]])
-        at = after[at]
-    return ids
+def words_of(text: str) -> list[str]:
+    """``text`` cut before each single space between two visible characters.
 
+    No piece of the split pattern runs across such a place, so words can be encoded alone.
+    """
+    first, *rest = _PLAIN_SPACE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+    return [first, *(" " + word for word in rest)]
 
-class Encoder:
-    """Encodes whole texts, remembering words and pieces it has seen.
 
-    No piece runs across a single space between two visible characters, so a text whose
-    spaces are all of that kind is encoded word by word, each word with the space before it.
-    """
+class Encoder:
+    """Encodes pieces of text by ``ranks``, which must hold all 256 single bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
-        self.held = 0
-
-    def encode(self, text: str) -> list[int]:
-        if self.held > REMEMBERED_CHARACTERS:
-            self.pieces, self.words, self.held = {}, {}, 0
-        first, *words = text.split(" ")
-        if not first or not words or _ODD_SPACE.search(text):
-            return self._encode_pieces(text)
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self._encode_pieces(" " + word)
-            self.held += len(word) + 8
-        return self._encode_pieces(first) + list(chain.from_iterable(map(known.__getitem__, words)))
-
-    def _encode_pieces(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.split(text):
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = encode_piece(piece.encode("utf-8"), self.ranks)
-                self.held += len(piece) + 8
-            ids += known
+        self.pattern = pattern
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        pairs = {(ranks[token[:i]] << 32) | ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+
+    def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of every two neighbouring tokens; ``_NO_PAIR`` where they do not merge."""
+        wanted = (left << 32) | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.merged[at], _NO_PAIR)
+
+    def _encode_rows(self, pieces: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces of 2 to ``width`` bytes, one after another, and how many each has."""
+        count, bits = len(pieces), width.bit_length() - 1
+        sizes = np.array([len(p) for p in pieces])
+        text = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(count, width)
+        ids = self.of_byte[text]
+        live = np.arange(width) < sizes[:, None]  # positions where a token starts
+        after = np.tile(np.arange(1, width + 2), (count, 1))
+        before = np.tile(np.arange(-1, width), (count, 1))
+
+        def keys(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:
+            # The position is in the low bits, so that ties go to the leftmost pair.
+            return np.where(ranks == _NO_PAIR, _NO_PAIR, (ranks << bits) | positions)
+
+        tree = np.full((count, 2 * width), _NO_PAIR)
+        leaves = keys(self._merge_ranks(ids[:, :-1], ids[:, 1:]), np.arange(width - 1))
+        tree[:, width:-1] = np.where(live[:, 1:], leaves, _NO_PAIR)
+        for level in range(bits - 1, -1, -1):
+            low = 1 << level
+            tree[:, low:2 * low] = np.minimum(tree[:, 2 * low:4 * low:2], tree[:, 2 * low + 1:4 * low:2])
+        while len(rows := np.flatnonzero(tree[:, 1] != _NO_PAIR)):
+            root = tree[rows, 1]
+            start = root & (width - 1)
+            middle = after[rows, start]
+            end = after[rows, middle]
+            token = root >> bits
+            ids[rows, start], after[rows, start], before[rows, end], live[rows, middle] = token, end, start, False
+            previous = before[rows, start]
+            has_next, has_previous = end < sizes[rows], previous >= 0
+            next_rank = self._merge_ranks(token, ids[rows, np.minimum(end, width - 1)])
+            previous_rank = self._merge_ranks(ids[rows, previous], token)
+            # Where nothing stands before, the first leaf is written again with its own value.
+            spots = np.stack([middle, start, np.where(has_previous, previous, start)])
+            own = np.where(has_next, keys(next_rank, start), _NO_PAIR)
+            nodes = spots + width
+            tree[rows, nodes] = np.stack([np.full(len(rows), _NO_PAIR), own, np.where(has_previous, keys(previous_rank, previous), own)])
+            for _ in range(bits):
+                nodes = nodes >> 1
+                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+        return ids[live], live.sum(1)
+
+    def _encode_long(self, piece: bytes) -> list[int]:
+        """Ids of one piece of any length."""
+        n, ranks = len(piece), self.ranks
+        width = 1 << (n - 1).bit_length()
+        no_pair = int(_NO_PAIR)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        tree = [no_pair] * (2 * width)
+        for i in range(n - 1):
+            tree[width + i] = ranks.get(piece[i:i + 2], no_pair // width) * width + i
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(start: int, rank: int | None) -> None:
+            node = width + start
+            tree[node] = no_pair if rank is None else rank * width + start
+            while node > 1:
+                node >>= 1
+                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        while tree[1] < no_pair:
+            start = tree[1] & (width - 1)
+            middle = after[start]
+            end = after[start] = after[middle]
+            put(middle, None)
+            if end < n:
+                before[end] = start
+            put(start, ranks.get(piece[start:after[end]]) if end < n else None)
+            if before[start] >= 0:
+                put(before[start], ranks.get(piece[before[start]:end]))
+        ids, at = [], 0
+        while at < n:
+            ids.append(ranks[piece[at:after[at]]])
+            at = after[at]
         return ids
 
+    def encode_pieces(self, pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all distinct ``pieces``, one after another, and how many each has."""
+        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # piece numbers, their ids, counts
+        whole: list[tuple[int, int]] = []
+        waiting: dict[int, list[tuple[int, bytes]]] = {}
+        number = -1
+        for number, piece in enumerate(pieces):
+            data = piece.encode("utf-8")
+            if (rank := self.ranks.get(data)) is not None:
+                whole.append((number, rank))
+            elif len(data) > SHORT:
+                ids = np.array(self._encode_long(data))
+                done.append((np.array([number]), ids, np.array([len(ids)])))
+            else:
+                waiting.setdefault(max(4, 1 << (len(data) - 1).bit_length()), []).append((number, data))
+        if whole:
+            done.append((*np.array(whole).T, np.ones(len(whole), np.int64)))
+        for width, group in waiting.items():
+            for at in range(0, len(group), ROWS):
+                numbers, some = zip(*group[at:at + ROWS])
+                done.append((np.array(numbers), *self._encode_rows(some, width)))
+        if not done:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        numbers, ids, counts = map(np.concatenate, zip(*done))
+        order = np.argsort(numbers)
+        return gather(ids.astype(np.int32), counts, order), counts[order]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts``, one after another, and how many each has."""
+        split = regex.compile(self.pattern).findall
+        words: dict[str, int] = {}
+        cut, sizes = [], []
+        for text in texts:
+            parts = words_of(text) if text else []
+            for new in set(parts).difference(words):
+                words[new] = len(words)
+            cut.append(np.fromiter(map(words.__getitem__, parts), np.int64, len(parts)))
+        numbers: dict[str, int] = {}
+        held = []
+        for word in words:
+            parts = split(word)
+            sizes.append(len(parts))
+            held += [numbers.setdefault(part, len(numbers)) for part in parts]
+        ids, counts = self.encode_pieces(numbers)
+        pieces, per_word = np.array(held, np.int64), np.array(sizes, np.int64)
+        order = np.concatenate(cut) if cut else np.empty(0, np.int64)
+        in_order = gather(pieces, per_word, order)
+        ends = np.append(0, np.cumsum(counts[in_order]))[np.append(0, np.cumsum(per_word[order]))]
+        return gather(ids, counts, in_order), np.diff(ends[np.cumsum([0, *map(len, cut)])])
+
+
+def gather(values: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``values`` holds runs of ``counts`` entries; the runs numbered in ``order``, one after another."""
+    starts, wanted = (np.cumsum(counts) - counts)[order], counts[order]
+    ends = np.cumsum(wanted)
+    return values[np.repeat(starts - (ends - wanted), wanted) + np.arange(ends[-1] if len(ends) else 0)]
+
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,16 +219,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     A null or empty text has no tokens. Rows are read in place, without a shuffle, and
     repeated rows are encoded each. ``ranks`` must hold all 256 single bytes.
     """
-    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(table.value, pattern)
         for batch in batches:
-            lists = [np.array(encoder.encode(t), np.int32) for t in texts_of(batch.column(1))]
-            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            ids = np.concatenate(lists) if lists else np.empty(0, np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "token_ids"])
+            texts = texts_of(batch.column(1))
+            bounds = np.cumsum([0, *map(len, texts)]) // BATCH_CHARACTERS
+            for at, end in pairwise([*np.flatnonzero(np.diff(bounds[:-1], prepend=-1)).tolist(), len(texts)]):
+                ids, counts = shared.value.encode(texts[at:end])
+                ends = np.cumsum(np.append(0, counts)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at),
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
@@ -159,14 +240,14 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null and empty lists give no bytes; an id outside the table is an error.
     """
-    table = tokens.sparkSession.sparkContext.broadcast(ranks)
+    shared = tokens.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_id = {i: token for token, i in table.value.items()}.__getitem__
+        of_id = shared.value.__getitem__
         for batch in batches:
-            lists = batch.column(1).fill_null([])
-            ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            decoded = [b"".join(map(of_id, ids[i:j])) for i, j in pairwise(ends.tolist())]
+            decoded = []
+            for ids in batch.column(1):
+                decoded.append(b"".join(map(of_id, ids.values.to_numpy().tolist())) if ids.is_valid else b"")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              ["doc_id", "token_ids", "decoded"])
 
