@@ -7,21 +7,25 @@ equal digests, and finding them is a join on the digest.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import re
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that count as equal, each replaced by the second.
+from textgraph.llm.batches import texts_of
+
+#: Spellings that count as equal, each replaced by the second. Hyphens are dropped before.
 EQUIVALENT_WORDS = {
-    "licence": "license", "licences": "licenses", "licenced": "licensed", "licencing": "licensing",
-    "sublicence": "sublicense", "sub-license": "sublicense", "sub-licence": "sublicense",
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
     "favour": "favor", "fulfilment": "fulfillment", "honour": "honor", "initialise": "initialize",
-    "judgement": "judgment", "labour": "labor", "modelling": "modeling",
-    "non-commercial": "noncommercial", "organisation": "organization", "per cent": "percent",
-    "programme": "program", "recognise": "recognize", "utilise": "utilize", "whilst": "while",
+    "judgement": "judgment", "labour": "labor", "licence": "license", "licenced": "licensed",
+    "licences": "licenses", "licencing": "licensing", "modelling": "modeling", "organisation": "organization",
+    "programme": "program", "recognise": "recognize", "sublicence": "sublicense", "utilise": "utilize",
+    "whilst": "while",
 }
 
 #: One-line notices that put a text under a licence.
@@ -33,15 +37,28 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
 }
 
+_WORD = re.compile(r"[^\W_]+")
+_HYPHENS = re.compile("[-‐-―]")
+_COPYRIGHT_LINE = re.compile(r"[\W_]*(?:copyright|\(c\)|©|all rights reserved)")
+
+
+def _words(line: str) -> list[str]:
+    """The canonical words of one line; a copyright line has none."""
+    line = line.lower()
+    if _COPYRIGHT_LINE.match(line):
+        return []
+    words = _WORD.findall(_HYPHENS.sub("", line))
+    return list(map(EQUIVALENT_WORDS.get, words, words))
 
-def canonical(text: Column) -> Column:
-    """``text`` without copyright lines, in lower case, with one space between its words."""
-    kept = F.regexp_replace(text, r"(?im)^[\W_]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$", "")
-    hyphens = F.regexp_replace(F.lower(kept), r"[‐-―]", "-")
-    words = F.concat(F.lit(" "), F.regexp_replace(hyphens, r"(?:[^\p{L}\p{N}-]|(?<![\p{L}\p{N}])-|-(?![\p{L}\p{N}]))+", " "), F.lit(" "))
-    for spelling, same in EQUIVALENT_WORDS.items():
-        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {same} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+
+def digests(text: str) -> Iterator[tuple[int | None, str]]:
+    """The digest of the whole text, with None, and of each of its lines, with its number."""
+    lines = [" ".join(_words(line)) for line in text.split("\n")]
+    whole = " ".join(filter(None, lines))
+    if whole:
+        yield None, hashlib.sha256(whole.encode()).hexdigest()
+        if len(lines) > 1:
+            yield from ((at, hashlib.sha256(line.encode()).hexdigest()) for at, line in enumerate(lines) if line)
 
 
 def known_licences(spark: SparkSession, texts: Mapping[str, str] | None = None) -> DataFrame:
@@ -52,22 +69,24 @@ def known_licences(spark: SparkSession, texts: Mapping[str, str] | None = None)
     if texts is None:
         shipped = Path(__file__).with_name("licence_texts")
         texts = NOTICES | {path.read_text("utf-8"): path.stem for path in sorted(shipped.glob("*.txt"))}
-    rows = spark.createDataFrame(list(texts.items()), "text string, licence string")
-    return rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
+    known = {digest: licence for text, licence in texts.items() for at, digest in digests(text) if at is None}
+    return spark.createDataFrame(list(known.items()), "digest string, licence string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, licence, part, line``: texts, and single lines of texts, that are a known licence.
+    """``doc_id, licence, line``: texts, and single lines of texts, that are a known licence.
 
-    ``part`` is "text" where the whole text is the licence, with a null ``line``, or "line"
-    with the number of the line, from 0. Rows without a match, and null or empty texts, give
-    no row; repeated rows each give theirs. ``known`` has ``digest, licence``.
+    ``line`` is null where the whole text is the licence, else the number of the line, from
+    0. Rows without a match, and null or empty texts, give no row; repeated rows each give
+    theirs. ``known`` has ``digest, licence``.
     """
-    text = F.col(text_col)
-    whole = F.array(F.struct(F.lit("text").alias("part"), F.lit(None).cast("int").alias("line"), text.alias("body")))
-    lines = F.transform(F.split(text, "\n"), lambda body, at: F.struct(F.lit("line").alias("part"), at.alias("line"), body.alias("body")))
-    parts = (docs.where(text.isNotNull())
-             .select(F.col(id_col).alias("doc_id"), F.explode(F.when(F.contains(text, F.lit("\n")), F.concat(whole, lines)).otherwise(whole)).alias("p"))
-             .select("doc_id", "p.part", "p.line", canonical(F.col("p.body")).alias("form")).where(F.col("form") != ""))
-    return (parts.select("doc_id", "part", "line", F.sha2("form", 256).alias("digest"))
-            .join(known.select("digest", "licence"), "digest").select("doc_id", "licence", "part", "line"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *part) for row, text in enumerate(texts_of(batch.column(1))) for part in digests(text)]
+            rows, lines, hashes = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(lines, pa.int32()),
+                                              pa.array(hashes, pa.string())], ["doc_id", "line", "digest"])
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    parts = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, line int, digest string")
+    return parts.join(known.select("digest", "licence"), "digest").select("doc_id", "licence", "line")
