@@ -22,8 +22,9 @@ from textgraph.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Candidate patterns kept at most, those before the most distinct seeds first.
-MAX_PATTERNS = 10_000
+#: A candidate pattern introduces at least this share of the distinct seeds, so there can be
+#: no more than 1 / LEAST_SHARE candidates, however large the corpus.
+LEAST_SHARE = 0.001
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -140,10 +141,10 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
                    rounds: int = 3) -> dict[str, str]:
     """Word pairs that introduce identifiers, with the kind they introduce.
 
-    A pair needs ``min_seeds`` distinct seeds after it. Its score is the summed belief in
+    A pair needs ``min_seeds`` distinct seeds after it, and ``LEAST_SHARE`` of all. Its score is the summed belief in
     its distinct instances divided by their number, ordinary words counting as 0; an
     identifier's belief is the score of the best accepted pair before it, a seed's is 1.
-    Pairs with ``min_score`` after ``rounds`` rounds are returned, ``MAX_PATTERNS`` at most.
+    Pairs with ``min_score`` after ``rounds`` rounds are returned.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
@@ -154,9 +155,11 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in seen], pa.string()),
                                               pa.array([i for _, i in seen], pa.int64())], ["pattern", "instance"])
 
-    candidates = (texts.mapInArrow(seeds, "pattern string, instance bigint").distinct()
-                  .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_seeds)
-                  .orderBy(F.desc("n"), "pattern").limit(MAX_PATTERNS).select("pattern").collect())
+    checkpoint_dir(docs.sparkSession)
+    counts = (texts.mapInArrow(seeds, "pattern string, instance bigint").distinct()
+              .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    least = max(min_seeds, LEAST_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
+    candidates = counts.where(F.col("n") >= least).collect()  # at most 1 / LEAST_SHARE rows
     if not candidates:
         return {}
     wanted = docs.sparkSession.sparkContext.broadcast(frozenset(r.pattern for r in candidates))
@@ -169,7 +172,6 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
                                               pa.array(columns[2], pa.string())], ["pattern", "instance", "kind"])
 
-    checkpoint_dir(docs.sparkSession)
     edges = texts.mapInArrow(follow, "pattern string, instance bigint, kind string").distinct().checkpoint()
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     believed = (edges.where(F.col("kind").isin(*KINDS)).select("instance", F.col("kind").alias("as_kind")).distinct()
@@ -184,7 +186,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
         found = (edges.where(F.col("kind") == "id").join(accepted, "pattern").groupBy("instance")
                  .agg(F.max_by("as_kind", F.struct("score", "as_kind")).alias("as_kind"), F.max("score").alias("belief")))
         believed = seeds_known.unionByName(found)
-    return {r.pattern: r.as_kind for r in accepted.collect()}  # MAX_PATTERNS rows at most
+    return {r.pattern: r.as_kind for r in accepted.collect()}  # no more than there are candidates
 
 
 def all_spans(text: str, patterns: dict[str, str]) -> list[Span]:
