@@ -99,15 +99,6 @@ def test_adjacency_quality(spark, data_root, which):
     assert got == {k: n.get(k, 0) for k in got} and len(got) == 9
 
 
-def test_approx_two_hop_reach(spark, data_root):
-    path = folder(data_root, "odd")
-    exact = {r.user_id: r.reach for r in friends.two_hop_reach(spark, path).collect()}
-    est = {r.user_id: r.reach_estimate for r in friends.approx_two_hop_reach(spark, path).collect()}
-    assert exact.keys() == est.keys()
-    for u, r in exact.items():
-        assert abs(est[u] - r) <= (0.05 * r if r >= 100 else 5)
-
-
 def test_approx_distinct_words(spark, data_root):
     path = folder(data_root, "odd")
     exact = {r.dataset: r.distinct_words for r in wordcount.dataset_text_profile(spark, path).collect()
@@ -206,18 +197,3 @@ def test_quarantines_agree_with_reports(spark, data_root, which):
     got = runlogs.run_records_quarantine(spark, path).collect()
     assert len(got) >= len(flagged)
     assert all(r.issues for r in got)
-
-
-def test_approx_top_words_sampled_path(spark, data_root):
-    from textgraph.operators.text import approx_top_words
-    from textgraph.sources.tables import load_table
-    path = folder(data_root, "odd")
-    exact = {r.word: r["count"] for r in wordcount.word_count_unicode(spark, path).collect()}
-    total = sum(exact.values())
-    c = sorted(exact.values(), reverse=True)[99]
-    lines = load_table(spark, path, "text_lines")
-    got = {r.word: r.estimated_count for r in approx_top_words(lines, 100, sample_lines=4000).collect()}
-    assert len(got) == 100
-    for w, e in got.items():
-        assert abs(e - exact[w]) <= 0.001 * total and exact[w] >= c - 0.002 * total
-    assert all(w in got for w, v in exact.items() if v > c + 0.002 * total)

@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         word_count_job(spark, args.inputs, args.output, args.mode)
     elif args.job == "recommend":
         from textgraph.plans.friends import recommend_job
-        cohort = [int(x) for x in args.cohort.split(",") if x.strip()]
+        cohort = [x.strip() if args.text_ids else int(x) for x in args.cohort.split(",") if x.strip()]
         recommend_job(spark, args.inputs, args.output, cohort or None, args.k,
                       "string" if args.text_ids else "bigint")
     elif args.job in ("map", "shard", "reduce", "merge"):

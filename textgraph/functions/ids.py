@@ -12,7 +12,7 @@ def _col(c) -> Column:
 
 def digits_only(c) -> Column:
     """True when the text is one or more ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def parse_id(c) -> Column:
@@ -24,7 +24,7 @@ def parse_id(c) -> Column:
 def parse_int_strict(c) -> Column:
     """BIGINT value of an optional sign followed by ASCII digits; null otherwise."""
     c = _col(c)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def pair_key(a, b) -> Column:

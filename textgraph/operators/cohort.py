@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lists_about(adj: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The friend lists that a cohort user owns or is in.
+
+    They hold all evidence on pairs with a cohort user, so recommendations made from them
+    are right for the cohort, and lists without a cohort user are never paired.
+    """
+    people = adj.select("line_id", F.explode(F.array_append("friends", F.col("user_id"))).alias("user_id"))
+    wanted = people.join(cohort.select("user_id").distinct(), "user_id", "left_semi").select("line_id").distinct()
+    return adj.join(wanted, "line_id", "left_semi")
+
+
 def cohort_report(recs: DataFrame, cohort: DataFrame) -> DataFrame:
     """``position, user_id, line``: 'User 7: c1,c2' or 'User 7: No recommendations found'."""
     ids = cohort.select("user_id").distinct()

@@ -62,7 +62,7 @@ def evidence_rows(tiles: DataFrame, id_type, block: int = 256) -> DataFrame:
     diagonal = F.col("_right").isNull()
     firsts = tiles.select("user_id", "_left", "_right", F.posexplode_outer("_left").alias("_i", "x"))
     none = F.array(F.lit(None).cast(id_type))
-    partners = F.when(diagonal, F.concat(none, F.slice(F.col("_left"), F.coalesce(F.col("_i"), F.lit(0)) + 2, block))) \
+    partners = F.when(diagonal, F.concat(none, F.slice(F.col("_left"), F.coalesce(F.col("_i"), F.lit(0)) + 2, F.size("_left")))) \
         .otherwise(F.col("_right"))
     rows = firsts.select("user_id", "x", F.explode(partners).alias("y"))
     x, y, u = F.col("x"), F.col("y"), F.col("user_id")
@@ -214,8 +214,9 @@ def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
 
 def graph_profile(lines: DataFrame, adj: DataFrame, block: int = 256) -> DataFrame:
     """One row: input lines, parsed rows, evidence rows, users with candidates, all users."""
+    entries = F.size("friends").cast("bigint")
     parsed = adj.agg(F.count(F.lit(1)).alias("parsed_rows"),
-                     F.coalesce(F.sum((F.size("friends") * (F.size("friends") + 1) / 2).cast("bigint")),
+                     F.coalesce(F.sum((entries * (entries + 1) / 2).cast("bigint")),
                                 F.lit(0)).cast("bigint").alias("evidence_rows"))
     inputs = lines.agg(F.count(F.lit(1)).alias("input_lines"))
     with_cands = candidate_scores(adj, block).select("user_id").distinct() \

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.operators.spread import keep_where, list_pairs, pairs_within_groups
+from textgraph.operators.spread import join_hubs, keep_where, list_pairs, pairs_within_groups
 from textgraph.session import checkpoint_dir
 
 
@@ -76,7 +76,7 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
     deg = edges.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     du = deg.select(F.col("u"), F.col("d").alias("du"))
     dv = deg.select(F.col("u").alias("v"), F.col("d").alias("dv"))
-    oriented = (edges.join(du, "u").join(dv, "v")
+    oriented = (join_hubs(join_hubs(edges, du, "u", "v"), dv, "v", "u")
                 .where((F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v"))))
                 .select("u", "v"))
     out_lists = oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
@@ -111,27 +111,6 @@ def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataF
             .select("user_id", F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach")))
 
 
-def approx_two_hop_reach(edges: DataFrame, users: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distance-two reach per user from Theta sketches.
-
-    Each vertex v gets a sketch of its neighbours N(v). A user's two-hop set is the
-    union of its neighbours' sketches, minus a sketch of its closed neighbourhood
-    N(u) + {u}. A sketch holds at most 2^lg_k hashes, so a hub contributes bounded
-    work per neighbour instead of the square of its degree; sets below that size are
-    counted exactly.
-    """
-    nbr = edges.groupBy("u").agg(F.theta_sketch_agg("v", lg_k).alias("s"))
-    reach_set = (edges.join(nbr.select(F.col("u").alias("v"), F.col("s")), "v")
-                 .groupBy("u").agg(F.theta_union_agg("s", lg_k).alias("two")))
-    closed = (edges.select("u", "v").unionByName(edges.select("u", F.col("u").alias("v")).distinct())
-              .groupBy("u").agg(F.theta_sketch_agg("v", lg_k).alias("one")))
-    est = (reach_set.join(closed, "u")
-           .select(F.col("u").alias("user_id"),
-                   F.theta_sketch_estimate(F.theta_difference("two", "one")).cast("double").alias("r")))
-    return (users.join(est, "user_id", "left")
-            .select("user_id", F.coalesce("r", F.lit(0.0)).alias("reach_estimate")))
-
-
 def connected_components(edges: DataFrame, users: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``user_id, component, size`` with component = smallest id of the connected group.
 
@@ -160,13 +139,13 @@ def connected_components(edges: DataFrame, users: DataFrame, max_rounds: int = 6
     labelled = (users.join(label, "user_id", "left")
                 .select("user_id", F.coalesce("component", "user_id").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("user_id", "component", F.col("size").cast("bigint"))
+    return join_hubs(labelled, sizes, "component", "user_id").select("user_id", "component", F.col("size").cast("bigint"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     m = sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    return (sym.join(m, "u").where(F.col("v") > F.col("u"))
+    return (join_hubs(sym, m, "u", "v").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -174,6 +153,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
         .where(F.col("u") != F.col("v")).distinct()
     m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    moved = oriented.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = join_hubs(oriented, m, "u", "v").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return moved.unionByName(centre).distinct()

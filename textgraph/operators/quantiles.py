@@ -1,11 +1,9 @@
 """Exact quantiles without gathering a group into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, and a window ``row_number`` puts a whole group in one task. Here the values are
-instead range-partitioned and sorted across the cluster by (group, value); each row's
-rank inside its group is its position in its partition plus the rows of the same group
-in earlier partitions. Only one row per (group, partition) is combined to find those
-offsets. The ranked rows are checkpointed once, so both uses see the same order.
+Equal values are counted first, so a value that occurs a million times is one row. The
+distinct values are then range-partitioned and sorted across the cluster by (group, value);
+each one's rank is the count of smaller values in its partition plus those of the same
+group in earlier partitions. Only one row per (group, partition) is combined for that.
 """
 
 from __future__ import annotations
@@ -17,22 +15,19 @@ from textgraph.session import checkpoint_dir
 
 
 def ranked_values(df: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """``*groups, v, rank (0-based), n`` for every non-null value, rank ascending by value."""
+    """``*groups, v, first, last, n``: the 0-based ranks that each distinct non-null value takes."""
     checkpoint_dir(df.sparkSession)
-    ordered = (df.where(F.col(value).isNotNull())
-               .select(*groups, F.col(value).cast("double").alias("v"))
-               .orderBy(*groups, "v")
-               .select(*groups, "v", F.spark_partition_id().alias("_p"),
-                       F.monotonically_increasing_id().alias("_m"))
-               .checkpoint())
-    local = ordered.select(*groups, "v", "_p", (F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)).alias("_i"))
-    per_part = local.groupBy(*groups, "_p").agg(F.count(F.lit(1)).alias("_k"), F.min("_i").alias("_first"))
-    w = Window.partitionBy(*groups).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(*groups, "_p", "_first",
-                              F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_before"),
-                              F.sum("_k").over(Window.partitionBy(*groups)).alias("n"))
-    return (local.join(offsets, [*groups, "_p"])
-            .select(*groups, "v", (F.col("_before") + F.col("_i") - F.col("_first")).alias("rank"), "n"))
+    ordered = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("v"))
+               .agg(F.count(F.lit(1)).alias("_k")).orderBy(*groups, "v")
+               .select("*", F.spark_partition_id().alias("_p")).checkpoint())
+    earlier = Window.partitionBy(*groups).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy(*groups, "_p").agg(F.sum("_k").alias("_k"))
+               .select(*groups, "_p", F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_k").over(Window.partitionBy(*groups)).alias("n")))
+    inside = Window.partitionBy(*groups, "_p").orderBy("v")
+    last = F.col("_before") + F.col("_through") - 1
+    return (ordered.withColumn("_through", F.sum("_k").over(inside)).join(offsets, [*groups, "_p"])
+            .select(*groups, "v", (last - F.col("_k") + 1).alias("first"), last.alias("last"), "n"))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
@@ -43,8 +38,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
         pos = F.lit(p) * (F.col("n") - 1)
         lo = F.floor(pos)
         frac = pos - lo
-        aggs += [F.max(F.when(F.col("rank") == lo, F.col("v"))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("rank") == lo + 1, F.col("v"))).alias(f"_{name}_hi"),
+        aggs += [F.max(F.when(lo.between(F.col("first"), F.col("last")), F.col("v"))).alias(f"_{name}_lo"),
+                 F.max(F.when((lo + 1).between(F.col("first"), F.col("last")), F.col("v"))).alias(f"_{name}_hi"),
                  F.first(frac).alias(f"_{name}_f")]
     out = ranked.groupBy(*groups).agg(*aggs)
     cols = [*groups, "n"]

@@ -23,22 +23,26 @@ def output_lines(output_col: str = "output"):
     return F.split(strip_ws(F.col(output_col)), "\n", -1)
 
 
-def runs_from_logs(logs: DataFrame) -> DataFrame:
-    """``run_id, dataset, method, iteration, execution_time_seconds, success`` from run output."""
+def _time_and_success():
+    """Expressions for the first printed time, or null, and for whether the run succeeded."""
     times = F.filter(
         F.transform(F.filter(output_lines(), lambda l: l.startswith(TIME_PREFIX)),
                     lambda l: strip_ws(F.substring(l, len(TIME_PREFIX) + 1, 1 << 30))),
         lambda t: t.rlike(DECIMAL))
     first = F.get(times, 0).try_cast("double")
-    ok = (F.col("exit_code") == 0) & first.isNotNull()
+    return first, (F.col("exit_code") == 0) & first.isNotNull()
+
+
+def runs_from_logs(logs: DataFrame) -> DataFrame:
+    """``run_id, dataset, method, iteration, execution_time_seconds, success`` from run output."""
+    first, ok = _time_and_success()
     return logs.select("run_id", "dataset", "method", "iteration",
                        F.when(ok, first).otherwise(F.lit(0.0)).alias("execution_time_seconds"),
                        ok.alias("success"))
 
 
 def _with_success(logs: DataFrame) -> DataFrame:
-    records = runs_from_logs(logs).select("run_id", "success")
-    return logs.join(records, "run_id")
+    return logs.withColumn("success", _time_and_success()[1])
 
 
 def failure_excerpts(logs: DataFrame, n: int = 10) -> DataFrame:

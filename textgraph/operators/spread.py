@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from textgraph.session import default_parallelism
 
 
-def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread the rows of a scan that has fewer partitions than the cluster has slots.
-
-    A large file split into many row groups already arrives in many partitions and is
-    left alone; a scan of a single row group is spread by a deterministic hash of
-    ``keys`` so retried tasks see the same rows. The spread rows are re-emitted by a
-    generator: Catalyst does not push filters on generated columns below it, so later
-    filters (and the parsing they contain) run after the exchange, on spread rows, and
-    the plan stays deterministic, so consumers can share the exchanges above it.
+#: A list is cut into at most so many blocks, and written about as many times.
+MOST_BLOCKS = 64
+
+#: Copies of each row of a per-key table in ``join_hubs``.
+SALTS = 8
+
+
+def join_hubs(rows: DataFrame, per_key: DataFrame, key: str, other: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``per_key`` has for their ``key``.
+
+    A key's rows are dealt over ``SALTS`` tasks by their column ``other``, and its row in
+    ``per_key`` is copied to each of them, so a hub is not joined in a single task.
     """
-    spark = df.sparkSession
-    target = default_parallelism(spark)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    spread = df.repartition(target, *[F.col(k) for k in keys])
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (spread.select(F.explode(F.array(row)).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in df.columns]))
+    salt = F.pmod(F.xxhash64(other), F.lit(SALTS)).cast("int")
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")
 
 
 def list_tiles(df: DataFrame, list_col: str, keep: list[str], key: list[str], block: int = 256) -> DataFrame:
-    """Cut each row's list into blocks of ``block`` entries; one row per pair of blocks.
+    """Cut each row's list into blocks; one row per pair of blocks.
+
+    Blocks have ``block`` entries, or more where the list would need over ``MOST_BLOCKS``
+    of them: the task that holds a list writes it at most ``MOST_BLOCKS`` + 1 times.
 
     Output: ``keep`` columns, ``_b1 <= _b2`` block numbers, ``_left`` (block _b1) and
     ``_right`` (block _b2, null on the diagonal). Every row gets at least the diagonal
@@ -39,14 +40,15 @@ def list_tiles(df: DataFrame, list_col: str, keep: list[str], key: list[str], bl
     """
     spark = df.sparkSession
     size = F.size(list_col)
-    n_blocks = F.greatest(F.floor((size - 1) / block) + 1, F.lit(1))
+    width = F.greatest(F.lit(block), F.ceil(size / MOST_BLOCKS)).cast("int")
+    n_blocks = F.greatest(F.floor((size - 1) / width) + 1, F.lit(1))
     lst = F.col(list_col)
     tiles = (df.select(*keep, list_col, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_b1"))
              .select(*keep, list_col, "_b1", F.explode(F.sequence(F.col("_b1"), n_blocks - 1)).alias("_b2"))
              .select(*keep, "_b1", "_b2",
-                     F.slice(lst, F.col("_b1") * block + 1, block).alias("_left"),
+                     F.slice(lst, (F.col("_b1") * width + 1).cast("int"), width).alias("_left"),
                      F.when(F.col("_b1") != F.col("_b2"),
-                            F.slice(lst, F.col("_b2") * block + 1, block)).alias("_right")))
+                            F.slice(lst, (F.col("_b2") * width + 1).cast("int"), width)).alias("_right")))
     return tiles.repartition(default_parallelism(spark), *[F.col(k) for k in key], "_b1", "_b2")
 
 
@@ -63,7 +65,7 @@ def tile_pairs(tiles: DataFrame, keep: list[str], block: int = 256, left: str =
     diagonal, lft, rgt = _tile_columns()
     firsts = tiles.select(*keep, lft.alias("_l"), F.when(~diagonal, rgt).alias("_r"),
                           F.posexplode(lft).alias("_i", left))
-    partners = F.coalesce(F.col("_r"), F.slice(F.col("_l"), F.col("_i") + 2, block))
+    partners = F.coalesce(F.col("_r"), F.slice(F.col("_l"), F.col("_i") + 2, F.size("_l")))
     return firsts.select(*keep, left, F.explode(partners).alias(right))
 
 
@@ -87,7 +89,7 @@ def pairs_within_groups(edges: DataFrame, group: str, member: str, block: int =
     sizes = (edges.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
              .where(F.col("_d") >= 2)
              .select(group, (F.floor((F.col("_d") - 1) / block) + 1).alias("_nc")))
-    chunks = (edges.join(sizes, group)
+    chunks = (join_hubs(edges, sizes, group, member)
               .select(group, member, F.pmod(F.xxhash64(member), F.col("_nc")).alias("_c"))
               .groupBy(group, "_c").agg(F.collect_list(member).alias("_m")))
     tile_keys = (sizes.select(group, "_nc", F.explode(F.sequence(F.lit(0), F.col("_nc") - 1)).alias("_c1"))

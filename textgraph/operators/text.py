@@ -118,20 +118,11 @@ def approx_distinct_words(df: DataFrame, by: str = "dataset", col: str = "text",
                              .alias("distinct_words_estimate")))
 
 
-def approx_top_words(df: DataFrame, k: int = 100, col: str = "text", sample_lines: int = 1_000_000,
-                     candidates_per_word: int = 10, seed: int = 17) -> DataFrame:
-    """Approximate ``k`` most frequent words with their counts.
-
-    A Bernoulli sample of about ``sample_lines`` lines (all lines of a smaller input)
-    nominates the ``candidates_per_word * k`` most frequent sampled words; a second scan
-    counts only those candidates, so the shuffle carries at most that many keys per
-    task instead of the whole vocabulary. The candidate list is bounded by its limit,
-    which is what makes broadcasting it safe.
+def approx_top_words(df: DataFrame, k: int = 100, col: str = "text", tracked: int = 10_000) -> DataFrame:
+    """Approximate ``k`` most frequent words with their estimated counts.
+
+    Every token of every line goes into a frequent-items sketch of ``tracked`` words, so
+    tasks exchange sketches of a fixed size instead of the vocabulary.
     """
-    fraction = min(1.0, sample_lines / max(df.count(), 1))
-    sampled = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    candidates = (word_count(sampled, col, "unicode").orderBy(F.desc("count"), F.asc("word"))
-                  .limit(candidates_per_word * k).select("word"))
-    counted = (tokenize(df, col, "unicode").join(F.broadcast(candidates), "word", "left_semi")
-               .groupBy("word").agg(F.count(F.lit(1)).alias("estimated_count")))
-    return counted.orderBy(F.desc("estimated_count"), F.asc("word")).limit(k)
+    top = tokenize(df, col, "unicode").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("estimated_count"))

@@ -16,7 +16,6 @@ from textgraph.operators import cohort as C
 from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
-from textgraph.operators.spread import spread_rows
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
 from textgraph.session import checkpoint_dir
 from textgraph.sinks.text import format_recommendations, write_lines
@@ -25,7 +24,7 @@ from textgraph.sources.tables import load_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_rows(load_table(spark, folder, "friend_lines"), "line_id")
+    return load_table(spark, folder, "friend_lines")
 
 
 def _adj(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +48,7 @@ def _edges_users(spark: SparkSession, folder: str):
 
 # --- the job -------------------------------------------------------------------------
 
-def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[int] | None = None,
+def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[int] | list[str] | None = None,
                   k: int = 10, id_type: str = "bigint") -> DataFrame:
     """Read adjacency text files, write recommendations and an optional cohort report.
 
@@ -60,10 +59,11 @@ def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[in
     """
     adj = read_adjacency(spark, inputs, id_type=id_type)
     order = id_sort_key if id_type == "string" else (lambda c: c)
-    recs = G.recommend_friends(adj, k, order=order)
+    checkpoint_dir(spark)
+    recs = G.recommend_friends(adj, k, order=order).checkpoint()  # read for both outputs
     write_lines(format_recommendations(recs), f"{out_dir}/recommendations", order=[order(F.col("user_id"))])
     if cohort_ids:
-        cohort = spark.createDataFrame(list(enumerate(cohort_ids, start=1)), "position INT, user_id BIGINT")
+        cohort = spark.createDataFrame(list(enumerate(cohort_ids, start=1)), f"position INT, user_id {id_type}")
         report = C.cohort_report(recs, cohort)
         write_lines(report.select("position", F.col("line").alias("value")), f"{out_dir}/cohort_report.txt",
                     order=["position"], single_file=True)
@@ -139,20 +139,21 @@ def friend_recommendations_text_ids(spark: SparkSession, folder: str) -> DataFra
 
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """One report line per chosen user: their recommendations, or that none were found."""
-    recs = G.recommend_friends(_adj(spark, folder), 10)
-    return C.cohort_report(recs, _cohort(spark, folder))
+    cohort = _cohort(spark, folder)
+    return C.cohort_report(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10), cohort)
 
 
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended ids every two chosen users share."""
-    recs = G.recommend_friends(_adj(spark, folder), 10)
-    return C.recommendation_overlap(recs, _cohort(spark, folder))
+    cohort = _cohort(spark, folder)
+    return C.recommendation_overlap(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10), cohort)
 
 
 def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """For chosen users' ranked candidates, the ids whose lists hold both (the mutual friends)."""
-    adj = _adj(spark, folder)
-    return C.recommendation_explanations(adj, G.top_candidates(adj, 10), _cohort(spark, folder))
+    cohort = _cohort(spark, folder)
+    adj = C.lists_about(_adj(spark, folder), cohort)
+    return C.recommendation_explanations(adj, G.top_candidates(adj, 10), cohort)
 
 
 def reciprocal_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,12 +217,6 @@ def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     return GA.two_hop_reach(edges, users)
 
 
-def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user: an estimate of the people exactly two steps away, from Theta sketches."""
-    _, edges, users = _edges_users(spark, folder)
-    return GA.approx_two_hop_reach(edges, users)
-
-
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of the friendship graph, labelled by their smallest id, with sizes."""
     _, edges, users = _edges_users(spark, folder)

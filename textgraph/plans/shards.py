@@ -16,12 +16,11 @@ from textgraph.sources.adjacency import parse_adjacency, read_adjacency
 from textgraph.sources.pairs import (parse_pair_counts, parse_pair_evidence, parse_scored_lists, read_lines,
                                      read_pair_counts, read_pair_evidence, read_scored_lists)
 from textgraph.sources.tables import load_table as _load
-from textgraph.operators.spread import spread_rows
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A line table spread over the cluster before its lines are parsed."""
-    return spread_rows(_load(spark, folder, name), "line_id")
+    return _load(spark, folder, name)
 
 
 # --- jobs ----------------------------------------------------------------------------

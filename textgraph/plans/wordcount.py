@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import WS, python_tuple_repr
 from textgraph.operators import text as T
-from textgraph.operators.spread import spread_rows
 from textgraph.sinks.text import format_word_counts, write_lines
 from textgraph.sources.tables import load_table
 from textgraph.sources.text import read_text
@@ -53,7 +52,7 @@ def word_count_files(spark: SparkSession, paths, out: str, mode: str = "unicode"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_rows(load_table(spark, folder, "text_lines"), "line_id")
+    return load_table(spark, folder, "text_lines")
 
 
 def word_count_unicode(spark: SparkSession, folder: str) -> DataFrame:

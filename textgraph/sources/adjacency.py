@@ -17,8 +17,6 @@ from textgraph.functions.text import WS, strip_ws
 
 # A friend item made of ASCII digits, with Unicode whitespace around it, between commas.
 DIGIT_ITEM = f"(?:^|,){WS}*([0-9]+){WS}*(?=,|$)"
-# Any friend item, captured without the whitespace around it (possibly empty).
-TEXT_ITEM = f"(?:^|,){WS}*([^,]*?){WS}*(?=,|$)"
 # The first tab field of a stripped line when it is ASCII digits after stripping.
 DIGIT_USER = f"^{WS}*([0-9]+){WS}*(?:\\t|$)"
 # The first tab field of a stripped line, without surrounding whitespace.
@@ -57,7 +55,7 @@ def parse_adjacency_text_ids(lines: DataFrame, line_col: str = "line", id_col: s
     non-empty items of a two-field line. No digit check, so '007' and '7' differ.
     """
     base = _stripped(lines, line_col, id_col)
-    items = F.array_remove(F.regexp_extract_all(F.col("_body"), F.lit(TEXT_ITEM), 1), "")
+    items = F.filter(F.transform(F.split("_body", ",", -1), strip_ws), lambda item: item != "")
     parsed = base.select(
         "line_id",
         F.regexp_extract(F.col("_s"), TEXT_USER, 1).alias("user_id"),

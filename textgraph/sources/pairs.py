@@ -34,11 +34,13 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
     roots = []
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
-        roots.append(str(hp.getFileSystem(conf).makeQualified(hp).toString()))
+        uri = str(hp.getFileSystem(conf).makeQualified(hp).toUri().toString())
+        roots.append(uri.replace(":///", ":/", 1))  # as file metadata spells it
     file_path = F.col("_metadata.file_path")
     index = F.lit(len(roots))
     for i, root in reversed(list(enumerate(roots))):
-        index = F.when(file_path.startswith(root), F.lit(i)).otherwise(index)
+        inside = (file_path == root) | file_path.startswith(root.rstrip("/") + "/")
+        index = F.when(inside, F.lit(i)).otherwise(index)
     df = spark.read.schema("line STRING").option("lineSep", "\n").text(paths)
     order = F.struct(index.alias("input"), file_path.alias("file"),
                      F.col("_metadata.file_block_start").alias("offset"),
@@ -60,10 +62,9 @@ def parse_pair_evidence(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = lines.select(
         F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), marker.alias("marker"),
         (marker == "-1").alias("is_friend"),
-        ((F.size(fields) == 2) & (F.size(ids) == 2)).alias("_shape"),
+        ((F.size(fields) == 2) & (F.size(ids) == 2) & x.isNotNull() & y.isNotNull()).alias("_valid"),
     )
-    return (parsed.where(F.col("_shape") & F.col("a").isNotNull() & F.col("b").isNotNull())
-            .drop("_shape"))
+    return parsed.where("_valid").drop("_valid")
 
 
 def parse_pair_counts(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -80,11 +81,9 @@ def parse_pair_counts(lines: DataFrame, line_col: str = "line", id_col: str = "l
     parsed = lines.select(
         F.col(id_col).alias("line_id"),
         F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), n.alias("mutual"),
-        ((F.size(fields) == 2) & (F.size(ids) == 2)).alias("_shape"),
+        ((F.size(fields) == 2) & (F.size(ids) == 2) & x.isNotNull() & y.isNotNull()).alias("_valid"),
     )
-    return (parsed.where(F.col("_shape") & F.col("a").isNotNull() & F.col("b").isNotNull()
-                         & (F.col("mutual") > 0))
-            .drop("_shape"))
+    return parsed.where(F.col("_valid") & (F.col("mutual") > 0)).drop("_valid")
 
 
 def parse_scored_lists(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def read_runs(spark: SparkSession, paths, schema: str = RUN_RECORD_SCHEMA, fmt:
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("value").rlike(r"^\s*\[").alias("opens_array"))
              .groupBy("path").agg(F.max("opens_array").alias("is_array")))
-    kinds = {r["path"]: bool(r["is_array"]) for r in probe.collect()}
+    # File metadata spells paths as URLs, the reader takes them plain.
+    kinds = {unquote(r["path"]): bool(r["is_array"]) for r in probe.collect()}
     array_files = [p for p, is_array in kinds.items() if is_array]
     line_files = [p for p, is_array in kinds.items() if not is_array]
     frames = []

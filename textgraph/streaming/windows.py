@@ -18,7 +18,8 @@ from textgraph.operators.runs import successful_runs
 
 def counted_rows(records: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
     """Successful, not-late records tagged with their hour: ``window_start`` and the record."""
-    start = F.date_trunc("hour", F.col("started_at"))
+    # Whole hours since the epoch are UTC hours, whatever the session's time zone.
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("started_at") / 3600) * 3600)
     return (successful_runs(records).withColumn("window_start", start)
             .where(F.col("recorded_at") <= F.col("window_start")
                    + F.expr(f"INTERVAL {allowed_lateness_hours + 1} HOURS")))
