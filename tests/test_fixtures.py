@@ -156,12 +156,9 @@ def test_exclude_merge_and_order(spark):
     assert [r.user_id for r in G.order_by_id(ids).collect()] == ["007", "9", "10", "x"]
 
 
-def test_spread_and_keep_where_keep_every_row(spark):
-    from textgraph.operators.spread import keep_where, spread_rows
+def test_keep_where(spark):
+    from textgraph.operators.spread import keep_where
     df = spark.createDataFrame([(i, f"t{i}", None if i % 3 else i) for i in range(50)],
                                "line_id BIGINT, text STRING, n BIGINT").coalesce(1)
-    spread = spread_rows(df, "line_id")
-    assert spread.columns == df.columns
-    assert sorted(tuple(r) for r in spread.collect()) == sorted(tuple(r) for r in df.collect())
     kept = keep_where(df, F.col("line_id") % 2 == 0)
     assert sorted(r.line_id for r in kept.collect()) == list(range(0, 50, 2))

@@ -111,7 +111,7 @@ def approx_distinct_words_by_dataset(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred most frequent words, found from a sample and then counted exactly."""
+    """The hundred most frequent words with estimated counts, from a sketch of every token."""
     return T.approx_top_words(_lines(spark, folder), 100)
 
 
