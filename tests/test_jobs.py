@@ -89,8 +89,7 @@ def test_timing_report_job_reads_array_and_lines(spark, tmp_path):
     jl = _write(tmp_path, "runs.jsonl", "\n".join(json.dumps(r) for r in recs[4:]) + "\n")
     assert read_runs(spark, [arr, jl]).count() == 8
     RP.timing_report_job(spark, [arr, jl], str(tmp_path / "report"))
-    text = _parts(tmp_path / "report" / "summary.json")
-    summary = json.loads(text[0])
+    summary = json.loads((tmp_path / "report" / "summary.json").read_text())
     assert summary["a"]["mean"] == 22.0 and summary["a"]["median"] == 3.0
     assert abs(summary["a"]["std"] - 39.012818) < 1e-6 and summary["b"] == {
         "mean": 2.0, "median": 2.0, "std": 0.0, "min": 2.0, "max": 2.0}
@@ -195,7 +194,7 @@ def test_log_summary_job(spark, tmp_path):
                                  "run_id BIGINT, dataset STRING, method STRING, iteration INT, exit_code INT, "
                                  "output STRING")
     RP.log_summary_job(logs, str(tmp_path / "s"))
-    summary = json.loads(_parts(tmp_path / "s" / "summary.json")[0])
+    summary = json.loads((tmp_path / "s" / "summary.json").read_text())
     assert summary == {"m": {"mean": 3.0, "median": 3.0, "std": 1.0, "min": 2.0, "max": 4.0}}
     assert len(_parts(tmp_path / "s" / "records")) == 3
 
@@ -210,3 +209,45 @@ def test_word_count_files_with_style_and_file_tags(spark, tmp_path):
     WP.word_count_files(spark, [a, b], str(tmp_path / "out.txt"), mode="unicode", style="space", single_file=True)
     with open(tmp_path / "out.txt", encoding="utf-8") as fh:
         assert fh.read() == "x 2\ny 2\nz 1\n"
+
+
+def test_each_input_file_gets_its_own_word_counts(spark, tmp_path):
+    # Made-up text files; two have the same name in different folders.
+    for name, text in [("one/a.txt", "b a b\n"), ("two/a.txt", "c\n"), ("two/A b.txt", "z\ty\n")]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    inputs = [str(tmp_path / "one"), str(tmp_path / "two")]
+    for _ in range(2):  # the second run replaces the first one's output
+        WP.word_count_per_file_job(spark, inputs, str(tmp_path / "out"))
+        found = sorted(tuple(_parts(d)) for d in glob.glob(str(tmp_path / "out" / "file=*")))
+        assert found == [("a\t1", "b\t2"), ("c\t1",), ("y\t1", "z\t1")]
+
+
+def test_recommendation_files_replace_earlier_ones(spark, tmp_path):
+    from textgraph.sources.text import written_lines
+    schema = "user_id BIGINT, recommendations ARRAY<BIGINT>"
+    cohort = spark.createDataFrame([(1, 30), (2, 4), (3, 30)], "position INT, user_id BIGINT")
+    FP.write_recommendation_files(spark.createDataFrame([(5, [1])], schema), cohort, str(tmp_path))
+    paths = FP.write_recommendation_files(spark.createDataFrame([(30, [7, 8]), (4, [])], schema), cohort, str(tmp_path))
+    assert (tmp_path / "friend_recommendations.txt").read_bytes() == b"4\t\n30\t7,8\n"
+    got = sorted(tuple(r) for r in written_lines(spark, paths).collect())
+    assert got == [("friend_recommendations.txt", 1, 0, "4\t"), ("friend_recommendations.txt", 2, 3, "30\t7,8"),
+                   ("report_recommendations.txt", 1, 0, "User 30: 7,8"),
+                   ("report_recommendations.txt", 2, 13, "User 4: No recommendations found"),
+                   ("report_recommendations.txt", 3, 46, "User 30: 7,8")]
+
+
+def test_places_of_lines_in_a_file_read_in_splits(spark, tmp_path):
+    from textgraph.sources.text import written_lines
+    lines = [f"line {i} " + "é" * (i % 7) for i in range(3_000)]
+    path = _write(tmp_path, "long.txt", "".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = written_lines(spark, [path]).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    at = 0
+    for number, (row, line) in enumerate(zip(got, lines, strict=True), start=1):
+        assert (row.line_no, row.byte_start, row.line) == (number, at, line)
+        at += len(line.encode()) + 1

@@ -8,7 +8,7 @@ from textgraph.plans import friends, runlogs, shards, streams, wordcount
 from tests.conftest import duck, folder, rows_of
 
 TABLES = ["text_lines", "friend_lines", "evidence_lines", "pair_count_lines", "scored_list_lines",
-          "report_cohort", "run_outputs", "run_records"]
+          "report_cohort", "run_outputs", "run_records", "pair_count_files", "pair_count_file_lines"]
 
 # Queries whose check SQL is shared with another query computing the same table.
 SHARED_SQL = {

@@ -20,6 +20,10 @@ def main(argv: list[str] | None = None) -> None:
     wc.add_argument("inputs", nargs="+")
     wc.add_argument("output")
 
+    wf = sub.add_parser("wordcount-per-file", help="count words of each text file into an output of its own")
+    wf.add_argument("inputs", nargs="+")
+    wf.add_argument("output")
+
     rec = sub.add_parser("recommend", help="friend recommendations from adjacency text")
     rec.add_argument("--cohort", default="", help="comma-separated user ids for the report")
     rec.add_argument("--k", type=int, default=10)
@@ -61,11 +65,18 @@ def main(argv: list[str] | None = None) -> None:
     tr.add_argument("inputs", nargs="+")
     tr.add_argument("output")
 
+    il = sub.add_parser("ingest-logs", help="run records, totals and failure excerpts from captured run output (JSON Lines)")
+    il.add_argument("inputs", nargs="+")
+    il.add_argument("output")
+
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"textgraph-{args.job}")
     if args.job == "wordcount":
         from textgraph.plans.wordcount import word_count_job
         word_count_job(spark, args.inputs, args.output, args.mode)
+    elif args.job == "wordcount-per-file":
+        from textgraph.plans.wordcount import word_count_per_file_job
+        word_count_per_file_job(spark, args.inputs, args.output)
     elif args.job == "recommend":
         from textgraph.plans.friends import recommend_job
         cohort = [x.strip() if args.text_ids else int(x) for x in args.cohort.split(",") if x.strip()]
@@ -85,6 +96,10 @@ def main(argv: list[str] | None = None) -> None:
         run_records_quality_job(spark, args.inputs, args.output)
     elif args.job.startswith("stream-"):
         _run_stream(spark, args)
+    elif args.job == "ingest-logs":
+        from textgraph.plans.runlogs import benchmark_ingest_job
+        from textgraph.sources.tables import TABLE_SCHEMAS
+        benchmark_ingest_job(spark.read.schema(TABLE_SCHEMAS["run_outputs"]).json(args.inputs), args.output)
     elif args.job == "timing-report":
         from textgraph.plans.runlogs import timing_report_job
         timing_report_job(spark, args.inputs, args.output)

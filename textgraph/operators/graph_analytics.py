@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgraph.functions.ids import hash_bucket, pair_key
+from textgraph.operators.graph import count_evidence, rank_candidates, symmetrize
 from textgraph.operators.spread import join_hubs, keep_where, list_pairs, pairs_within_groups
 from textgraph.session import checkpoint_dir
 
@@ -111,6 +113,31 @@ def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataF
             .select("user_id", F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach")))
 
 
+def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, block: int = 256) -> DataFrame:
+    """``k, recommended, hits, precision, recall``: how well recommendations foresee hidden friendships.
+
+    One friendship in ``parts``, chosen by a hash of its pair key, is hidden. The rest of the
+    graph gives every user's ``k`` best non-neighbours by shared neighbours; a hit is one
+    that is a hidden friend. Row k counts the recommendations at ranks 1 to k, and a ratio
+    is null if there is nothing to divide by.
+    """
+    hidden = hash_bucket(pair_key("u", "v"), parts) == 0
+    known = edges.where(~hidden)
+    pairs = pairs_within_groups(known, "u", "v", block).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_friend"))
+    friends = known.where(F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"), F.lit(True).alias("is_friend"))
+    ranked = rank_candidates(symmetrize(count_evidence(pairs.unionByName(friends))), k)
+    sought = edges.where(hidden).select(F.col("u").alias("user_id"), F.col("v").alias("candidate"), F.lit(1).alias("hit"))
+    by_rank = (ranked.join(sought, ["user_id", "candidate"], "left").groupBy("rank")
+               .agg(F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits")))
+    none = edges.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("rank"), F.lit(0).alias("recommended"), F.lit(0).alias("hits"))
+    return (by_rank.unionByName(none).select(F.explode(F.sequence("rank", F.lit(k))).alias("k"), "recommended", "hits")
+            .groupBy("k").agg(F.sum("recommended").alias("recommended"), F.sum("hits").alias("hits"))
+            .withColumn("_sought", edges.where(hidden).agg(F.count(F.lit(1))).scalar())
+            .select("k", "recommended", "hits", F.try_divide("hits", "recommended").alias("precision"),
+                    F.try_divide("hits", "_sought").alias("recall")))
+
+
 def connected_components(edges: DataFrame, users: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``user_id, component, size`` with component = smallest id of the connected group.
 

@@ -58,6 +58,19 @@ def latest_pair_counts(parsed: DataFrame) -> DataFrame:
             .select("a", "b", "mutual"))
 
 
+def counts_in_read_order(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """``a, b, mutual, position``: each pair's count on the last valid line read, and when that was.
+
+    ``parsed`` has pair counts whose ``line_id`` is a struct of ``file`` and ``line``, and
+    ``files`` the ``file, position`` of every read. Each file's last count is found first,
+    so only one row per pair and file meets the read order.
+    """
+    last = parsed.groupBy("a", "b", F.col("line_id.file").alias("file")).agg(F.max_by("mutual", "line_id").alias("mutual"))
+    read = F.max(F.struct("position", "file", "mutual")).alias("read")
+    return (last.join(files.select("file", "position"), "file").groupBy("a", "b").agg(read)
+            .select("a", "b", "read.mutual", "read.position"))
+
+
 def scored_lists(pairs: DataFrame) -> DataFrame:
     """Every user's full candidate list, ordered by score desc then id: ``user_id, candidates``."""
     items = F.struct((-F.col("mutual")).alias("_neg"), F.col("candidate"), F.col("mutual"))

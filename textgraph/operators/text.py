@@ -33,6 +33,31 @@ def top_words(counts: DataFrame, k: int = 20, by: list[str] | None = None) -> Da
             .select(*by, F.col("rank").cast("int").alias("rank"), "word", "count"))
 
 
+def distinctive_words(counts: DataFrame, k: int = 20, by: str = "dataset") -> DataFrame:
+    """The ``k`` words that best characterise each group: frequent in it, rare among the others.
+
+    ``counts`` has ``by, word, count``. The score is count * ln(groups / groups with the word);
+    words that every group uses are left out, and ties go to the smaller word.
+    """
+    groups = counts.agg(F.count_distinct(by)).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_datasets"))
+    rare = spread.withColumn("_groups", groups).where(F.col("n_datasets") < F.col("_groups"))
+    score = F.round(F.col("count") * F.log(F.col("_groups") / F.col("n_datasets")), 6)
+    best = Window.partitionBy(by).orderBy(F.desc("score"), "word")
+    return (counts.join(rare, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+            .select(by, "rank", "word", "count", "n_datasets", "score"))
+
+
+def output_sizes(df: DataFrame, by: str = "dataset", col: str = "text", mode: str = "ascii") -> DataFrame:
+    """Per group: distinct words, tokens, and bytes of its ``word<TAB>count`` lines; 0 without tokens."""
+    counts = word_count(df, col, mode, by=[by])
+    line = F.octet_length("word") + F.length(F.col("count").cast("string")) + 2
+    sizes = counts.groupBy(by).agg(F.count(F.lit(1)).alias("words"), F.sum("count").alias("tokens"), F.sum(line).alias("bytes"))
+    return (df.select(by).distinct().join(sizes, by, "left")
+            .select(by, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("words", "tokens", "bytes")]))
+
+
 def text_profile(df: DataFrame, by: str = "dataset", col: str = "text") -> DataFrame:
     """Per group: lines, blank lines, code points, longest line, tokens and distinct words."""
     lines = (df.groupBy(by).agg(

@@ -17,10 +17,11 @@ from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
-from textgraph.session import checkpoint_dir
-from textgraph.sinks.text import format_recommendations, write_lines
+from textgraph.session import checkpoint_dir, work_dir
+from textgraph.sinks.text import write_cohort_report, write_recommendations
 from textgraph.sources.adjacency import parse_adjacency, parse_adjacency_text_ids, read_adjacency
 from textgraph.sources.tables import load_table
+from textgraph.sources.text import written_lines
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,20 +62,26 @@ def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[in
     order = id_sort_key if id_type == "string" else (lambda c: c)
     checkpoint_dir(spark)
     recs = G.recommend_friends(adj, k, order=order).checkpoint()  # read for both outputs
-    write_lines(format_recommendations(recs), f"{out_dir}/recommendations", order=[order(F.col("user_id"))])
+    write_recommendations(recs, f"{out_dir}/recommendations", order(F.col("user_id")))
     if cohort_ids:
         cohort = spark.createDataFrame(list(enumerate(cohort_ids, start=1)), f"position INT, user_id {id_type}")
-        report = C.cohort_report(recs, cohort)
-        write_lines(report.select("position", F.col("line").alias("value")), f"{out_dir}/cohort_report.txt",
-                    order=["position"], single_file=True)
+        write_cohort_report(C.cohort_report(recs, cohort), f"{out_dir}/cohort_report.txt")
     return recs
 
 
+def write_recommendation_files(recs: DataFrame, cohort: DataFrame, out_dir: str) -> list[str]:
+    """Everyone's recommendations and the cohort's report as one text file each, replacing earlier ones."""
+    paths = [f"{out_dir}/friend_recommendations.txt", f"{out_dir}/report_recommendations.txt"]
+    write_recommendations(recs, paths[0], single_file=True)
+    write_cohort_report(C.cohort_report(recs, cohort), paths[1])
+    return paths
+
+
 def clean_adjacency_job(spark: SparkSession, inputs, output: str) -> DataFrame:
     """Write repaired adjacency text: one mutual, sorted ``user<TAB>f1,f2`` line per user."""
     adj = read_adjacency(spark, inputs)
     clean = GA.clean_adjacency(GA.undirected_edges(adj), G.all_users(adj))
-    write_lines(format_recommendations(clean, "friends"), output, order=["user_id"])
+    write_recommendations(clean, output, col="friends")
     return clean
 
 
@@ -143,6 +150,26 @@ def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     return C.cohort_report(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10), cohort)
 
 
+def cohort_report_text_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The report on chosen users with ids kept verbatim as text, so that '7' is not '007'."""
+    cohort = _cohort(spark, folder).withColumn("user_id", F.col("user_id").cast("string"))
+    adj = C.lists_about(parse_adjacency_text_ids(_lines(spark, folder)), cohort)
+    return C.cohort_report(G.recommend_friends(adj, 10, order=id_sort_key), cohort)
+
+
+def recommendation_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the two text files that the recommendation job writes, with its place in bytes."""
+    checkpoint_dir(spark)
+    recs = G.recommend_friends(_adj(spark, folder), 10).checkpoint()  # read for both files
+    return written_lines(spark, write_recommendation_files(recs, _cohort(spark, folder), work_dir(spark, "recommendation-files")))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hide a tenth of the friendships, recommend from the rest, and count how many come back."""
+    _, edges, _ = _edges_users(spark, folder)
+    return GA.backtest_recommendations(edges)
+
+
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended ids every two chosen users share."""
     cohort = _cohort(spark, folder)
@@ -263,6 +290,34 @@ SELECT c.position, c.user_id,
             THEN array_to_string(r.recommendations, ',') ELSE 'No recommendations found' END AS line
 FROM report_cohort c LEFT JOIN adj_recs r ON r.user_id = c.user_id"""
 
+_FILE_LINES = """
+SELECT file, line_no, CAST(coalesce(sum(octet_length(encode(line)) + 1) OVER (
+         PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_start, line
+FROM l"""
+
+RECOMMENDATION_FILES_SQL = f"""WITH {ADJACENCY_CTE},
+l AS (SELECT 'friend_recommendations.txt' AS file, row_number() OVER (ORDER BY user_id) AS line_no,
+             user_id || chr(9) || array_to_string(recommendations, ',') AS line FROM adj_recs
+      UNION ALL
+      SELECT 'report_recommendations.txt', row_number() OVER (ORDER BY c.position),
+             'User ' || c.user_id || ': ' || CASE WHEN coalesce(len(r.recommendations), 0) > 0
+               THEN array_to_string(r.recommendations, ',') ELSE 'No recommendations found' END
+      FROM report_cohort c LEFT JOIN adj_recs r ON r.user_id = c.user_id){_FILE_LINES}"""
+
+RECOMMENDATION_BACKTEST_SQL = f"""WITH {ADJACENCY_CTE},
+e AS (SELECT u, v, CAST('0x' || substr(md5(least(CAST(u AS VARCHAR), CAST(v AS VARCHAR)) || ',' ||
+                                           greatest(CAST(u AS VARCHAR), CAST(v AS VARCHAR))), 1, 8) AS BIGINT) % 10 = 0 AS hidden
+      FROM adj_clean),
+t AS (SELECT u, v FROM e WHERE NOT hidden),
+s AS (SELECT p.u, q.v, count(*) AS shared FROM t p JOIN t q ON p.v = q.u AND p.u <> q.v GROUP BY ALL),
+r AS (SELECT s.u, s.v, row_number() OVER (PARTITION BY s.u ORDER BY shared DESC, s.v) AS rank
+      FROM s ANTI JOIN t ON t.u = s.u AND t.v = s.v),
+m AS (SELECT rank, h.u IS NOT NULL AS hit FROM r LEFT JOIN (SELECT * FROM e WHERE hidden) h ON h.u = r.u AND h.v = r.v WHERE rank <= 10),
+c AS (SELECT CAST(range AS INTEGER) AS k, count(rank) AS recommended, count(*) FILTER (WHERE hit) AS hits
+      FROM range(1, 11) LEFT JOIN m ON rank <= range GROUP BY range)
+SELECT k, recommended, hits, hits / nullif(recommended, 0) AS precision,
+       hits / nullif((SELECT count(*) FROM e WHERE hidden), 0) AS recall FROM c"""
+
 RECOMMENDATION_OVERLAP_SQL = f"""WITH {ADJACENCY_CTE},
 ids AS (SELECT DISTINCT user_id FROM report_cohort),
 lists AS (SELECT i.user_id, coalesce(r.recommendations, CAST([] AS BIGINT[])) AS recs
@@ -373,6 +428,12 @@ SELECT u.user_id,
        coalesce(list(k.v ORDER BY k.rk) FILTER (WHERE k.v IS NOT NULL), CAST([] AS VARCHAR[])) AS recommendations
 FROM tusers u LEFT JOIN tk k ON k.u = u.user_id AND k.rk <= 10 GROUP BY u.user_id"""
 
+COHORT_REPORT_TEXT_IDS_SQL = f"""WITH r AS ({FRIEND_RECOMMENDATIONS_TEXT_IDS_SQL})
+SELECT c.position, CAST(c.user_id AS VARCHAR) AS user_id,
+       'User ' || c.user_id || ': ' || CASE WHEN coalesce(len(r.recommendations), 0) > 0
+         THEN array_to_string(r.recommendations, ',') ELSE 'No recommendations found' END AS line
+FROM report_cohort c LEFT JOIN r ON r.user_id = CAST(c.user_id AS VARCHAR)"""
+
 ADJACENCY_QUALITY_SQL = f"""WITH {ADJACENCY_CTE},
 q_l AS (SELECT line_id, s, fields, {strip_sql('fields[1]')} AS u
         FROM (SELECT line_id, s, string_split(s, chr(9)) AS fields

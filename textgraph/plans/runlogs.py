@@ -13,6 +13,7 @@ from textgraph.functions.text import WS
 from textgraph.operators import quality as Q
 from textgraph.operators import runs as R
 from textgraph.functions.text import tokens
+from textgraph.sinks.text import write_runs, write_summary
 from textgraph.sources.runs import read_runs
 from textgraph.sources.tables import load_table
 
@@ -42,7 +43,7 @@ def timing_report_job(spark: SparkSession, inputs, out_dir: str) -> DataFrame:
     (``timing_matrix``, JSON Lines) and the box-plot numbers (``timing_distribution``)."""
     runs = read_runs(spark, inputs)
     summary = R.timing_summary(runs)
-    summary_json(summary).coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary.json")
+    write_summary(summary_json(summary), f"{out_dir}/summary.json")
     R.timing_matrix(runs).orderBy("dataset").write.mode("overwrite").json(f"{out_dir}/timing_matrix")
     R.timing_distribution(runs).orderBy("method").write.mode("overwrite").json(f"{out_dir}/timing_distribution")
     return summary
@@ -55,7 +56,7 @@ def benchmark_ingest_job(logs: DataFrame, out_dir: str) -> DataFrame:
     per-method mean successful time) and ``failure_excerpts``. Returns the records.
     """
     records = R.runs_from_logs(logs)
-    records.write.mode("overwrite").json(f"{out_dir}/records")
+    write_runs(records, f"{out_dir}/records")
     stored = logs.sparkSession.read.schema(
         "run_id BIGINT, dataset STRING, method STRING, iteration INT, execution_time_seconds DOUBLE, "
         "success BOOLEAN").json(f"{out_dir}/records")
@@ -68,12 +69,12 @@ def log_summary_job(logs: DataFrame, out_dir: str) -> DataFrame:
     """Run output straight to summary statistics: writes ``records`` (JSON Lines, one
     object per run) and ``summary.json`` (one object keyed by method)."""
     records = R.runs_from_logs(logs)
-    records.write.mode("overwrite").json(f"{out_dir}/records")
+    write_runs(records, f"{out_dir}/records")
     stored = logs.sparkSession.read.schema(
         "run_id BIGINT, dataset STRING, method STRING, iteration INT, execution_time_seconds DOUBLE, "
         "success BOOLEAN").json(f"{out_dir}/records")
     summary = R.timing_summary(stored)
-    summary_json(summary).coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary.json")
+    write_summary(summary_json(summary), f"{out_dir}/summary.json")
     return summary
 
 
@@ -137,6 +138,11 @@ def timing_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
     return R.timing_by(_records(spark, folder), ["method", "iteration"])
 
 
+def weekly_run_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, whether a method has become slower or faster on each input file."""
+    return R.weekly_trend(R.latest_records(_records(spark, folder)))
+
+
 def timing_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """File-by-method grid of mean successful time for hadoop, spark and linux (0.0 if none)."""
     return R.timing_matrix(_records(spark, folder))
@@ -304,6 +310,12 @@ RUN_RECORDS_MERGE_SQL = """SELECT DISTINCT ON (run_id) run_id, dataset, method,
        success, started_at, recorded_at
 FROM run_records ORDER BY run_id, recorded_at DESC"""
 
+WEEKLY_RUN_TIME_TREND_SQL = f"""WITH r AS ({RUN_RECORDS_MERGE_SQL}),
+w AS (SELECT dataset, method, CAST(date_trunc('week', started_at) AS DATE) AS week_start, count(*) AS runs,
+             quantile_cont(execution_time_seconds, 0.5) AS median_time FROM r WHERE {_OK} GROUP BY ALL),
+p AS (SELECT *, lag(median_time) OVER (PARTITION BY dataset, method ORDER BY week_start) AS previous_median FROM w)
+SELECT *, median_time / nullif(previous_median, 0) - 1 AS change FROM p"""
+
 THROUGHPUT_BY_METHOD_SQL = f"""WITH s AS (
   SELECT dataset, sum(len(list_filter(regexp_split_to_array(text, '{WS}+'), lambda t: t <> ''))) AS tokens
   FROM text_lines GROUP BY dataset),

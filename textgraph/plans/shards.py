@@ -10,25 +10,18 @@ from pyspark.sql import functions as F
 from textgraph.functions.ids import hash_bucket
 from textgraph.operators import shards as S
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
-from textgraph.sinks.text import (format_recommendations, format_scored_lists, write_lines,
-                                  write_pair_counts)
+from textgraph.sinks.text import write_pair_counts, write_pair_evidence, write_recommendations, write_scored_lists
 from textgraph.sources.adjacency import parse_adjacency, read_adjacency
 from textgraph.sources.pairs import (parse_pair_counts, parse_pair_evidence, parse_scored_lists, read_lines,
                                      read_pair_counts, read_pair_evidence, read_scored_lists)
-from textgraph.sources.tables import load_table as _load
-
-
-def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A line table spread over the cluster before its lines are parsed."""
-    return _load(spark, folder, name)
+from textgraph.sources.tables import load_table
 
 
 # --- jobs ----------------------------------------------------------------------------
 
 def map_job(spark: SparkSession, inputs, output: str) -> None:
     """Friend-list text -> one ``pair_key<TAB>marker`` line per evidence item."""
-    items = S.evidence_items(read_adjacency(spark, inputs))
-    write_lines(items.select(F.concat("pair_key", F.lit("\t"), "marker").alias("value")), output)
+    write_pair_evidence(S.evidence_items(read_adjacency(spark, inputs)), output)
 
 
 def shard_job(spark: SparkSession, inputs, output: str, buckets: int = 6) -> DataFrame:
@@ -42,14 +35,14 @@ def shard_job(spark: SparkSession, inputs, output: str, buckets: int = 6) -> Dat
 def reduce_job(spark: SparkSession, inputs, output: str) -> DataFrame:
     """Pair-count text -> ``user<TAB>c:n,...`` lines of full candidate lists, in user order."""
     lists = S.scored_lists(S.latest_pair_counts(read_pair_counts(spark, inputs)))
-    write_lines(format_scored_lists(lists), output, order=["user_id"])
+    write_scored_lists(lists, output)
     return lists
 
 
 def merge_job(spark: SparkSession, inputs, output: str, k: int = 10) -> DataFrame:
     """Several shard folders of scored lists -> ``user<TAB>c1,c2`` top-k lines, in user order."""
     recs = S.merge_scored_lists(read_scored_lists(spark, inputs), k)
-    write_lines(format_recommendations(recs), output, order=["user_id"])
+    write_recommendations(recs, output)
     return recs
 
 
@@ -87,6 +80,13 @@ def latest_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.latest_pair_counts(parse_pair_counts(load_table(spark, folder, "pair_count_lines")))
 
 
+def pair_count_read_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair counts from several files read in a stated order, where the count read last stays."""
+    lines = load_table(spark, folder, "pair_count_file_lines")
+    placed = lines.select(F.struct("file", F.col("line_id").alias("line")).alias("line_id"), "line")
+    return S.counts_in_read_order(parse_pair_counts(placed), load_table(spark, folder, "pair_count_files"))
+
+
 def scored_list_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's full scored candidate list from pair-count text."""
     return S.scored_lists(latest_pair_counts(spark, folder))
@@ -148,6 +148,16 @@ FROM b LEFT JOIN s USING (bucket) GROUP BY b.bucket"""
 PAIR_KEY_BUCKETS_SQL = f"""WITH k AS (SELECT line_id, split_part(line, chr(9), 1) AS key FROM pair_count_lines)
 SELECT line_id, key, {_bucket_sql('key')} AS bucket FROM k"""
 
+PAIR_COUNT_READ_ORDER_SQL = f"""WITH f AS (
+  SELECT position, file, line_id, string_split(line, chr(9)) AS fields
+  FROM pair_count_files JOIN pair_count_file_lines USING (file)),
+i AS (SELECT position, file, line_id, string_split(fields[1], ',') AS ids, {strip_sql('fields[2]')} AS n FROM f WHERE len(fields) = 2),
+v AS (SELECT position, file, line_id, TRY_CAST(ids[1] AS BIGINT) AS x, TRY_CAST(ids[2] AS BIGINT) AS y, TRY_CAST(n AS BIGINT) AS mutual
+      FROM i WHERE len(ids) = 2 AND regexp_full_match(ids[1], '[0-9]+') AND regexp_full_match(ids[2], '[0-9]+')
+        AND regexp_full_match(n, '[+-]?[0-9]+'))
+SELECT DISTINCT ON (a, b) least(x, y) AS a, greatest(x, y) AS b, mutual, position FROM v
+WHERE mutual > 0 AND x IS NOT NULL AND y IS NOT NULL ORDER BY a, b, position DESC, file DESC, line_id DESC"""
+
 _PAIR_COUNTS = f"""pc AS (SELECT line_id, string_split(line, chr(9)) AS fields FROM pair_count_lines),
 pc2 AS (SELECT line_id, string_split(fields[1], ',') AS ids, {strip_sql('fields[2]')} AS n
         FROM pc WHERE len(fields) = 2),

@@ -12,7 +12,8 @@ from textgraph.session import work_dir
 from textgraph.sources.tables import load_table
 from textgraph.streaming.records import run_records_upsert
 from textgraph.streaming.sources import stream_table
-from textgraph.streaming.windows import final_windows, start_windowed_run_times
+from textgraph.streaming.windows import (WINDOW_SCHEMA, final_windows, start_closed_run_times, start_windowed_run_times,
+                                         with_closing_times)
 from textgraph.streaming.word_count import run_word_count_stream
 
 
@@ -39,9 +40,21 @@ def windowed_run_times(spark: SparkSession, folder: str) -> DataFrame:
     return final_windows(spark, f"{base}/windows", load_table(spark, folder, "run_records"))
 
 
+def windowed_run_times_emitted(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly windows a stream has emitted by its last record, and the record time that closed each."""
+    base = work_dir(spark, "closed-run-times")
+    start_closed_run_times(stream_table(spark, folder, "run_records"), f"{base}/windows", f"{base}/checkpoint").awaitTermination()
+    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(f"{base}/windows")
+    return with_closing_times(emitted, load_table(spark, folder, "run_records"))
+
+
 WINDOWED_RUN_TIMES_SQL = """WITH r AS (
   SELECT *, date_trunc('hour', started_at) AS window_start FROM run_records
   WHERE success AND execution_time_seconds IS NOT NULL)
 SELECT window_start, method, count(*) AS runs, avg(execution_time_seconds) AS mean_time,
        max(execution_time_seconds) AS max_time
 FROM r WHERE recorded_at <= window_start + INTERVAL 3 HOUR GROUP BY 1, 2"""
+
+WINDOWED_RUN_TIMES_EMITTED_SQL = f"""WITH w AS ({WINDOWED_RUN_TIMES_SQL})
+SELECT w.*, (SELECT min(recorded_at) FROM run_records WHERE recorded_at > w.window_start + INTERVAL 3 HOUR) AS closed_by
+FROM w WHERE w.window_start + INTERVAL 3 HOUR < (SELECT max(recorded_at) FROM run_records)"""

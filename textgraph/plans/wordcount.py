@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import WS, python_tuple_repr
 from textgraph.operators import text as T
-from textgraph.sinks.text import format_word_counts, write_lines
+from textgraph.sinks.text import format_word_counts, write_lines, write_word_counts
 from textgraph.sources.tables import load_table
 from textgraph.sources.text import read_text
 
@@ -34,8 +34,7 @@ def word_count_job(spark: SparkSession, inputs, output: str, mode: str = "unicod
     v = VARIANTS[mode]
     lines = read_text(spark, inputs, keep_cr=(mode == "space"))
     counts = T.word_count(lines, "text", mode)
-    formatted = format_word_counts(counts, v["style"])
-    write_lines(formatted, output, order=["word"] if v["sorted"] else None, single_file=v["single_file"])
+    write_word_counts(counts, output, v["style"], sort=v["sorted"], single_file=v["single_file"])
     return counts
 
 
@@ -45,12 +44,24 @@ def word_count_files(spark: SparkSession, paths, out: str, mode: str = "unicode"
     mode's own), sorted by word; ``single_file`` writes one file."""
     if style is None:
         return word_count_job(spark, paths, out, mode)
-    from textgraph.sinks.text import write_word_counts
     counts = T.word_count(read_text(spark, paths, keep_cr=(mode == "space")), "text", mode)
     write_word_counts(counts, out, style, sort=True, single_file=single_file)
     return counts
 
 
+def word_count_per_file_job(spark: SparkSession, inputs, output: str) -> DataFrame:
+    """Count the words of many text files at once, each file's counts in a folder of its own.
+
+    The folders are named ``file=<escaped path>`` and hold ``w<TAB>3`` lines sorted by word;
+    earlier output is replaced. A file without words has no folder. Returns the counts.
+    """
+    lines = spark.read.schema("text STRING").text(inputs).select(F.col("_metadata.file_path").alias("file"), "text")
+    counts = T.word_count(lines, "text", "ascii", by=["file"])
+    formatted = format_word_counts(counts, "tsv", keep=["file"])
+    write_lines(formatted, output, order=["file", "word"], partition_by=["file"])
+    return counts
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "text_lines")
 
@@ -80,6 +91,16 @@ def top_words_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return T.top_words(T.word_count(_lines(spark, folder), "text", "unicode", by=["dataset"]), 20, by=["dataset"])
 
 
+def distinctive_words_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words of each corpus file that are frequent in it and rare in the others."""
+    return T.distinctive_words(T.word_count(_lines(spark, folder), "text", "unicode", by=["dataset"]), 20)
+
+
+def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Words, tokens and bytes of the word-count output that each corpus file gets."""
+    return T.output_sizes(_lines(spark, folder))
+
+
 def dataset_text_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Size profile per file: lines, blank lines, code points, longest line, tokens, vocabulary."""
     return T.text_profile(_lines(spark, folder))
@@ -143,6 +164,20 @@ TOP_WORDS_PER_DATASET_SQL = f"""WITH c AS ({WORD_COUNT_BY_DATASET_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY count DESC, word) AS rank FROM c)
 SELECT dataset, CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank <= 20"""
 
+DISTINCTIVE_WORDS_PER_DATASET_SQL = f"""WITH c AS ({WORD_COUNT_BY_DATASET_SQL}),
+n AS (SELECT word, count(*) AS n_datasets FROM c GROUP BY word),
+s AS (SELECT dataset, word, count, n_datasets,
+             round(count * ln((SELECT count(DISTINCT dataset) FROM c) / n_datasets), 6) AS score
+      FROM c JOIN n USING (word) WHERE n_datasets < (SELECT count(DISTINCT dataset) FROM c)),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY score DESC, word) AS rank FROM s)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, word, count, n_datasets, score FROM r WHERE rank <= 20"""
+
+WORD_COUNT_PER_FILE_SQL = f"""WITH c AS (
+  SELECT dataset, word, count(*) AS n FROM (SELECT dataset, unnest({_ASCII_TOKENS}) AS word FROM text_lines) GROUP BY ALL)
+SELECT d.dataset, count(c.word) AS words, CAST(coalesce(sum(n), 0) AS BIGINT) AS tokens,
+       CAST(coalesce(sum(octet_length(encode(word || chr(9) || CAST(n AS VARCHAR) || chr(10)))), 0) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT dataset FROM text_lines) d LEFT JOIN c USING (dataset) GROUP BY d.dataset"""
+
 DATASET_TEXT_PROFILE_SQL = f"""WITH l AS (
   SELECT dataset, text, {_UNICODE_TOKENS} AS toks FROM text_lines),
 v AS (SELECT dataset, count(DISTINCT w) AS distinct_words FROM (SELECT dataset, unnest(toks) AS w FROM l) GROUP BY 1)

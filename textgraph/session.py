@@ -7,7 +7,6 @@ session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,12 +65,3 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(int(configured), 1)
     except (TypeError, ValueError):
         return max(spark.sparkContext.defaultParallelism, 1)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with the os module."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -21,7 +21,7 @@ def _ids_text(arr) -> Column:
     return F.array_join(F.transform(arr, lambda x: x.cast("string")), ",")
 
 
-def format_word_counts(counts: DataFrame, style: str = "tsv") -> DataFrame:
+def format_word_counts(counts: DataFrame, style: str = "tsv", keep: tuple | list = ()) -> DataFrame:
     """``tuple``: ('w', 3) as Python prints it; ``tsv``: w<TAB>3; ``space``: w 3."""
     if style == "tuple":
         value = python_tuple_repr("word", "count")
@@ -31,7 +31,7 @@ def format_word_counts(counts: DataFrame, style: str = "tsv") -> DataFrame:
         value = F.concat(F.col("word"), F.lit(" "), F.col("count").cast("string"))
     else:
         raise ValueError(f"unknown word-count style {style!r}")
-    return counts.select("word", value.alias("value"))
+    return counts.select(*keep, "word", value.alias("value"))
 
 
 def format_recommendations(recs: DataFrame, col: str = "recommendations") -> DataFrame:
@@ -165,9 +165,11 @@ def write_scored_lists(lists: DataFrame, path: str) -> None:
     write_lines(format_scored_lists(lists), path, order=["user_id"])
 
 
-def write_recommendations(recs: DataFrame, path: str, order=None) -> None:
+def write_recommendations(recs: DataFrame, path: str, order: Column | None = None, col: str = "recommendations",
+                          single_file: bool = False) -> None:
     """``user<TAB>c1,c2`` lines in user order (``order``: a sort expression for text ids)."""
-    write_lines(format_recommendations(recs), path, order=[order if order is not None else F.col("user_id")])
+    write_lines(format_recommendations(recs, col), path, order=[F.col("user_id") if order is None else order],
+                single_file=single_file)
 
 
 def write_cohort_report(report: DataFrame, path: str) -> None:

@@ -9,6 +9,8 @@ TABLE_SCHEMAS = {
     "friend_lines": "line_id BIGINT, source STRING, line STRING",
     "evidence_lines": "line_id BIGINT, shard INT, line STRING",
     "pair_count_lines": "line_id BIGINT, shard INT, line STRING",
+    "pair_count_files": "position INT, file STRING",
+    "pair_count_file_lines": "line_id BIGINT, file STRING, line STRING",
     "scored_list_lines": "line_id BIGINT, shard INT, line STRING",
     "report_cohort": "position INT, user_id BIGINT",
     "run_outputs": ("run_id BIGINT, dataset STRING, method STRING, iteration INT, exit_code INT, "

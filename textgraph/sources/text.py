@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,24 @@ def read_text(spark: SparkSession, paths, keep_cr: bool = False) -> DataFrame:
         reader = reader.option("lineSep", "\n")
     df = reader.text(list(paths))
     return df.select(F.col("_metadata.file_name").alias("dataset"), F.col("value").alias("text"))
+
+
+def written_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file, line_no, byte_start, line``: every line of text files, with its number and first byte.
+
+    Large files are read in splits by many tasks. Each split's lines and bytes are counted
+    first, so a line's place is that within its split plus what earlier splits hold.
+    """
+    lines = (spark.read.schema("line STRING").option("lineSep", "\n").text(paths)
+             .select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("row"), "line"))
+    size = F.octet_length("line") + 1
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file", "split").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
+              .select("file", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
+                      F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before")))
+    inside = Window.partitionBy("file", "split").orderBy("row")
+    return (lines.withColumn("place", F.row_number().over(inside)).withColumn("through", F.sum(size).over(inside))
+            .join(splits, ["file", "split"])
+            .select("file", (F.col("lines_before") + F.col("place")).alias("line_no"),
+                    (F.col("bytes_before") + F.col("through") - size).alias("byte_start"), "line"))

@@ -10,12 +10,15 @@ emitted once (append mode) and its state is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textgraph.operators.runs import successful_runs
 
 
+WINDOW_SCHEMA = "window_start TIMESTAMP, method STRING, runs BIGINT, mean_time DOUBLE, max_time DOUBLE"
+
+
 def counted_rows(records: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
     """Successful, not-late records tagged with their hour: ``window_start`` and the record."""
     # Whole hours since the epoch are UTC hours, whatever the session's time zone.
@@ -49,6 +52,60 @@ def start_windowed_run_times(records: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+#: How much earlier hours are labelled in ``closed_run_times_stream``, so that the hour a
+#: record belongs to never runs ahead of the stream's clock.
+_LABEL_SHIFT_HOURS = 365 * 24
+
+
+def _clock_hour(recorded_at: str = "recorded_at") -> Column:
+    """The last whole UTC hour strictly before a record's time, in hours since 1970."""
+    return F.expr(f"(unix_micros({recorded_at}) - 1) div 3600000000")
+
+
+def closed_run_times_stream(records: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
+    """Hourly statistics, each hour emitted once any record arrives too late for it.
+
+    Every record moves the clock by its ``recorded_at``, also one that no hour counts. A
+    record gives a row for the clock and, if counted, a row for its hour, labelled
+    ``_LABEL_SHIFT_HOURS`` early; the watermark is later than the label of exactly those
+    hours that can get no more records.
+    """
+    wait = allowed_lateness_hours + 1
+    hour = F.floor(F.unix_seconds("started_at") / 3600)
+    counted = (F.col("success") & F.col("execution_time_seconds").isNotNull()
+               & (F.unix_micros("recorded_at") <= (hour + wait) * 3_600_000_000))
+    row = lambda at, method, time: F.struct(F.timestamp_seconds(at * 3600).alias("label"), method.alias("method"), time.alias("time"))
+    clock = row(_clock_hour(), F.lit(None).cast("string"), F.lit(None).cast("double"))
+    own = row(hour - _LABEL_SHIFT_HOURS, F.col("method"), F.col("execution_time_seconds"))
+    rows = records.select(F.explode(F.when(counted, F.array(clock, own)).otherwise(F.array(clock))).alias("r")).select("r.*")
+    return (rows.withWatermark("label", f"{_LABEL_SHIFT_HOURS + wait} hours").groupBy("label", "method")
+            .agg(F.count("time").alias("runs"), F.avg("time").alias("mean_time"), F.max("time").alias("max_time"))
+            .where(F.col("runs") > 0)
+            .select(F.timestamp_seconds(F.unix_seconds("label") + _LABEL_SHIFT_HOURS * 3600).alias("window_start"),
+                    "method", "runs", "mean_time", "max_time"))
+
+
+def start_closed_run_times(records: DataFrame, path: str, checkpoint: str, allowed_lateness_hours: int = 2):
+    """Append each hour to the Parquet folder ``path`` as it closes; stops when the input is read."""
+    return (closed_run_times_stream(records, allowed_lateness_hours).writeStream.outputMode("append")
+            .format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def with_closing_times(windows: DataFrame, records: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
+    """Add ``closed_by``, the time of the first record that was too late for the window.
+
+    Records are reduced to the first of every hour, so what is put in order has a row for
+    each hour of the stream's life and for each window.
+    """
+    firsts = records.groupBy(_clock_hour().alias("hour")).agg(F.min("recorded_at").alias("first"))
+    needed = (F.unix_seconds("window_start") / 3600 + allowed_lateness_hours + 1).cast("bigint")
+    later = Window.orderBy("hour").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    return (windows.withColumn("hour", needed).unionByName(firsts, allowMissingColumns=True)
+            .withColumn("closed_by", F.min("first").over(later)).where(F.col("window_start").isNotNull())
+            .select(*windows.columns, "closed_by"))
+
+
 def final_windows(spark: SparkSession, closed_path: str, source: DataFrame,
                   allowed_lateness_hours: int = 2) -> DataFrame:
     """All windows once the input has ended: the emitted ones plus those still open.
@@ -56,8 +113,7 @@ def final_windows(spark: SparkSession, closed_path: str, source: DataFrame,
     At the end of a bounded input the newest hours never close; they are computed from
     the source rows of hours not yet emitted (a batch read of the same files).
     """
-    closed = spark.read.schema("window_start TIMESTAMP, method STRING, runs BIGINT, mean_time DOUBLE, "
-                               "max_time DOUBLE").parquet(closed_path)
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(closed_path)
     newest = closed.agg(F.max("window_start")).first()[0]
     if newest is not None:
         # Hours up to the newest emitted one are all closed; the scan skips them.
