@@ -251,3 +251,15 @@ def test_places_of_lines_in_a_file_read_in_splits(spark, tmp_path):
     for number, (row, line) in enumerate(zip(got, lines, strict=True), start=1):
         assert (row.line_no, row.byte_start, row.line) == (number, at, line)
         at += len(line.encode()) + 1
+
+
+def test_a_joined_file_replaces_an_earlier_one(spark, tmp_path):
+    from textgraph.sinks.text import _concat_on_name_node, replace_file
+    for text in ("first", "second"):
+        replace_file(spark, _write(tmp_path, "staged", text), str(tmp_path / "out.txt"))
+        assert (tmp_path / "out.txt").read_text() == text and not (tmp_path / "staged").exists()
+    # A local file system cannot join files by name: it refuses and leaves them as they are.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parts = [hadoop.Path(_write(tmp_path, name, name)) for name in ("part-0", "part-1")]
+    local = parts[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    assert not _concat_on_name_node(spark, local, parts) and (tmp_path / "part-1").read_text() == "part-1"

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,56 +87,58 @@ def write_lines(lines: DataFrame, path: str, order: list | None = None, single_f
 def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
     """Concatenate the part files of ``folder`` in name order into the file ``target``.
 
-    On HDFS the parts are joined by the name node (``FileSystem.concat``) without
-    copying any bytes. Elsewhere the bytes are streamed by the Hadoop client, the same
-    work as ``hdfs dfs -getmerge``. ``folder`` is a staging folder this module made in
-    the same call, and it is removed afterwards.
+    On HDFS the name node joins the parts without copying any bytes, and the joined file
+    takes the place of an earlier ``target`` in one step. Elsewhere the bytes are streamed
+    by the Hadoop client, the same work as ``hdfs dfs -getmerge``. ``folder`` is a staging
+    folder this module made in the same call, and it is removed afterwards.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path
     src = hpath(folder)
-    dst = hpath(target)
     fs = src.getFileSystem(conf)
-    parts = [st.getPath() for st in fs.listStatus(src) if str(st.getPath().getName()).startswith("part-")]
-    parts.sort(key=lambda p: str(p.getName()))
-    # An earlier output file is replaced by the client's own overwrite on create; the
-    # name node join needs a free target name, so it is used only for a new file.
-    if parts and not fs.exists(dst) and str(fs.getScheme()) == "hdfs" and _concat_on_name_node(jvm, fs, parts, dst):
-        fs.delete(src, True)
-        return
-    out = fs.create(dst, True)
-    try:
-        for part in parts:
-            stream = fs.open(part)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+    files = [st for st in fs.listStatus(src) if str(st.getPath().getName()).startswith("part-") and st.getLen() > 0]
+    parts = sorted((st.getPath() for st in files), key=lambda p: str(p.getName()))
+    if parts and str(fs.getScheme()) == "hdfs" and _concat_on_name_node(spark, fs, parts):
+        replace_file(spark, str(parts[0].toString()), target)
+    else:
+        out = fs.create(hpath(target), True)
+        try:
+            for part in parts:
+                stream = fs.open(part)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+                finally:
+                    stream.close()
+        finally:
+            out.close()
     fs.delete(src, True)
 
 
-def _concat_on_name_node(jvm, fs, parts, dst) -> bool:
-    """Join ``parts`` into ``dst`` with HDFS concat; on refusal, undo and report False."""
-    first = parts[0]
-    if not fs.rename(first, dst):
-        return False
-    rest = parts[1:]
-    if not rest:
-        return True
+def _concat_on_name_node(spark: SparkSession, fs, parts: list) -> bool:
+    """Append all ``parts`` to the first, as one step of the name node; False if it refuses."""
+    rest = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+    for i, part in enumerate(parts[1:]):
+        rest[i] = part
     try:
-        array = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(rest))
-        for i, p in enumerate(rest):
-            array[i] = p
-        fs.concat(dst, array)
+        if len(rest):
+            fs.concat(parts[0], rest)
         return True
-    except Exception:
-        fs.rename(dst, first)
+    except (Py4JJavaError, PySparkException):
         return False
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target`` on the same file system, in place of any file there."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    path = hadoop.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.FileContext.getFileContext(path.getFileSystem(conf).getUri(), conf).rename(hadoop.Path(source), path, options)
+
+
 def write_word_counts(counts: DataFrame, path: str, style: str = "tsv", sort: bool = True,
                       single_file: bool = False) -> None:
     """Word counts as ``tuple``, ``tsv`` or ``space`` lines, sorted by word unless told otherwise."""
