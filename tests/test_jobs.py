@@ -6,6 +6,7 @@ import glob
 import json
 import os
 
+from textgraph.operators.runs import latest_records
 from textgraph.plans import friends as FP
 from textgraph.plans import runlogs as RP
 from textgraph.plans import shards as SP
@@ -140,9 +141,9 @@ def test_merge_records_job_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "records")
     RP.merge_records_job(spark, frame(base), table)
     RP.merge_records_job(spark, frame(newer), table)
-    first = sorted((r.run_id, r.execution_time_seconds) for r in read_current(spark, table).collect())
+    first = sorted((r.run_id, r.execution_time_seconds) for r in read_current(spark, table, reduce=latest_records).collect())
     RP.merge_records_job(spark, frame(newer + base), table)
-    again = sorted((r.run_id, r.execution_time_seconds) for r in read_current(spark, table).collect())
+    again = sorted((r.run_id, r.execution_time_seconds) for r in read_current(spark, table, reduce=latest_records).collect())
     assert first == again == [(1, 5.0), (2, 2.0)]
     assert committed_versions(spark, table) == [1, 2, 3]
 

@@ -91,14 +91,14 @@ def merge_records_job(spark: SparkSession, updates: DataFrame, table: str) -> Da
     """Upsert run records into the Parquet table at ``table`` (one current row per run).
 
     A stored row is replaced only by one with a later recorded_at, so running again on
-    the same or overlapping input changes nothing. The merged table is written to a new
-    version folder and the previous version is kept, so readers never see a half-written
-    table; ``read_current`` returns the newest complete version.
+    the same or overlapping input changes nothing. Each upload is written as a version of
+    its own rows, and every tenth one compacts the table, so the work follows the upload's
+    size. Read the table with ``read_current(spark, table, reduce=latest_records)``.
     """
-    from textgraph.streaming.tables import read_current, write_version
-    current = read_current(spark, table)
-    merged = updates if current is None else current.unionByName(updates.select(*current.columns))
-    return write_version(R.latest_records(merged), table)
+    from textgraph.streaming.tables import committed_versions, read_current, upsert_batch
+    newest = max(committed_versions(spark, table), default=0)
+    upsert_batch(R.latest_records(updates), newest, table, R.latest_records)
+    return read_current(spark, table, reduce=R.latest_records)
 
 
 # --- queries -------------------------------------------------------------------------
