@@ -85,6 +85,15 @@ def test_every_allocation_finds_all_close_pairs(rows):
         assert any(a & mask == b & mask for mask in masks)
 
 
+def test_pairs_that_differ_in_the_highest_bit_are_linked():
+    pick = random.Random(9)
+    for others in [1, 2] * 500:
+        a = pick.getrandbits(64)
+        b = a ^ (1 << 63) ^ sum(1 << bit for bit in pick.sample(range(63), others))
+        pair = np.array([a, b], np.uint64).view(np.int64)
+        assert simhash.link_group(pair, 3) == [tuple(pair)] and simhash.link_group(pair, others) == []
+
+
 def test_passages_within_the_edit_budget_are_found(spark):
     passages = [(i, prose(1_000 + i, 40)) for i in range(20)]
     pick = random.Random(8)

@@ -150,7 +150,8 @@ def link_group(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             value = reached.pop()
-            near = np.bitwise_count(left ^ value) <= max_bits
+            # Of signed numbers, bitwise_count counts the bits of the absolute value.
+            near = np.bitwise_count((left ^ value).view(np.uint64)) <= max_bits
             if near.any():
                 found = left[near]
                 links += [(value, other) for other in found]
