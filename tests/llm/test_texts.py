@@ -131,6 +131,13 @@ def test_word_pairs_reveal_unlisted_formats(spark):
     assert pii.learn_patterns(docs_of(spark, [])) == {}
 
 
+def test_rare_word_pairs_count_in_large_corpora(spark):
+    rows = [(i, f"write to u{i}@mail.org") for i in range(7_000)]
+    rows += [(8_000 + i, f"Ring Zoë +1 (555) 010-{2000 + i}") for i in range(5)]
+    rows += [(9_000 + i, f"only four +1 (555) 010-{3000 + i}") for i in range(4)]
+    assert pii.learn_patterns(docs_of(spark, rows)) == {"write to": "email", "ring zoë": "phone"}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "lo mi ra su tevo", "bb": "krz plo shtu vren gro"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=12)), lang)

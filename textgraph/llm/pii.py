@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,9 +23,12 @@ from textgraph.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: A candidate pattern introduces at least this share of the distinct seeds, so there can be
-#: no more than 1 / LEAST_SHARE candidates, however large the corpus.
-LEAST_SHARE = 0.001
+#: Bits of the filter that keeps most pairs that are no candidates out of the shuffle. A join
+#: removes those that pass it, so its size changes the work but not the patterns.
+FILTER_BITS = 1 << 24
+
+#: Copies of each candidate, so that what follows a very common pair is spread over tasks.
+SALTS = 8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -106,7 +110,23 @@ def _pair_before(text: str, start: int) -> str | None:
     return " ".join(words) if len(words) == 2 and start and text[start - 1].isspace() else None
 
 
-def fills(text: str, patterns: dict[str, object] | frozenset[str], spans: list[Span]) -> Iterator[tuple[str, Span]]:
+class PairFilter:
+    """Holds all candidate pairs and, being of fixed size, some other pairs too."""
+
+    def __init__(self, candidates: DataFrame) -> None:
+        cells = (candidates.select(F.xxhash64("pattern").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))
+                 .groupBy(F.expr("bit div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
+                 .toArrow())  # FILTER_BITS / 64 rows at most
+        words = np.zeros(FILTER_BITS // 64, "<i8")
+        words[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+        self.bits = words.tobytes()
+
+    def __contains__(self, pair: str) -> bool:
+        bit = xxhash.xxh64_intdigest(pair, 42) % (len(self.bits) * 8)  # as Spark's xxhash64
+        return bool(self.bits[bit >> 3] >> (bit & 7) & 1)
+
+
+def fills(text: str, patterns: dict[str, str] | PairFilter, spans: list[Span]) -> Iterator[tuple[str, Span]]:
     """Each place after a pair in ``patterns``: the pair, and the span there.
 
     The kind is that of the fixed-format span that starts there, "id" for another token
@@ -141,7 +161,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
                    rounds: int = 3) -> dict[str, str]:
     """Word pairs that introduce identifiers, with the kind they introduce.
 
-    A pair needs ``min_seeds`` distinct seeds after it, and ``LEAST_SHARE`` of all. Its score is the summed belief in
+    A pair needs ``min_seeds`` distinct seeds after it, however large the corpus. Its score is the summed belief in
     its distinct instances divided by their number, ordinary words counting as 0; an
     identifier's belief is the score of the best accepted pair before it, a seed's is 1.
     Pairs with ``min_score`` after ``rounds`` rounds are returned.
@@ -156,13 +176,12 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
                                               pa.array([i for _, i in seen], pa.int64())], ["pattern", "instance"])
 
     checkpoint_dir(docs.sparkSession)
-    counts = (texts.mapInArrow(seeds, "pattern string, instance bigint").distinct()
-              .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    least = max(min_seeds, LEAST_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
-    candidates = counts.where(F.col("n") >= least).collect()  # at most 1 / LEAST_SHARE rows
-    if not candidates:
+    candidates = (texts.mapInArrow(seeds, "pattern string, instance bigint").distinct()
+                  .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_seeds)
+                  .select("pattern").checkpoint())
+    if candidates.isEmpty():
         return {}
-    wanted = docs.sparkSession.sparkContext.broadcast(frozenset(r.pattern for r in candidates))
+    wanted = docs.sparkSession.sparkContext.broadcast(PairFilter(candidates))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,13 +191,17 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
                                               pa.array(columns[2], pa.string())], ["pattern", "instance", "kind"])
 
-    edges = texts.mapInArrow(follow, "pattern string, instance bigint, kind string").distinct().checkpoint()
+    salted = candidates.select("pattern", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    edges = (texts.mapInArrow(follow, "pattern string, instance bigint, kind string").distinct()
+             .withColumn("salt", F.pmod("instance", F.lit(SALTS)).cast("int"))
+             .join(salted, ["pattern", "salt"], "left_semi").drop("salt").checkpoint())
+    named = edges.where(F.col("kind") != "word")  # no word is ever believed
     sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     believed = (edges.where(F.col("kind").isin(*KINDS)).select("instance", F.col("kind").alias("as_kind")).distinct()
                 .withColumn("belief", F.lit(1.0)))
     seeds_known = believed
     for _ in range(rounds):
-        accepted = (edges.join(believed, "instance").groupBy("pattern", "as_kind").agg(F.sum("belief").alias("good"))
+        accepted = (named.join(believed, "instance").groupBy("pattern", "as_kind").agg(F.sum("belief").alias("good"))
                     .groupBy("pattern").agg(F.max_by("as_kind", F.struct("good", "as_kind")).alias("as_kind"),
                                             F.max("good").alias("good"))
                     .join(sizes, "pattern").select("pattern", "as_kind", (F.col("good") / F.col("size")).alias("score"))
@@ -186,7 +209,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
         found = (edges.where(F.col("kind") == "id").join(accepted, "pattern").groupBy("instance")
                  .agg(F.max_by("as_kind", F.struct("score", "as_kind")).alias("as_kind"), F.max("score").alias("belief")))
         believed = seeds_known.unionByName(found)
-    return {r.pattern: r.as_kind for r in accepted.collect()}  # no more than there are candidates
+    return {r.pattern: r.as_kind for r in accepted.collect()}
 
 
 def all_spans(text: str, patterns: dict[str, str]) -> list[Span]:
