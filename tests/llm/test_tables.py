@@ -69,6 +69,26 @@ def test_neighbours_of_many_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbour_tasks_are_bounded_when_all_rows_ask(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(1_200)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    ask = lambda: sorted(map(tuple, neighbours.nearest_neighbours(vectors, F.lit(True), k=3, pivots=4, probes=4, rerank=1.0).collect()))
+    whole, orders = ask(), neighbours.orders
+
+    def bounded(points, pivots):
+        assert len(points) <= 300
+        return orders(points, pivots)
+
+    monkeypatch.setattr(neighbours, "orders", bounded)
+    monkeypatch.setattr(neighbours, "FILE_PART", 200)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 200, raising=False)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        assert ask() == whole and len(whole) == 3_600
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_verdicts_of_pages(spark):
     link = '<a href="http://{}/x">'
     rows = [(1, "http://Good.org/a?b", link.format("friend.net")), (2, "https://friend.net", None), (3, "x://a.com/bad/1", ""),

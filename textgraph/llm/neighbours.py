@@ -22,6 +22,10 @@ from textgraph.session import checkpoint_dir
 #: Vectors of one inverted file that meet a query's in one task; longer files are cut.
 FILE_PART = 20_000
 
+#: Queries that meet a part of a file in one task; more are cut into blocks, and every block
+#: meets every part.
+QUERY_BLOCK = 20_000
+
 
 def orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Each vector's pivots from nearest to farthest."""
@@ -77,11 +81,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, pivots
              .select(F.col("files")[0].alias("file"), "key", "ids", "vector").checkpoint())
     parts = F.broadcast(index.groupBy("file").agg(F.ceil(F.count(F.lit(1)) / FILE_PART).cast("int").alias("parts")))  # a row a pivot
     index = index.join(parts, "file").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
-    asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "key").distinct()
+    asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "key").distinct().checkpoint()
+    blocks = F.lit(max(1, -(-asked.count() // QUERY_BLOCK)))
+    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     queries = entries.join(asked.select("key").distinct(), "key", "left_semi").select("key", "vector")
     routed = (queries.mapInArrow(posts(probes), queries.select("*", F.array(F.lit(0)).alias("files")).schema)
               .select("key", "vector", F.explode("files").alias("file")).join(parts, "file")
-              .select("key", "vector", "file", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+              .select("key", "vector", "file", F.pmod(F.xxhash64("key"), blocks).cast("int").alias("block"),
+                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
 
     def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []
@@ -98,7 +105,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, pivots
                 found += [(key, vec_id, distance[i]) for i in np.flatnonzero(distance <= limit) for vec_id in ids[best[i]]]
         return pd.DataFrame(found, columns=["key", "vec_id", "score"])
 
-    hits = (index.groupBy("file", "part").cogroup(routed.groupBy("file", "part"))
+    hits = (index.groupBy("file", "part", "block").cogroup(routed.groupBy("file", "part", "block"))
             .applyInPandas(search, "key string, vec_id bigint, score double"))
     nearest = Window.partitionBy("key").orderBy("score", "vec_id")
     best = (hits.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
