@@ -170,3 +170,11 @@ def test_licences_in_other_words(spark):
                   (12, "Text\nUnder the free licence!"), (13, "Free Licence")]
     found = {(r.doc_id, r.licence, r.line) for r in licences.find_licences(docs_of(spark, rows), known).collect()}
     assert found == {(10, "Free", None), (12, "Free", 1)}
+
+
+@pytest.mark.parametrize("line, is_statement", [
+    ("Copyright 2020 Jane Doe", True), ("(c) 2020 Jane Doe", True), ("© Jane Doe", True), ("Copyright The Doe Authors", True),
+    ("Copyright [yyyy] [name]", True), ("copyright notice and this permission notice appear in all copies.", False),
+    ("COPYRIGHT HOLDERS BE LIABLE", False), ("(c) You must retain", False), ("copyright the software, and", False)])
+def test_copyright_statements(line, is_statement):
+    assert (licences._words(line) == []) == is_statement

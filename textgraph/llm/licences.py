@@ -39,7 +39,14 @@ NOTICES = {
 
 _WORD = re.compile(r"[^\W_]+")
 _HYPHENS = re.compile("[-‐-―]")
-_COPYRIGHT_LINE = re.compile(r"[\W_]*(?:copyright|\(c\)|©|all rights reserved)")
+#: A statement names a sign, a year, a blank to fill in, or a holder. Licences also have lines
+#: that start with the word, as in "copyright notice", and clauses marked (c).
+_COPYRIGHT_LINE = re.compile(r"""[\W_]*(?:
+    copyright:?\s*(?:\(c\)|©|[\[<{]|[0-9])
+    | copyright:?\s+(?!(?:notices?|holders?|owners?|ownership|licen[sc]es?|laws?|lines?|disclaimers?|permissions?|interests?
+                     |treaty|treaties|statements?|doctrines?|resulting|and|or|of|on|in|to|if|is|are|the\s+(?:software|library))\b|the\s*$)[^\W_]
+    | \(c\)\s*(?:copyright|[0-9]|.*\b(?:19|20)[0-9][0-9]\b)
+    | © | all\s+rights\s+reserved)""", re.VERBOSE)
 
 
 def _words(line: str) -> list[str]:
