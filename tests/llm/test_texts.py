@@ -8,6 +8,9 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
+import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -172,6 +175,22 @@ def test_licences_in_other_words(spark):
     assert found == {(10, "Free", None), (12, "Free", 1)}
 
 
+def test_common_licences_at_any_line_width(spark):
+    shipped = {path.stem: path.read_text("utf-8") for path in Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "MIT", "ISC"} <= set(shipped)
+    rows, expected = [], set()
+    for name, text in shipped.items():
+        heading = licences.HEADINGS.get(name, [""])[0]
+        for width in (50, 64, 72, 79, 100, 10_000):
+            # Copyright statements keep their lines, as they do in real copies.
+            paragraphs = [p if re.search(r"copyright\s+\(c\)", p, re.I) else textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False)
+                          for p in re.split(r"\n\s*\n", text)]
+            expected.add((len(rows), name.partition("_")[0]))
+            rows.append((len(rows), f"{heading}\n\nCopyright (c) 2021, Jane Doe\n\n" + "\n\n".join(paragraphs)))
+    found = licences.find_licences(docs_of(spark, rows), licences.known_licences(spark)).where("line IS NULL")
+    assert {(r.doc_id, r.licence) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("line, is_statement", [
     ("Copyright 2020 Jane Doe", True), ("(c) 2020 Jane Doe", True), ("© Jane Doe", True), ("Copyright The Doe Authors", True),
     ("Copyright [yyyy] [name]", True), ("copyright notice and this permission notice appear in all copies.", False),

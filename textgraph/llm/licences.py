@@ -21,7 +21,7 @@ from textgraph.llm.batches import texts_of
 #: Spellings that count as equal, each replaced by the second. Hyphens are dropped before.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
-    "favour": "favor", "fulfilment": "fulfillment", "honour": "honor", "initialise": "initialize",
+    "favour": "favor", "fulfilment": "fulfillment", "honour": "honor", "https": "http", "initialise": "initialize",
     "judgement": "judgment", "labour": "labor", "licence": "license", "licenced": "licensed",
     "licences": "licenses", "licencing": "licensing", "modelling": "modeling", "organisation": "organization",
     "programme": "program", "recognise": "recognize", "sublicence": "sublicense", "utilise": "utilize",
@@ -37,6 +37,15 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
 }
 
+#: Headings that copies of a licence have or lack, where its text here has none.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _WORD = re.compile(r"[^\W_]+")
 _HYPHENS = re.compile("[-‐-―]")
 #: A statement names a sign, a year, a blank to fill in, or a holder. Licences also have lines
@@ -68,14 +77,26 @@ def digests(text: str) -> Iterator[tuple[int | None, str]]:
             yield from ((at, hashlib.sha256(line.encode()).hexdigest()) for at, line in enumerate(lines) if line)
 
 
+def _copies(licence: str, text: str) -> Iterator[str]:
+    """The text with and without its heading, and with and without what follows its terms."""
+    for part in {text, "".join(text.partition(_END_OF_TERMS)[:2])}:
+        yield part
+        if licence in HEADINGS:
+            yield from (f"{heading}\n\n{part}" for heading in HEADINGS[licence])
+        else:
+            yield re.split(r"\n\s*\n", part.strip(), maxsplit=1)[-1]
+
+
 def known_licences(spark: SparkSession, texts: Mapping[str, str] | None = None) -> DataFrame:
     """``digest, licence`` of full licence texts and notices, given as text to licence name.
 
-    Without ``texts``, the notices above and the licence texts that come with this package.
+    Without ``texts``, the notices above and the licence texts that come with this package,
+    whose files are named by licence and, after an underscore, wording.
     """
     if texts is None:
         shipped = Path(__file__).with_name("licence_texts")
-        texts = NOTICES | {path.read_text("utf-8"): path.stem for path in sorted(shipped.glob("*.txt"))}
+        named = [(path.stem.partition("_")[0], path.read_text("utf-8")) for path in sorted(shipped.glob("*.txt"))]
+        texts = NOTICES | {copy: licence for licence, text in named for copy in _copies(licence, text)}
     known = {digest: licence for text, licence in texts.items() for at, digest in digests(text) if at is None}
     return spark.createDataFrame(list(known.items()), "digest string, licence string")
 
