@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.llm import (bpe, decontaminate, hosts, language, licences, neighbours, pii, quality, sharding, simhash)
+from textgraph.llm import (bpe, decontaminate, hosts, language, licences, neighbours, pii, quality, sharding, simhash,
+                           token_counts)
 from textgraph.llm.batches import held_out
 from textgraph.sources.tables import load_table
 
 SHARDS = 40
 
+#: Tokens that a training sequence holds.
+CONTEXT = 4096
+
 #: Hosts and paths that are allowed or blocked outright.
 URL_RULES = (
     hosts.UrlRule("org", "/", True),
@@ -28,6 +32,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The tokenizer of word pieces in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, in 40 shards of near equal bytes that part no equal texts."""
     placed = sharding.shard_by_bytes(load_table(spark, folder, "documents"), SHARDS)
@@ -94,3 +103,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = load_table(spark, folder, "documents")
     model = language.train_languages(docs.where(~held_out("doc_id")))
     return language.predict_languages(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than a training sequence."""
+    return token_counts.count_tokens(load_table(spark, folder, "documents"), token_counts.read_model(spark, piece_model()), CONTEXT)
