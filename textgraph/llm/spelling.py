@@ -5,14 +5,16 @@ edit spoils at most one of two bigrams without a common letter, so of two such p
 survives in every near word, and it is among that word's own rarest bigrams or the other way
 round. The pivots of each word are therefore looked up among the rarest bigrams of all others.
 
-The edit lies on one side of a surviving pivot, and the letters on its other side stay. A
-pivot is looked up together with those letters, which also fixes its position.
+The edit lies on one side of a surviving pivot. All letters on the other side stay, and of the
+edited side either the half beside the pivot or the outer half. A pivot is looked up together
+with the letters that stay, which also fixes its position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +73,36 @@ def pivots(grams: list[tuple[int, str, int]]) -> tuple[int, int]:
     return best[1], best[2]
 
 
+def sides(word: str, at: int, behind: bool) -> tuple[str, str]:
+    """The bigram at ``at`` with all letters that an edit on one side of it leaves, and the letters
+    on the edited side, ``behind`` the bigram or before it, from the bigram outwards."""
+    return ("<" + word[:at + 2], word[at + 2:]) if behind else (">" + word[at:], word[:at][::-1])
+
+
+def kept_by(word: str, at: int) -> Iterator[str]:
+    """Under which keys ``word`` is found by its bigram at ``at``: with the inner or outer half of either side."""
+    for behind in (True, False):
+        whole, side = sides(word, at, behind)
+        half = len(side) // 2
+        yield f"{whole}+{side[:half]}"
+        yield f"{whole}-{side[half:]}"
+
+
+def sought_by(word: str, at: int, behind: bool) -> Iterator[str]:
+    """The keys of words that keep the bigram at ``at`` but differ by one edit on the given side of it.
+
+    Their side may have a letter more or less, so its halves have one of two lengths.
+    """
+    whole, side = sides(word, at, behind)
+    size = len(side)
+    others = range(max(size - 1, 0), size + 2)
+    for inner in {other // 2 for other in others}:
+        yield f"{whole}+{side[:inner]}"
+    for outer in {other - other // 2 for other in others}:
+        if outer <= size:
+            yield f"{whole}-{side[size - outer:]}"
+
+
 def _gram_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many bigrams of the partition's words fall in each bucket."""
     counts = np.zeros(BUCKETS, np.int64)
@@ -88,21 +120,23 @@ def _gram_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["bucket", "n"])
 
 
-def _lookups(counts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys under which a word looks for others (pivots) and is found (its rarest bigrams)."""
+def _keys(counts, seeks: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``word, n, key``: the keys that each word seeks others by, or those that it is found by."""
     for batch in batches:
-        rows: list[tuple[int, int, bool]] = []
+        owners: list[int] = []
+        hashes: list[int] = []
         for row, word in enumerate(batch.column(0).to_pylist()):
             grams = rarest_grams(word, counts.value)
-            first, second = pivots(grams)
-            left = lambda at: xxhash.xxh3_64_intdigest("<" + word[:at + 2]) - (1 << 63)
-            right = lambda at: xxhash.xxh3_64_intdigest(">" + word[at:]) - (1 << 63)
-            # An edit behind the first pivot leaves all up to it; any other leaves all from the second on.
-            rows += [(row, left(first), True), (row, right(second), True)]
-            rows += [(row, side(at), False) for _, _, at in grams for side in (left, right)]
-        owner, keys, asks = map(list, zip(*rows)) if rows else ([], [], [])
-        words = batch.take(pa.array(owner, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*words.columns, pa.array(keys, pa.int64()), pa.array(asks, pa.bool_())], ["word", "n", "key", "asks"])
+            if seeks:
+                first, second = pivots(grams)
+                # An edit that does not lie behind the first pivot lies before the second.
+                keys = chain(sought_by(word, first, True), sought_by(word, second, False))
+            else:
+                keys = chain.from_iterable(kept_by(word, at) for _, _, at in grams)
+            hashes += [xxhash.xxh3_64_intdigest(key) - (1 << 63) for key in keys]
+            owners += [row] * (len(hashes) - len(owners))
+        words = batch.take(pa.array(owners, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*words.columns, pa.array(hashes, pa.int64())], ["word", "n", "key"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -115,10 +149,11 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = np.zeros(BUCKETS, np.int64)
     for row in words.select("word").mapInArrow(_gram_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[row.bucket] = row.n
-    keys = words.mapInArrow(partial(_lookups, spark.sparkContext.broadcast(counts.tolist())), "word string, n bigint, key bigint, asks boolean")
-    asking = keys.where("asks").drop("asks")
-    held = keys.where("NOT asks").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (asking.join(held, "key").where((F.abs(F.char_length("word") - F.char_length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
+    shared = spark.sparkContext.broadcast(counts.tolist())
+    seeking, found = (words.mapInArrow(partial(_keys, shared, seeks), "word string, n bigint, key bigint") for seeks in (True, False))
+    found = found.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # The keys outnumber the words, which Spark would not expect when it picks a join.
+    pairs = (seeking.join(found.hint("merge"), "key").where((F.abs(F.char_length("word") - F.char_length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
              .select(F.explode(F.array(F.struct("word", "n", "near", "near_n"),
                                        F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
                                                 F.col("n").alias("near_n")))).alias("pair")))
