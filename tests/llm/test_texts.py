@@ -52,6 +52,64 @@ def test_tokens_equal_the_public_encoder_and_decode_back(spark, ranks):
     assert bpe.encode_texts(docs_of(spark, []), ranks).count() == 0
 
 
+def test_texts_longer_than_a_group_are_encoded_whole(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "GROUP_CHARACTERS", 100)
+    text = " " + prose(8, 300) + "  \n " + "x" * 300 + " 's " + prose(9, 20)
+    parts = list(bpe.parts_of(text))
+    assert "".join(parts) == text and len(parts) > 10
+    encoder, decoder = bpe.Encoder(ranks), bpe.Decoder(ranks)
+    whole = encoder.encode([text])[0]
+    assert np.concatenate([encoder.encode([part])[0] for part in parts]).tolist() == whole.tolist()
+    assert decoder.decode(whole) == text.encode()
+    with pytest.raises(ValueError):
+        decoder.decode(np.array([len(ranks) + 5]))
+
+
+def test_encoding_can_decode_in_the_same_pass(spark, ranks):
+    rows = ODD + [(9, prose(3, 30))]
+    found = bpe.encode_texts(docs_of(spark, rows), ranks, decoded=True).collect()
+    assert sorted((str(r.doc_id), bytes(r.decoded)) for r in found) == sorted((str(i), (t or "").encode()) for i, t in rows)
+
+
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """Fixed-format personal data by its patterns, written out plainly."""
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: "".join(filter(str.isdigit, m.group()))
+    formats = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+               ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.group().split("."))),
+               ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+               ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    return [(kind, *m.span()) for kind, pattern, keeps in formats for m in re.finditer(pattern, text) if keeps(m)]
+
+
+def test_fixed_formats_equal_their_patterns():
+    pick = random.Random(11)
+    pieces = [*"a@.-+ ()0123456789é", "a.b@c.d", "10.0.0.255", "+49 (30) 1234-567", "4111 1111 1111 1111", "..", "@x", "1-2"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(pieces, k=pick.randint(0, 25)))
+        assert pii.fixed_spans(text) == plain_spans(text), text
+
+
+def test_words_before_a_seed_are_read_whole():
+    for word in ("x" * 10, "x" * 500):
+        text = f"{'y ' * 300}a {word} mail: a@b.org"
+        assert pii._pair_before(text, text.index("a@b")) == f"{word} mail:"
+    assert pii._pair_before("mail: a@b.org", 6) is None
+    assert pii._pair_before("to mail:a@b.org", 8) is None
+
+
+def test_covered_stretches_equal_plain_comparison():
+    pick = random.Random(2)
+    for _ in range(300):
+        spans = [("ip", a, a + pick.randint(1, 9)) for a in pick.sample(range(60), pick.randint(0, 6))]
+        covered = pii.Covered(spans)
+        for start in range(70):
+            end = start + pick.randint(1, 5)
+            assert covered.meets(start, end) == any(a < end and start < b for _, a, b in spans)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     pick = random.Random(3)
     base = prose(1, 400).split()

@@ -28,8 +28,8 @@ from textgraph.llm.batches import texts_of
 #: The split pattern published with the rank tables: contractions, words, numbers, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of text whose distinct words are encoded together.
-BATCH_CHARACTERS = 1 << 22
+#: Characters of text whose distinct words are encoded together; longer texts are encoded in parts.
+GROUP_CHARACTERS = 1 << 19
 
 #: Pieces of up to so many bytes are encoded side by side, at most ``ROWS`` at a time.
 SHORT = 64
@@ -51,6 +51,15 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(parts[0]): int(parts[1]) for parts in lines if len(parts) == 2}
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """``text`` in parts of ``GROUP_CHARACTERS`` or little more, cut where ``words_of`` cuts too."""
+    start = 0
+    while len(text) - start > GROUP_CHARACTERS and (found := _PLAIN_SPACE.search(text, start + GROUP_CHARACTERS)):
+        yield text[start:found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def words_of(text: str) -> list[str]:
     """``text`` cut before each single space between two visible characters.
 
@@ -212,27 +221,51 @@ def gather(values: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndar
     return values[np.repeat(starts - (ends - wanted), wanted) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+class Decoder:
+    """The bytes that token ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array(list(map(len, tokens)), np.int64)
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) and not (0 <= ids.min() and ids.max() < len(self.sizes) and self.sizes[ids].all()):
+            raise ValueError("a token id is not in the table of ranks")
+        return b"".join(gather(self.bytes, self.sizes, ids[at:at + GROUP_CHARACTERS]).tobytes() for at in range(0, len(ids), GROUP_CHARACTERS))
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id, token_ids``: the token ids of every whole text, without special tokens.
 
     A null or empty text has no tokens. Rows are read in place, without a shuffle, and
-    repeated rows are encoded each. ``ranks`` must hold all 256 single bytes.
+    repeated rows are encoded each. ``ranks`` must hold all 256 single bytes. With
+    ``decoded``, a column of that name has the bytes that the ids decode to.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, pattern))
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(ranks, pattern), Decoder(ranks) if decoded else None))
+    names = ["doc_id", "token_ids", "decoded"][:3 if decoded else 2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = shared.value
         for batch in batches:
             texts = texts_of(batch.column(1))
-            bounds = np.cumsum([0, *map(len, texts)]) // BATCH_CHARACTERS
+            bounds = np.cumsum([0, *map(len, texts)]) // GROUP_CHARACTERS
             for at, end in pairwise([*np.flatnonzero(np.diff(bounds[:-1], prepend=-1)).tolist(), len(texts)]):
-                ids, counts = shared.value.encode(texts[at:end])
-                ends = np.cumsum(np.append(0, counts)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at),
-                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "token_ids"])
+                *short, last = texts[at:end]  # only the last can be longer than a group
+                parts = [encoder.encode(short), *(encoder.encode([part]) for part in parts_of(last))]
+                ids = np.concatenate([some for some, _ in parts])
+                ends = np.append(np.cumsum(np.append(0, parts[0][1])), len(ids))
+                columns = [batch.column(0).slice(at, end - at), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))]
+                if decoder:
+                    columns.append(pa.array([decoder.decode(ids[a:b]) for a, b in pairwise(ends)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>"
+    return rows.mapInArrow(run, schema + ", decoded binary" if decoded else schema)
 
 
 def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -240,14 +273,11 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null and empty lists give no bytes; an id outside the table is an error.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    shared = tokens.sparkSession.sparkContext.broadcast(Decoder(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_id = shared.value.__getitem__
         for batch in batches:
-            decoded = []
-            for ids in batch.column(1):
-                decoded.append(b"".join(map(of_id, ids.values.to_numpy().tolist())) if ids.is_valid else b"")
+            decoded = [shared.value.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              ["doc_id", "token_ids", "decoded"])
 

@@ -10,6 +10,7 @@ in formats nobody listed. Scores pass between patterns and instances for a few r
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,8 +107,28 @@ def _key(text: str) -> int:
 
 
 def _pair_before(text: str, start: int) -> str | None:
-    words = text[max(0, start - 120):start].lower().split()[-2:]
-    return " ".join(words) if len(words) == 2 and start and text[start - 1].isspace() else None
+    """The two whole words before ``start``, if white space parts them from it."""
+    if not start or not text[start - 1].isspace():
+        return None
+    reach = 64
+    while len(words := text[max(0, start - reach):start].lower().split()) < 3 and reach < start:
+        reach *= 2  # the first word read may be cut, so a third one is needed
+    return " ".join(words[-2:]) if len(words) > 1 else None
+
+
+class Covered:
+    """Tells whether a stretch of text meets one of ``spans``, in steps that grow with the log of their number."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []  # the furthest end of all spans up to here
+        for _, start, end in sorted(spans, key=lambda span: span[1]):
+            self.starts.append(start)
+            self.ends.append(max(end, self.ends[-1]) if self.ends else end)
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 class PairFilter:
@@ -136,7 +157,7 @@ def fills(text: str, patterns: dict[str, str] | PairFilter, spans: list[Span]) -
     if not any(f"{a} {b}" in patterns for a, b in zip(words, words[1:])):
         return
     starts = {start: (kind, start, end) for kind, start, end in spans}
-    covered = sorted((start, end) for _, start, end in spans)
+    covered = Covered(spans)
     one = two = None
     for match in _TOKEN.finditer(text):
         if one is not None and (pair := f"{one} {two}") in patterns:
@@ -144,13 +165,13 @@ def fills(text: str, patterns: dict[str, str] | PairFilter, spans: list[Span]) -
             lead = next((i for i in range(start, min(start + 4, match.end())) if i in starts), None)
             if lead is not None:
                 yield pair, starts[lead]
-            elif not any(a < match.end() and start < b for a, b in covered):
+            elif not covered.meets(start, match.end()):
                 found = _IDENTIFIER.match(text, start)
                 if found:
                     body = found.group()
                     left = len(body) - len(body.lstrip(_EDGES))
                     right = len(body.rstrip(_EDGES))
-                    if left < right and not any(a < start + right and start + left < b for a, b in covered):
+                    if left < right and not covered.meets(start + left, start + right):
                         yield pair, ("id", start + left, start + right)
                 else:
                     yield pair, ("word", *match.span())

@@ -76,7 +76,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its token ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(spark, rank_file())
-    tokens = bpe.decode_tokens(bpe.encode_texts(load_table(spark, folder, "documents"), ranks), ranks)
+    tokens = bpe.encode_texts(load_table(spark, folder, "documents"), ranks, decoded=True)
     return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
