@@ -37,8 +37,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, with the bytes that they decode to: ``doc_id, token_ids, decoded``."""
-    ranks = bpe.read_ranks(spark, rank_file())
-    return bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
+    return bpe.encode_texts(docs, bpe.read_ranks(spark, rank_file()), decoded=True)
 
 
 STAGES = [
