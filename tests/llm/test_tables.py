@@ -104,6 +104,15 @@ def test_verdicts_of_pages(spark):
     assert hosts.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_links_to_a_port_reach_its_pages(spark):
+    rows = [(1, "http://bad.com/", ""), (2, "http://odd.net:8080/", '<a href="http://bad.com/">'), (3, "http://odd.net/", ""),
+            (4, "http://good.com/", '<a href="//friend.net:81/a">')]
+    pages = spark.createDataFrame(rows, "page_id INT, url STRING, html STRING")
+    assert {(r.source, r.target) for r in hosts.host_links(pages).collect()} == {("odd.net:8080", "bad.com"), ("good.com", "friend.net:81")}
+    verdicts = {r.page_id: r.verdict for r in hosts.judge_pages(pages, [hosts.UrlRule("bad.com", "/", False)]).collect()}
+    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_trust_equals_matrix_iteration(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3)]
     links = spark.createDataFrame(edges, "source STRING, target STRING, weight BIGINT")

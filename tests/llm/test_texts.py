@@ -192,6 +192,41 @@ def test_word_pairs_reveal_unlisted_formats(spark):
     assert pii.learn_patterns(docs_of(spark, [])) == {}
 
 
+def plain_edits(passage: bytes, text: bytes) -> int:
+    """Fewest edits that turn ``passage`` into some part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_edited_passages_equal_full_alignment(spark):
+    pick = random.Random(21)
+    passages = [prose(900 + i, 40)[:size] for i, size in enumerate([*range(9, 36), 60, 90, 120, 200] * 2)]
+    rows = []
+    for i, passage in enumerate(passages):
+        text = list(passage)
+        for _ in range(pick.randint(0, 1 + len(passage) // 14)):
+            at = pick.randrange(len(text))
+            text[at:at + 1] = pick.choice([[], ["z"], [text[at], "y"]])
+        rows.append((i, f"{prose(i, 9)} {''.join(text)} {prose(i + 50, 9)}"))
+    benchmark = spark.createDataFrame([*enumerate(passages), (70, passages[-1]), (71, None)], "item_id INT, text STRING")
+    found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_passages(docs_of(spark, rows), benchmark).collect()}
+    expected = {}
+    for i, text in rows:
+        for item, passage in [*enumerate(passages), (70, passages[-1])]:
+            known = decontaminate.normalise(passage)
+            if len(known) >= decontaminate.Q:
+                edits = plain_edits(known, decontaminate.normalise(text))
+                if edits <= decontaminate.edit_budget(len(known)):
+                    expected[i, item] = edits
+    assert len(expected) > 30 and found == expected
+    assert decontaminate.find_passages(docs_of(spark, []), benchmark).count() == 0
+
+
 def test_rare_word_pairs_count_in_large_corpora(spark):
     rows = [(i, f"write to u{i}@mail.org") for i in range(7_000)]
     rows += [(8_000 + i, f"Ring Zoë +1 (555) 010-{2000 + i}") for i in range(5)]
@@ -212,6 +247,34 @@ def test_languages_of_held_out_texts(spark):
     assert language.train_languages(docs.limit(0)).predict("lo mi") == ("und", 0.0)
 
 
+def test_rare_words_are_learned_at_any_size(spark):
+    common = [(i, "lo mi ra su " * 5_000, "aa") for i in range(10)] + [(20 + i, "krz plo " * 5_000, "bb") for i in range(10)]
+    docs = spark.createDataFrame([*common, (50, "krzumi", "aa")], "doc_id BIGINT, text STRING, lang STRING")
+    assert language.train_languages(docs).predict("krzumi")[0] == "aa"
+    few = language.train_languages(docs, texts=3)
+    assert few.languages == ["aa", "bb"] and few.predict("lo mi")[0] == "aa"
+    assert language.predict_languages(docs.limit(0), few).count() == 0
+
+
+def test_quality_without_marked_bad_texts(spark):
+    rows = [(i, prose(i) if i % 3 else prose(i).upper().replace(" ", "!! ")) for i in range(1_500)]
+    marks = spark.createDataFrame([(i, 1) for i in range(1_500) if i % 3 and i % 2], "doc_id BIGINT, quality INT")
+    docs = docs_of(spark, rows)
+    model = quality.train_quality(docs, marks)
+    unseen = quality.score_quality(docs, model).where(held_out("doc_id")).collect()
+    assert np.mean([(r.score >= quality.ACCEPTED_FROM) == (r.doc_id % 3 > 0) for r in unseen]) > 0.95
+    assert quality.score_quality(docs.limit(0), model).count() == 0
+
+
+def test_prior_is_estimated_from_positives_and_unlabelled():
+    rng = np.random.default_rng(1)
+    for share in (0.2, 0.5, 0.9):
+        good, mixed = rng.normal(2, 1, (4_000, 3)), rng.normal(2, 1, (4_000, 3))
+        mixed[rng.random(4_000) >= share] -= 4
+        assert abs(quality.estimate_prior(good, mixed) - share) < 0.07
+    assert quality.estimate_prior(good[:5], mixed) == 0.5
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(i) if i % 4 else prose(i).upper().replace(" ", "!! ")) for i in range(400)]
     marks = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 400)] + [(None, 1), (7, None)], "doc_id BIGINT, quality INT")

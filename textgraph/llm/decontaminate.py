@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from textgraph.llm.batches import keep_rows, texts_of
 
 #: Length of a q-gram, in bytes of normalised text.
 Q = 10
 
-#: Edits allowed, as a share of a passage's length.
+#: Edits allowed, as a share of a passage's length, as far as they must leave a q-gram whole.
 EDIT_SHARE = 0.06
 
 #: Bytes of passages that one pass over the documents looks for.
@@ -38,6 +39,11 @@ def normalise(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8").translate(_BLANKED).split())
 
 
+def edit_budget(size: int) -> int:
+    """Edits allowed in a passage of ``size`` bytes."""
+    return max(min(int(size * EDIT_SHARE), (size - Q) // Q), 0)
+
+
 def _grams(text: bytes) -> np.ndarray:
     """A number for each q-gram of ``text``, mixed from its first and last eight bytes."""
     count = len(text) - Q + 1
@@ -92,12 +98,12 @@ class Passages:
         seen = np.zeros(1 << _TABLE_BITS, bool)
         seen[(distinct * _MIX) >> np.uint64(64 - _TABLE_BITS)] = True
         sizes = np.array([len(t) for t in texts], np.int64)
-        least = np.maximum(sizes - Q + 1 - Q * (sizes * EDIT_SHARE).astype(int), 1)
+        least = sizes - Q + 1 - Q * np.array(list(map(edit_budget, sizes.tolist())), np.int64)
         return cls([i for i, _ in rows], texts, distinct, np.append(starts, len(grams)), owners[order], places[order],
                    seen, least)
 
     def budget(self, owner: int) -> int:
-        return int(len(self.texts[owner]) * EDIT_SHARE)
+        return edit_budget(len(self.texts[owner]))
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(passage, edits, start, end)`` for each passage in ``text``; places are in normalised bytes."""
@@ -139,12 +145,13 @@ def passage_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str
                    block_bytes: int = PASS_BYTES) -> Iterator[Passages]:
     """The benchmark's passages in blocks of about ``block_bytes``, each small enough to broadcast.
 
-    Null texts, and texts too short to keep one q-gram within the edit budget, are left out.
+    Null texts, and those under ``Q`` bytes, which have no q-gram, are left out. Short ones are
+    sought without edits. Repeated rows each give their passage.
     """
     block, held = [], 0
     for item, text in benchmark.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         passage = normalise(text)
-        if len(passage) < 2 * Q:
+        if len(passage) < Q:
             continue
         block.append((item, passage))
         held += len(passage)
@@ -169,11 +176,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     schema = f"doc_id {doc_type}, item_id {item_type}, edits int, start bigint, end bigint"
     found = docs.sparkSession.createDataFrame([], schema)
     for passages in passage_blocks(benchmark, item_col, passage_col):
-        found = found.unionByName(rows.mapInArrow(_finder(docs, passages), schema))
+        found = found.unionByName(rows.mapInArrow(_finder(docs, passages, to_arrow_type(benchmark.schema[item_col].dataType)), schema))
     return found
 
 
-def _finder(docs: DataFrame, passages: Passages):
+def _finder(docs: DataFrame, passages: Passages, item_type: pa.DataType):
     shared = docs.sparkSession.sparkContext.broadcast(passages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,15 +188,9 @@ def _finder(docs: DataFrame, passages: Passages):
             hits = [(row, *hit) for row, text in enumerate(texts_of(batch.column(1))) for hit in shared.value.find(text)]
             row, item, edits, start, end = zip(*hits) if hits else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array([shared.value.ids[i] for i in item]),
+                [batch.column(0).take(pa.array(row, pa.int64())), pa.array([shared.value.ids[i] for i in item], item_type),
                  pa.array(edits, pa.int32()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
-                ["doc_id", "item_id", "edits", "start", "end"]) if hits else _nothing(batch)
-
-    def _nothing(batch: pa.RecordBatch) -> pa.RecordBatch:
-        kind = pa.array(shared.value.ids[:1]).type
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).slice(0, 0), pa.array([], kind), pa.array([], pa.int32()), pa.array([], pa.int64()),
-             pa.array([], pa.int64())], ["doc_id", "item_id", "edits", "start", "end"])
+                ["doc_id", "item_id", "edits", "start", "end"])
 
     return run
 

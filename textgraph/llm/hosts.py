@@ -20,7 +20,7 @@ from textgraph.session import checkpoint_dir
 SALTS = 8
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>:]+)"""
+_LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
 @dataclass(frozen=True)

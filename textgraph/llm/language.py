@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.llm.batches import texts_of
@@ -23,9 +23,8 @@ from textgraph.session import checkpoint_dir
 #: Characters in the longest n-grams; words are read with a space at either end.
 LONGEST = 5
 
-#: A word or n-gram is known if it makes up at least this share of a language's, so no
-#: language can have more than 1 / RAREST of either, however large the corpus.
-RAREST = 1e-5
+#: Texts of each language that training reads at most; every word in them is learned.
+TRAINING_TEXTS = 1_000
 
 #: Unseen words whose scores a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
@@ -79,13 +78,16 @@ class LanguageModel:
         return self.languages[best], float(1 / (10 ** (mean - mean[best])).sum())
 
 
-def train_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Count the words of all rows of ``docs`` that name a language.
+def train_languages(docs: DataFrame, texts: int = TRAINING_TEXTS, lang_col: str = "lang", id_col: str = "doc_id",
+                    text_col: str = "text") -> LanguageModel:
+    """Count the words of up to ``texts`` rows of each language in ``docs``, picked by a hash of the id.
 
     Null texts and rows without a language add nothing; without any words, the model knows
-    no language and answers "und" for every text.
+    no language and answers "und" for every text. Repeated rows count each.
     """
-    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
+    named = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("order"))
+    pick = Window.partitionBy("lang").orderBy("order", "text")
+    rows = named.where("lang is not null and text is not null").withColumn("place", F.row_number().over(pick)).where(F.col("place") <= texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +100,7 @@ def train_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
                      pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
 
     checkpoint_dir(docs.sparkSession)
-    words = (rows.mapInArrow(count, "lang string, word string, n bigint")
+    words = (rows.select("lang", "text").mapInArrow(count, "lang string, word string, n bigint")
              .groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint())
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
     grams = []
@@ -110,16 +112,15 @@ def train_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     gram_totals = counted.groupBy("lang", F.length("gram").alias("size")).agg(F.sum("n").alias("total"))
     share = F.log10(F.col("n") / F.col("total")).cast("float").alias("score")
-    known = (words.join(totals, "lang").where(F.col("n") >= RAREST * F.col("total")).select("lang", F.col("word").alias("entry"), share)
-             .unionByName(counted.withColumn("size", F.length("gram")).join(gram_totals, ["lang", "size"])
-                          .where(F.col("n") >= RAREST * F.col("total"))
+    known = (words.join(F.broadcast(totals), "lang").select("lang", F.col("word").alias("entry"), share)
+             .unionByName(counted.withColumn("size", F.length("gram")).join(F.broadcast(gram_totals), ["lang", "size"])
                           .select("lang", F.concat(F.lit("\t"), F.col("gram")).alias("entry"), share)))
-    found = known.toArrow()  # at most 6 / RAREST short rows for each language
+    found = known.toArrow()  # the vocabulary of the texts picked
     languages = sorted(set(found["lang"].to_pylist()))
     entries = found["entry"].to_pylist()
     table_rows = {entry: i for i, entry in enumerate(dict.fromkeys(entries))}
     # A language without an entry scores a little below the rarest known one.
-    table = np.full((len(table_rows), len(languages)), np.log10(RAREST) - 1, np.float32)
+    table = np.full((len(table_rows), len(languages)), min(found["score"].to_numpy(), default=0) - 1, np.float32)
     if languages:
         of_language = {lang: i for i, lang in enumerate(languages)}
         table[[table_rows[e] for e in entries], [of_language[x] for x in found["lang"].to_pylist()]] = found["score"].to_numpy()

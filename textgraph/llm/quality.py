@@ -1,7 +1,8 @@
 """A text-quality classifier that learns from trusted good texts and unlabelled ones.
 
-Texts marked good are positives; everything else is a mixture of good and bad. With the
-share of good texts (the class prior) known, the risk of calling a bad text good follows
+Texts marked good are positives; everything else is a mixture of good and bad. The share of
+good texts in it (the class prior) is estimated: where a stretch of scores holds positives
+only, the mixture has that share of them. The risk of calling a bad text good then follows
 from the mixture minus the positives' part in it. That difference can go below zero when
 a model fits too closely, so it is held at zero (the non-negative risk).
 """
@@ -88,27 +89,48 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return QualityModel(centre, scale, theta[:-1], float(theta[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among ``unlabelled``, from the features of both.
+
+    Models fitted to either half of the rows score the other. For the top scores down to any
+    threshold, the part of the unlabelled there over the part of the positives there is at
+    least the share sought, and close to it where no negative is. The threshold is the one
+    with the least ratio after an allowance for chance. The result is a standard error below
+    the mean of both halves, as too high a share would let bad texts pass. Under 20 rows of
+    either kind give 0.5.
+    """
+    if min(len(positive), len(unlabelled)) < 20:
+        return 0.5
+    ratios = []
+    for half in (0, 1):
+        model = fit_non_negative(positive[half::2], unlabelled[half::2], 0.5)
+        p, u = (np.sort(((x[1 - half::2] - model.centre) / model.scale) @ model.weights) for x in (positive, unlabelled))
+        of_positive = 1 - np.searchsorted(p, p) / len(p)
+        of_unlabelled = 1 - np.searchsorted(u, p) / len(u)
+        chance = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (p, u))  # both parts are that exact in 19 of 20 cases
+        best = ((of_unlabelled + chance) / of_positive).argmin()
+        ratios.append(min(of_unlabelled[best] / of_positive[best], 1.0))
+    share = float(np.mean(ratios))
+    return max(share - np.sqrt(share * (1 - share) / len(unlabelled)), 0.01)
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAINING_ROWS,
                   id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Fit the classifier on rows outside the held-out fifth.
 
     Positives are ``sample_rows`` documents marked 1 in ``labels`` (``doc_id, quality``),
     and the unlabelled texts are about as many documents of any kind, both picked by a
-    hash of the id. The class prior is the share of ones among all marks outside the
-    held-out fifth. Without marks or documents, the model gives every text the score 0.5.
+    hash of the id. Other marks are not used: the class prior is estimated from the two.
+    Without positives or documents, the model gives every text the score 0.5. Null texts
+    count as empty ones, repeated rows each.
     """
     marks = (labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("mark"))
-             .where(F.col("id").isNotNull() & F.col("mark").isNotNull() & ~held_out("id")))
-    prior = marks.agg(F.avg("mark")).first()[0]
-    total = docs.count()
-    if not prior or not total:
-        width = len(features(""))
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+             .where(F.col("id").isNotNull() & (F.col("mark") == 1) & ~held_out("id")))
+    share = min(1.0, sample_rows / max(docs.count(), 1))
     order = F.xxhash64(F.col("id").cast("string"))
-    trusted = (marks.where(F.col("mark") == 1).select("id").distinct().orderBy(order, "id").limit(sample_rows)
+    trusted = (marks.select("id").distinct().orderBy(order, "id").limit(sample_rows)
                .withColumn("trusted", F.lit(True)))
-    drawn = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("unlabelled")), F.lit(1_000_000)) \
-        < int(1_000_000 * min(1.0, sample_rows / total))
+    drawn = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("unlabelled")), F.lit(1 << 53)) < share * (1 << 53)
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(~held_out("id"))
             .join(F.broadcast(trusted), "id", "left")  # at most sample_rows ids
             .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"), drawn.alias("drawn"))
@@ -124,8 +146,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAININ
     positive = np.array([r.seen for r in found if r.trusted])
     unlabelled = np.array([r.seen for r in found if r.drawn])
     if not len(positive) or not len(unlabelled):
-        return train_quality(docs.limit(0), labels, sample_rows, id_col, text_col)
-    return fit_non_negative(positive, unlabelled, float(prior))
+        width = len(features(""))
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    return fit_non_negative(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,5 +165,5 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 def keep_accepted(docs: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM,
                   text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``accepted_from``, columns unchanged."""
+    """The rows of ``docs`` whose text scores at least ``accepted_from``, columns unchanged; null texts score as empty ones."""
     return keep_rows(docs, text_col, lambda texts: (model.scores(texts) >= accepted_from).tolist())
