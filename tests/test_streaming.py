@@ -125,3 +125,33 @@ def test_windowed_run_times_ignores_late_records(spark, tmp_path):
     got = sorted((r.window_start.hour, r.runs, r.mean_time, r.max_time)
                  for r in final_windows(spark, str(tmp_path / "w"), batch).collect())
     assert got == [(0, 2, 15.0, 20.0), (5, 1, 5.0, 5.0)]
+
+
+def test_recommendations_follow_changed_lists(spark, tmp_path):
+    import random
+    import pyarrow as pa
+    from tests.plain_models import parse_line, recommend
+    from textgraph.streaming.recommendations import current_recommendations, start_recommendation_stream
+    # Made-up friend lists: users send theirs again and again, with friends added, removed and repeated.
+    pick = random.Random(4)
+    lines = [f"{pick.randrange(12)}\t{','.join(str(pick.randrange(16)) for _ in range(pick.choice([0, 2, 4, 9])))}" for _ in range(60)]
+    lines[7:9] = ["x\t1,2", ""]
+    table = pa.table({"line_id": list(range(60)), "source": ["s"] * 60, "line": lines})
+    incoming, ends = tmp_path / "incoming", [5, 6, 20, 45, 60]
+    incoming.mkdir()
+    for i, (start, end) in enumerate(zip([0, *ends], ends)):
+        pq.write_table(table.slice(start, end - start), incoming / f"part-{i}.parquet")
+        if i == 3:  # lines that arrive again, an outdated one among them
+            pq.write_table(table.slice(0, 30), incoming / "sent-again.parquet")
+        source = stream_parquet(spark, str(incoming), TABLE_SCHEMAS["friend_lines"], 1)
+        _run(start_recommendation_stream(source, str(tmp_path / "tables"), str(tmp_path / "ckpt"), compact_every=3))
+        last = {row[0]: row for row in map(parse_line, lines[:end]) if row}
+        found = {r.user_id: r.recommendations for r in current_recommendations(spark, str(tmp_path / "tables")).collect()}
+        assert found == recommend(last.values())
+
+
+def test_unchanged_friends_are_not_paired_again(spark):
+    from textgraph.streaming.recommendations import changed_pairs
+    rows = spark.createDataFrame([(1, [2, 3, 4, 5], [2, 3, 4, 6]), (7, [8, 9], [9, 8])], "user_id BIGINT, old ARRAY<BIGINT>, friends ARRAY<BIGINT>")
+    assert {tuple(r) for r in changed_pairs(rows).collect()} == {
+        (1, 5, 0, -1), (1, 6, 0, 1), *((x, 5, -1, 0) for x in (2, 3, 4)), *((x, 6, 1, 0) for x in (2, 3, 4))}

@@ -188,10 +188,20 @@ def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
     limit before the shuffle) ranks them, so the user universe needs no separate
     distinct and join.
     """
-    id_type = adj.schema["user_id"].dataType
-    rows = evidence_rows(friend_tiles(adj, block), id_type, block)
+    rows = evidence_rows(friend_tiles(adj, block), adj.schema["user_id"].dataType, block)
     pairs = rows.groupBy("a", "b").agg(F.count_if(F.col("is_friend") == F.lit(False)).alias("mutual"),
                                        F.bool_or("is_friend").alias("_blocked"))
+    return recommend_from_pairs(pairs, k, order)
+
+
+def recommend_from_pairs(pairs: DataFrame, k: int = 10, order: Callable[[Column], Column] = _natural,
+                         only: DataFrame | None = None) -> DataFrame:
+    """``user_id, recommendations`` from one row per pair: ``a, b, mutual, _blocked``.
+
+    Friends are blocked pairs, and a list owner is a row whose ``b`` is null. With ``only``,
+    a table of distinct ``user_id``, just those users are ranked.
+    """
+    id_type = pairs.schema["a"].dataType
     a, b, m = F.col("a"), F.col("b"), F.col("mutual")
 
     def entry(user, cand, score):
@@ -204,6 +214,8 @@ def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
                .when((m > 0) & (a == b), F.array(entry(a, b, m)))
                .when(m > 0, F.array(entry(a, b, m), entry(b, a, m))))
     scored = pairs.select(F.explode(emitted).alias("_e")).select("_e.*")
+    if only is not None:
+        scored = scored.join(only, "user_id", "left_semi")
     w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc_nulls_last(),
                                               order(F.col("candidate")).asc_nulls_last())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

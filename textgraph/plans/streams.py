@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textgraph.plans.sql_common import ADJACENCY_CTE
 from textgraph.session import work_dir
 from textgraph.sources.tables import load_table
+from textgraph.streaming.recommendations import current_recommendations, start_recommendation_stream
 from textgraph.streaming.records import run_records_upsert
 from textgraph.streaming.sources import stream_table
 from textgraph.streaming.windows import (WINDOW_SCHEMA, final_windows, start_closed_run_times, start_windowed_run_times,
@@ -48,6 +50,20 @@ def windowed_run_times_emitted(spark: SparkSession, folder: str) -> DataFrame:
     return with_closing_times(emitted, load_table(spark, folder, "run_records"))
 
 
+def streaming_friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone's recommendations kept current while friend lists arrive and replace earlier ones."""
+    base = work_dir(spark, "streaming-recommendations")
+    start_recommendation_stream(stream_table(spark, folder, "friend_lines"), f"{base}/tables", f"{base}/checkpoint").awaitTermination()
+    return current_recommendations(spark, f"{base}/tables")
+
+
+#: The adjacency tables with only the last list of each user.
+_LAST_LISTS = ADJACENCY_CTE.replace("adj AS (", "adj_all AS (", 1).replace("adj_e AS (", """adj AS (
+  SELECT * FROM adj_all QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_id DESC) = 1),
+adj_e AS (""", 1)
+
+STREAMING_FRIEND_RECOMMENDATIONS_SQL = f"WITH {_LAST_LISTS} SELECT user_id, recommendations FROM adj_recs"
+
 WINDOWED_RUN_TIMES_SQL = """WITH r AS (
   SELECT *, date_trunc('hour', started_at) AS window_start FROM run_records
   WHERE success AND execution_time_seconds IS NOT NULL)
