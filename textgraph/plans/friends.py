@@ -8,6 +8,8 @@ files: parse adjacency lines, compute recommendations, write them as sorted
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from textgraph.operators import cohort as C
 from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
+from textgraph.operators.communities import find_communities, modularity
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
 from textgraph.session import checkpoint_dir, work_dir
 from textgraph.sinks.text import write_cohort_report, write_recommendations
@@ -170,6 +173,14 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return GA.backtest_recommendations(edges)
 
 
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities whose members are friends mostly among themselves; their modularity is logged."""
+    _, edges, users = _edges_users(spark, folder)
+    communities = find_communities(edges, users).checkpoint()
+    logging.getLogger(__name__).info("modularity of the communities: %s", modularity(edges, communities))
+    return communities
+
+
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended ids every two chosen users share."""
     cohort = _cohort(spark, folder)
