@@ -206,3 +206,35 @@ def latest_records(records: DataFrame) -> DataFrame:
     cols = records.columns
     latest = records.groupBy("run_id").agg(F.max_by(F.struct(*cols), "recorded_at").alias("r"))
     return latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def failure_history(logs: DataFrame) -> DataFrame:
+    """Every failed run with the last success before it in its series, and how many have failed in a row.
+
+    A series holds the runs of one method on one file, by start and id. It is gone through
+    day by day: each day's own runs are put in order, then one row per day carries the last
+    success and the failures since over to later days, so a long series is not one task's work.
+    Output: ``run_id, dataset, method, started_at, last_success_id, last_success_at,
+    last_success_seconds, failures_in_row``.
+    """
+    first, ok = _time_and_success()
+    series = ["dataset", "method"]
+    runs = logs.select("run_id", *series, "started_at", F.to_date("started_at").alias("day"), ok.alias("ok"), first.alias("seconds"))
+    so_far = Window.partitionBy(*series, "day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    failed = F.count_if(~F.col("ok"))
+    # A success remembers how many failures the day had by then; later ones are those in a row.
+    success = F.struct("run_id", "started_at", "seconds", "failed")
+    placed = runs.withColumn("failed", failed.over(so_far)).withColumn("last", F.last(F.when(F.col("ok"), success), True).over(so_far))
+    days = placed.groupBy(*series, "day").agg(F.max("failed").alias("failed"), F.max_by("last", F.struct("started_at", "run_id")).alias("last"))
+    by_day = Window.partitionBy(*series).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("failed").over(earlier), F.lit(0))
+    carried = (days.withColumn("before", before)
+               .withColumn("last", F.when(F.col("last").isNotNull(), F.struct("last.run_id", "last.started_at", "last.seconds", (F.col("before") + F.col("last.failed")).alias("failed"))))
+               .select(*series, "day", "before", F.last("last", True).over(earlier).alias("carried")))
+    here, there = F.col("last"), F.col("carried")
+    known = lambda name: F.coalesce(here[name], there[name])
+    in_row = F.when(here.isNotNull(), F.col("failed") - here["failed"]).otherwise(F.col("before") + F.col("failed") - F.coalesce(there["failed"], F.lit(0)))
+    return (placed.where(~F.col("ok")).join(carried, [*series, "day"])
+            .select("run_id", *series, "started_at", known("run_id").alias("last_success_id"), known("started_at").alias("last_success_at"),
+                    known("seconds").alias("last_success_seconds"), in_row.cast("bigint").alias("failures_in_row")))

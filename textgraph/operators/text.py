@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import MODES, is_blank, tokens
+from textgraph.operators.spread import join_hubs
+from textgraph.session import stored
 
 
 def tokenize(df: DataFrame, col: str = "text", mode: str = "unicode", keep: list[str] | None = None) -> DataFrame:
@@ -151,3 +153,26 @@ def approx_top_words(df: DataFrame, k: int = 100, col: str = "text", tracked: in
     """
     top = tokenize(df, col, "unicode").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("estimated_count"))
+
+
+def collocations(df: DataFrame, k: int = 100, col: str = "text", mode: str = "unicode") -> DataFrame:
+    """The ``k`` two-word phrases whose words follow each other far more often than by chance.
+
+    Columns: ``rank, first, second, count, score``. Neighbouring words of one text form a pair. The score is
+    the log-likelihood ratio of the pair's 2 x 2 table (first word or not, second word or not),
+    rounded to 3 decimals; ties go to the smaller words. Phrases that occur once, or not more
+    often than chance, are left out.
+    """
+    words = df.select(tokens(col, mode).alias("w")).where(F.size("w") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second"))).alias("p"))
+    counted = stored(pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("count")), "word-pairs")
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    starts = counted.groupBy("first").agg(F.sum("count").alias("f"))
+    ends = counted.groupBy("second").agg(F.sum("count").alias("s"))
+    n, f, s = (F.col(c).cast("double") for c in ("count", "f", "s"))
+    found = join_hubs(join_hubs(counted.where(F.col("count") > 1), starts, "first", "second"), ends, "second", "first").where(n * total > f * s)
+    part = lambda seen, row, column: F.when(seen > 0, seen * F.log(seen * total / (row * column))).otherwise(0.0)
+    ratio = part(n, f, s) + part(f - n, f, total - s) + part(s - n, total - f, s) + part(total - f - s + n, total - f, total - s)
+    order = [F.desc("score"), "first", "second"]
+    best = found.select("first", "second", "count", F.round(2 * ratio, 3).alias("score")).orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "first", "second", "count", "score")

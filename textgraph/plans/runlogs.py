@@ -118,6 +118,11 @@ def failure_signatures(spark: SparkSession, folder: str) -> DataFrame:
     return R.failure_signatures(_logs(spark, folder))
 
 
+def failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For every failed run: the last good run of its method on its file, and how many failed in a row since."""
+    return R.failure_history(_logs(spark, folder))
+
+
 def log_timing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-method summary statistics of successful runs, straight from captured output."""
     return R.timing_summary(R.runs_from_logs(_logs(spark, folder)))
@@ -238,6 +243,14 @@ f AS (SELECT run_id, method, exit_code,
 SELECT method, exit_code, signature, count(*) AS runs, min(run_id) AS example_run_id
 FROM f GROUP BY 1, 2, 3"""
 
+FAILURE_HISTORY_SQL = f"""WITH {RUNS_FROM_LOGS_CTE},
+o AS (SELECT r.*, l.started_at AS at, row_number() OVER (PARTITION BY r.dataset, r.method ORDER BY l.started_at, r.run_id) AS place
+      FROM recs r JOIN run_outputs l USING (run_id)),
+p AS (SELECT *, max(CASE WHEN success THEN place END) OVER (PARTITION BY dataset, method ORDER BY place) AS last FROM o)
+SELECT p.run_id, p.dataset, p.method, p.at AS started_at, s.run_id AS last_success_id, s.at AS last_success_at,
+       s.execution_time_seconds AS last_success_seconds, p.place - coalesce(p.last, 0) AS failures_in_row
+FROM p LEFT JOIN o s ON s.dataset = p.dataset AND s.method = p.method AND s.place = p.last WHERE NOT p.success"""
+
 LOG_TIMING_SUMMARY_SQL = f"""WITH {RUNS_FROM_LOGS_CTE}
 SELECT method, count(*) AS runs, avg(execution_time_seconds) AS mean,
        quantile_cont(execution_time_seconds, 0.5) AS median, stddev_pop(execution_time_seconds) AS std,

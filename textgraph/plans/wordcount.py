@@ -136,6 +136,11 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return T.approx_top_words(_lines(spark, folder), 100)
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred two-word phrases whose words follow each other far more often than by chance."""
+    return T.collocations(_lines(spark, folder))
+
+
 def tuple_style_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``word, count, line``: the exact tuple-style output line of every word."""
     counts = T.word_count(_lines(spark, folder), "text", "unicode")
@@ -151,6 +156,17 @@ _SPACE_TOKENS = "string_split(text, ' ')"
 WORD_COUNT_UNICODE_SQL = f"""SELECT word, count(*) AS count
 FROM (SELECT unnest({_UNICODE_TOKENS}) AS word FROM text_lines) GROUP BY word"""
 
+COLLOCATIONS_SQL = f"""WITH t AS (SELECT {_UNICODE_TOKENS} AS w FROM text_lines),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM t WHERE len(w) > 1),
+c AS (SELECT p[1] AS first, p[2] AS second, count(*)::DOUBLE AS n FROM p GROUP BY 1, 2),
+m AS (SELECT *, sum(n) OVER (PARTITION BY first) AS f, sum(n) OVER (PARTITION BY second) AS s, sum(n) OVER () AS total FROM c),
+cells AS (SELECT first, second, n AS count, unnest([n, f - n, s - n, total - f - s + n]) AS o,
+                 unnest([f * s, f * (total - s), (total - f) * s, (total - f) * (total - s)]) / total AS e
+          FROM m WHERE n > 1 AND n * total > f * s),
+r AS (SELECT first, second, count, round(2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END), 3) AS score FROM cells GROUP BY 1, 2, 3)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first, second) AS INTEGER) AS rank, first, second, CAST(count AS BIGINT) AS count, score
+FROM r ORDER BY rank LIMIT 100"""
+
 WORD_COUNT_ASCII_SQL = f"""SELECT word, count(*) AS count
 FROM (SELECT unnest({_ASCII_TOKENS}) AS word FROM text_lines) GROUP BY word"""
 
