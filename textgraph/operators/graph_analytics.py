@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textgraph.functions.ids import hash_bucket, pair_key
 from textgraph.operators.graph import count_evidence, rank_candidates, symmetrize
 from textgraph.operators.spread import join_hubs, keep_where, list_pairs, pairs_within_groups
-from textgraph.session import checkpoint_dir
+from textgraph.session import checkpoint_dir, stored
 
 
 def listed_pairs(adj: DataFrame) -> DataFrame:
@@ -113,6 +113,30 @@ def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataF
             .select("user_id", F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach")))
 
 
+def degrees_of_separation(edges: DataFrame, users: DataFrame, steps: int = 6, precision: int = 11) -> DataFrame:
+    """``steps, pairs, share``: how many pairs of users are within 1 to ``steps`` steps of friendship.
+
+    Every user keeps a sketch of the people within reach, and each step merges the sketches
+    of its friends into it, so a step costs one pass over the friendships however many
+    people are reached. Sketches have 2^``precision`` cells, for a standard error of about
+    2.3% at 11. One step is exact. ``share`` is the part of all pairs of users, null if there are none.
+    """
+    spark = edges.sparkSession
+    total = users.count()
+    all_pairs = total * (total - 1) / 2
+    pairs = [edges.count() / 2]
+    reach = edges.select("u").distinct().groupBy("u").agg(F.hll_sketch_agg("u", F.lit(precision)).alias("near"))
+    with_self = edges.select("u", "v").unionByName(edges.select("u", F.col("u").alias("v")).distinct())
+    for step in range(1, steps + 1 if pairs[0] else 1):
+        reach = stored(join_hubs(with_self, reach.withColumnRenamed("u", "v"), "v", "u").groupBy("u").agg(F.hll_union_agg("near").alias("near")), "reach")
+        if step > 1:
+            found = reach.agg(F.sum(F.hll_sketch_estimate("near") - 1)).first()[0] / 2
+            pairs.append(float(min(max(found, pairs[-1]), all_pairs)))  # estimates may waver, reach only grows
+    pairs += pairs[-1:] * (steps - len(pairs))
+    rows = [(i + 1, n, n / all_pairs if all_pairs else None) for i, n in enumerate(pairs)]
+    return spark.createDataFrame(rows, "steps INT, pairs DOUBLE, share DOUBLE")
+
+
 def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, block: int = 256) -> DataFrame:
     """``k, recommended, hits, precision, recall``: how well recommendations foresee hidden friendships.
 

@@ -181,6 +181,12 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities
 
 
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all pairs of users within one to six steps of friendship, from sketches."""
+    _, edges, users = _edges_users(spark, folder)
+    return GA.degrees_of_separation(edges, users)
+
+
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended ids every two chosen users share."""
     cohort = _cohort(spark, folder)
