@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.llm.batches import texts_of
@@ -23,7 +23,7 @@ from textgraph.session import checkpoint_dir
 #: Characters in the longest n-grams; words are read with a space at either end.
 LONGEST = 5
 
-#: Texts of each language that training reads at most; every word in them is learned.
+#: Texts of each language that training reads, or all if it has fewer; every word in them is learned.
 TRAINING_TEXTS = 1_000
 
 #: Unseen words whose scores a worker remembers before it starts afresh.
@@ -80,14 +80,15 @@ class LanguageModel:
 
 def train_languages(docs: DataFrame, texts: int = TRAINING_TEXTS, lang_col: str = "lang", id_col: str = "doc_id",
                     text_col: str = "text") -> LanguageModel:
-    """Count the words of up to ``texts`` rows of each language in ``docs``, picked by a hash of the id.
+    """Count the words of about ``texts`` rows of each language in ``docs``, picked by a hash of the id.
 
     Null texts and rows without a language add nothing; without any words, the model knows
     no language and answers "und" for every text. Repeated rows count each.
     """
-    named = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("order"))
-    pick = Window.partitionBy("lang").orderBy("order", "text")
-    rows = named.where("lang is not null and text is not null").withColumn("place", F.row_number().over(pick)).where(F.col("place") <= texts)
+    named = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).cast("string").alias("id")).where("lang is not null")
+    share = named.groupBy("lang").agg((F.lit(texts) / F.count(F.lit(1))).alias("share"))  # one row for each language
+    drawn = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 53)) < F.col("share") * (1 << 53)
+    rows = named.join(F.broadcast(share), "lang").where(drawn & F.col("text").isNotNull())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
