@@ -72,7 +72,7 @@ def test_neighbours_of_many_vectors(spark):
 def test_neighbour_tasks_are_bounded_when_all_rows_ask(spark, monkeypatch):
     rng = np.random.default_rng(6)
     vectors = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(1_200)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
-    ask = lambda: sorted(map(tuple, neighbours.nearest_neighbours(vectors, F.lit(True), k=3, pivots=4, probes=4, rerank=1.0).collect()))
+    ask = lambda: sorted(map(tuple, neighbours.nearest_neighbours(vectors, F.lit(True), k=3, pivots=4, probes=4, reach=16).collect()))
     whole, orders = ask(), neighbours.orders
 
     def bounded(points, pivots):
@@ -89,6 +89,26 @@ def test_neighbour_tasks_are_bounded_when_all_rows_ask(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_clustered_vectors_are_found_in_a_small_part_of_the_table(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(100, 32))[rng.integers(0, 100, 6_000)] + rng.normal(size=(6_000, 32)) * 0.3
+    pivots, sample = points[:128], points[:3_000]
+    probes, reach = neighbours.measured_settings(sample, pivots, 32, 10, 0.96)
+    order = neighbours.orders(points, pivots)
+    places = np.argsort(order, axis=1).astype(np.int16).T.copy()
+    read = [places[order[:, 0], i] < probes for i in range(0, 6_000, 100)]
+    compared = [r & (neighbours.footrules(places, order[i, :32]) <= reach) for i, r in zip(range(0, 6_000, 100), read)]
+    assert np.mean(read) < 0.2 and np.mean(compared) < 0.05
+
+    monkeypatch.setattr(neighbours, "SAMPLE", 3_000)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    true = {i: set(np.argsort(((points - points[i]) ** 2).sum(1))[1:11].tolist()) for i in range(0, 6_000, 100)}
+    assert np.mean([len(true[i] & found[i]) / 10 for i in true]) >= 0.9
+
+
 def test_verdicts_of_pages(spark):
     link = '<a href="http://{}/x">'
     rows = [(1, "http://Good.org/a?b", link.format("friend.net")), (2, "https://friend.net", None), (3, "x://a.com/bad/1", ""),
