@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import WS
 from textgraph.operators import quality as Q
+from textgraph.operators import resampling
 from textgraph.operators import runs as R
 from textgraph.functions.text import tokens
 from textgraph.sinks.text import write_runs, write_summary
@@ -168,6 +169,11 @@ def speedups(spark: SparkSession, folder: str) -> DataFrame:
     return R.speedups(_records(spark, folder))
 
 
+def speedup_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Speedups from the current row of each run, with 95% confidence intervals."""
+    return resampling.speedup_intervals(R.latest_records(_records(spark, folder)))
+
+
 def speedups_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """How many times faster each method is than each other method on each input file."""
     return R.speedups_by_dataset(_records(spark, folder))
