@@ -6,6 +6,8 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from textgraph.operators.runs import latest_records
 from textgraph.plans import friends as FP
 from textgraph.plans import runlogs as RP
@@ -214,14 +216,15 @@ def test_word_count_files_with_style_and_file_tags(spark, tmp_path):
 
 def test_each_input_file_gets_its_own_word_counts(spark, tmp_path):
     # Made-up text files; two have the same name in different folders.
-    for name, text in [("one/a.txt", "b a b\n"), ("two/a.txt", "c\n"), ("two/A b.txt", "z\ty\n")]:
+    for name, text in [("one/a.txt", "b a b\n"), ("two/a.txt", "c\n"), ("two/A b.txt", "z\ty\n"),
+                       ("two/only blanks, 1%.txt", " \n"), ("two/empty.txt", "")]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     inputs = [str(tmp_path / "one"), str(tmp_path / "two")]
     for _ in range(2):  # the second run replaces the first one's output
         WP.word_count_per_file_job(spark, inputs, str(tmp_path / "out"))
         found = sorted(tuple(_parts(d)) for d in glob.glob(str(tmp_path / "out" / "file=*")))
-        assert found == [("a\t1", "b\t2"), ("c\t1",), ("y\t1", "z\t1")]
+        assert found == [(), (), ("a\t1", "b\t2"), ("c\t1",), ("y\t1", "z\t1")]
 
 
 def test_recommendation_files_replace_earlier_ones(spark, tmp_path):
@@ -238,6 +241,22 @@ def test_recommendation_files_replace_earlier_ones(spark, tmp_path):
                    ("report_recommendations.txt", 3, 46, "User 30: 7,8")]
 
 
+def test_lines_have_the_same_place_in_part_files_as_in_one_file(spark, tmp_path):
+    from textgraph.sources.text import written_lines
+    recs = spark.range(500).select(F.col("id").alias("user_id"), F.array_repeat("id", (F.col("id") % 7).cast("int")).alias("recommendations"))
+    cohort = spark.createDataFrame([(1, 30), (2, 7)], "position INT, user_id BIGINT")
+    texts = []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few lines fit one part
+    try:
+        for single_file in (True, False):
+            paths = FP.write_recommendation_files(recs, cohort, str(tmp_path / str(single_file)), single_file=single_file)
+            texts.append(sorted(tuple(r) for r in written_lines(spark, paths).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{paths[0]}/part-*")) > 1
+    assert texts[0] == texts[1] and len(texts[0]) == 502
+
+
 def test_places_of_lines_in_a_file_read_in_splits(spark, tmp_path):
     from textgraph.sources.text import written_lines
     lines = [f"line {i} " + "é" * (i % 7) for i in range(3_000)]

@@ -15,6 +15,10 @@ BLOCK = 1_000_000
 #: Times drawn in one step, which bounds the memory of a task.
 DRAWS = 4_000_000
 
+#: Times drawn in all, unless that gives fewer resamples than ``LEAST`` or more than ``MOST``.
+#: The speedups of a few runs lie on few steps, and only many resamples tell these apart.
+ALL_DRAWS, LEAST, MOST = 200_000_000, 5_000, 20_000
+
 
 def _random(method: str, *place: int) -> np.random.Generator:
     """Random numbers that depend on the method and block alone, not on tasks or row order."""
@@ -54,18 +58,21 @@ def resampled_means(times: DataFrame, resamples: int) -> DataFrame:
     return parts.groupBy("method", "resample").agg(mean.alias("mean"))
 
 
-def speedup_intervals(runs: DataFrame, level: float = 0.95, resamples: int = 5_000) -> DataFrame:
+def speedup_intervals(runs: DataFrame, level: float = 0.95, resamples: int | None = None) -> DataFrame:
     """How many times faster each method is than each other, with a bootstrap interval.
 
     Uses successful runs with a finite time above 0. Output: ``method, other, runs,
     other_runs, speedup, low, high``, one row per ordered pair of different methods.
     ``speedup`` is the mean time of ``other`` over that of ``method``; ``low`` and ``high``
-    enclose the middle ``level`` of the speedups found in ``resamples`` resamples.
+    enclose the middle ``level`` of the speedups found in ``resamples`` resamples, by default
+    5,000 or, with fewer than 40,000 runs, up to 20,000.
     """
     seconds = F.col("execution_time_seconds")
     times = (runs.where(F.col("success") & (seconds > 0) & (seconds < float("inf")))
              .select("run_id", "method", seconds.cast("double").alias("seconds")))
     actual = times.groupBy("method").agg(F.count(F.lit(1)).alias("runs"), F.avg("seconds").alias("actual"))
+    if resamples is None:
+        resamples = min(MOST, max(LEAST, ALL_DRAWS // max(1, times.count())))
     means = resampled_means(times, resamples).join(F.broadcast(actual), "method")
     others = means.select("resample", *[F.col(c).alias(f"other_{c}") for c in ("method", "runs", "actual", "mean")])
     tails = F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2))

@@ -72,11 +72,14 @@ def recommend_job(spark: SparkSession, inputs, out_dir: str, cohort_ids: list[in
     return recs
 
 
-def write_recommendation_files(recs: DataFrame, cohort: DataFrame, out_dir: str) -> list[str]:
-    """Everyone's recommendations and the cohort's report as one text file each, replacing earlier ones."""
+def write_recommendation_files(recs: DataFrame, cohort: DataFrame, out_dir: str, single_file: bool = True) -> list[str]:
+    """Everyone's recommendations and the cohort's report as one text file each, replacing earlier ones.
+
+    Without ``single_file`` each is a folder of ordered part files, written in parallel.
+    """
     paths = [f"{out_dir}/friend_recommendations.txt", f"{out_dir}/report_recommendations.txt"]
-    write_recommendations(recs, paths[0], single_file=True)
-    write_cohort_report(C.cohort_report(recs, cohort), paths[1])
+    write_recommendations(recs, paths[0], single_file=single_file)
+    write_cohort_report(C.cohort_report(recs, cohort), paths[1], single_file=single_file)
     return paths
 
 
@@ -161,10 +164,14 @@ def cohort_report_text_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the two text files that the recommendation job writes, with its place in bytes."""
+    """Every line of the two texts that the recommendation job writes, with its place in bytes.
+
+    The texts are left in their part files, so no process has to copy all lines.
+    """
     checkpoint_dir(spark)
-    recs = G.recommend_friends(_adj(spark, folder), 10).checkpoint()  # read for both files
-    return written_lines(spark, write_recommendation_files(recs, _cohort(spark, folder), work_dir(spark, "recommendation-files")))
+    recs = G.recommend_friends(_adj(spark, folder), 10).checkpoint()  # read for both texts
+    out_dir = work_dir(spark, "recommendation-files")
+    return written_lines(spark, write_recommendation_files(recs, _cohort(spark, folder), out_dir, single_file=False))
 
 
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:

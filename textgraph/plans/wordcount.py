@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textgraph.functions.text import WS, python_tuple_repr
 from textgraph.operators import text as T
-from textgraph.sinks.text import format_word_counts, write_lines, write_word_counts
+from textgraph.sinks.text import add_missing_folders, format_word_counts, write_lines, write_word_counts
 from textgraph.sources.tables import load_table
 from textgraph.sources.text import read_text
 
@@ -53,12 +53,18 @@ def word_count_per_file_job(spark: SparkSession, inputs, output: str) -> DataFra
     """Count the words of many text files at once, each file's counts in a folder of its own.
 
     The folders are named ``file=<escaped path>`` and hold ``w<TAB>3`` lines sorted by word;
-    earlier output is replaced. A file without words has no folder. Returns the counts.
+    earlier output is replaced. The folder of a file without words is empty. Returns the counts.
     """
-    lines = spark.read.schema("text STRING").text(inputs).select(F.col("_metadata.file_path").alias("file"), "text")
+    texts = spark.read.schema("text STRING").text(inputs)
+    lines = texts.select(F.col("_metadata.file_path").alias("file"), "text")
     counts = T.word_count(lines, "text", "ascii", by=["file"])
     formatted = format_word_counts(counts, "tsv", keep=["file"])
     write_lines(formatted, output, order=["file", "word"], partition_by=["file"])
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path
+    # Read back from its text, a path has the form that the column of file paths gives it.
+    files = [hpath(hpath(jvm.java.net.URI(f)).toString()).toUri().toString() for f in texts.inputFiles()]
+    add_missing_folders(spark, output, "file", files)
     return counts
 
 

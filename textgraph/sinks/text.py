@@ -10,6 +10,7 @@ global order. ``single_file`` then concatenates the ordered parts into one file.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -151,17 +152,20 @@ def write_pair_evidence(evidence: DataFrame, path: str) -> None:
     write_lines(format_pair_evidence(evidence), path)
 
 
+def add_missing_folders(spark: SparkSession, path: str, column: str, values: Iterable) -> None:
+    """Give every value without lines an empty ``column=<value>`` folder in partitioned output."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder_name = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for value in values:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{folder_name(column, str(value))}")
+        folder.getFileSystem(conf).mkdirs(folder)
+
+
 def write_pair_counts(shards: DataFrame, path: str, buckets: int = 6) -> None:
     """Pair counts ``pair_key, mutual, bucket`` as lines in one ``bucket=<n>`` folder per bucket."""
     write_lines(format_pair_counts(shards), path, partition_by=["bucket"])
-    spark = shards.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for b in range(buckets):
-        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/bucket={b}")
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            fs.mkdirs(folder)
+    add_missing_folders(shards.sparkSession, path, "bucket", range(buckets))
 
 
 def write_scored_lists(lists: DataFrame, path: str) -> None:
@@ -176,10 +180,10 @@ def write_recommendations(recs: DataFrame, path: str, order: Column | None = Non
                 single_file=single_file)
 
 
-def write_cohort_report(report: DataFrame, path: str) -> None:
-    """Report lines of ``position, line`` as one file in position order."""
+def write_cohort_report(report: DataFrame, path: str, single_file: bool = True) -> None:
+    """Report lines of ``position, line`` in position order, as one file unless told otherwise."""
     write_lines(report.select("position", F.col("line").alias("value")), path, order=["position"],
-                single_file=True)
+                single_file=single_file)
 
 
 def write_runs(runs: DataFrame, path: str) -> None:

@@ -22,13 +22,17 @@ def read_text(spark: SparkSession, paths, keep_cr: bool = False) -> DataFrame:
 
 
 def written_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file, line_no, byte_start, line``: every line of text files, with its number and first byte.
+    """``file, line_no, byte_start, line``: every line of text outputs, with its number and first byte.
 
+    A path is a text file, or a folder of part files that make up the text in name order.
     Large files are read in splits by many tasks. Each split's lines and bytes are counted
     first, so a line's place is that within its split plus what earlier splits hold.
     """
+    names = F.split("_metadata.file_path", "/")
+    part = F.element_at(names, -1)
     lines = (spark.read.schema("line STRING").option("lineSep", "\n").text(paths)
-             .select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+             .select(F.when(part.startswith("part-"), F.element_at(names, -2)).otherwise(part).alias("file"),
+                     F.struct(part.alias("part"), F.col("_metadata.file_block_start").alias("start")).alias("split"),
                      F.monotonically_increasing_id().alias("row"), "line"))
     size = F.octet_length("line") + 1
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
