@@ -8,7 +8,7 @@ hub's neighbours into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.ids import hash_bucket, pair_key
@@ -137,6 +137,11 @@ def degrees_of_separation(edges: DataFrame, users: DataFrame, steps: int = 6, pr
     return spark.createDataFrame(rows, "steps INT, pairs DOUBLE, share DOUBLE")
 
 
+def hidden_friendship(parts: int = 10) -> Column:
+    """Whether an edge ``(u, v)`` is among the one in ``parts`` that a test of recommendations hides."""
+    return hash_bucket(pair_key("u", "v"), parts) == 0
+
+
 def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, block: int = 256) -> DataFrame:
     """``k, recommended, hits, precision, recall``: how well recommendations foresee hidden friendships.
 
@@ -145,7 +150,7 @@ def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, blo
     that is a hidden friend. Row k counts the recommendations at ranks 1 to k, and a ratio
     is null if there is nothing to divide by.
     """
-    hidden = hash_bucket(pair_key("u", "v"), parts) == 0
+    hidden = hidden_friendship(parts)
     known = edges.where(~hidden)
     pairs = pairs_within_groups(known, "u", "v", block).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_friend"))

@@ -19,8 +19,9 @@ from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.operators.communities import find_communities, modularity
+from textgraph.operators.link_model import count_hits, pair_features, recommend_likely_friends
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
-from textgraph.session import checkpoint_dir, work_dir
+from textgraph.session import checkpoint_dir, stored, work_dir
 from textgraph.sinks.text import write_cohort_report, write_recommendations
 from textgraph.sources.adjacency import parse_adjacency, parse_adjacency_text_ids, read_adjacency
 from textgraph.sources.tables import load_table
@@ -180,6 +181,21 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return GA.backtest_recommendations(edges)
 
 
+def recommendation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommend by a model of who becomes friends, learned while a tenth of the friendships is hidden.
+
+    The hidden friendships it finds, and those that the ranking by mutual friends finds, are logged.
+    """
+    _, edges, _ = _edges_users(spark, folder)
+    hidden = GA.hidden_friendship(parts=10)
+    pairs = stored(pair_features(edges.where(~hidden)), "pair-features")
+    ranked = stored(recommend_likely_friends(pairs, to_come=1 / 9), "likely-friends")
+    by_mutual = G.rank_candidates(G.symmetrize(pairs.where(~F.col("is_friend"))), 10)
+    logging.getLogger(__name__).info("hidden friendships found: %d by the model, %d by mutual friends",
+                                     count_hits(ranked, edges.where(hidden)), count_hits(by_mutual, edges.where(hidden)))
+    return ranked
+
+
 def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities whose members are friends mostly among themselves; their modularity is logged."""
     _, edges, users = _edges_users(spark, folder)
