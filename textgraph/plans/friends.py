@@ -19,6 +19,7 @@ from textgraph.operators import graph as G
 from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.operators.communities import find_communities, modularity
+from textgraph.operators.cores import core_numbers
 from textgraph.operators.link_model import count_hits, pair_features, recommend_likely_friends
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
 from textgraph.session import checkpoint_dir, stored, work_dir
@@ -204,6 +205,12 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities
 
 
+def friend_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep inside the friendship graph each user is: the largest k whose k-core holds them."""
+    _, edges, users = _edges_users(spark, folder)
+    return core_numbers(edges, users)
+
+
 def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
     """Share of all pairs of users within one to six steps of friendship, from sketches."""
     _, edges, users = _edges_users(spark, folder)
