@@ -7,7 +7,7 @@ time. Statistics use successful rows only: success true and a non-null time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import strip_ws
@@ -80,16 +80,20 @@ def timing_summary(runs: DataFrame, by: list[str] | None = None) -> DataFrame:
             .select(*by, "runs", "mean", "median", "std", "min", "max"))
 
 
+def week_start() -> Column:
+    """The Monday of a run's week, which begins at 00:00 UTC whatever the session's time zone."""
+    day = F.floor(F.unix_seconds("started_at") / 86400).cast("int")
+    return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
+
+
 def weekly_trend(runs: DataFrame) -> DataFrame:
     """Per file, method and week: successful runs, their median time, and its change.
 
-    Weeks begin on Monday 00:00 UTC, whatever the session's time zone. The change is against
+    The change is against
     the latest earlier week that has runs, and null if there is none or its median is 0.
     """
-    day = F.floor(F.unix_seconds("started_at") / 86400).cast("int")
-    monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))  # day 0 was a Thursday
     by = ["dataset", "method", "week_start"]
-    weeks = exact_quantiles(successful_runs(runs).withColumn("week_start", monday), by, "execution_time_seconds", {"median_time": 0.5})
+    weeks = exact_quantiles(successful_runs(runs).withColumn("week_start", week_start()), by, "execution_time_seconds", {"median_time": 0.5})
     earlier = F.lag("median_time").over(Window.partitionBy("dataset", "method").orderBy("week_start"))
     return (weeks.withColumn("previous_median", earlier)
             .select(*by, F.col("n").alias("runs"), "median_time", "previous_median",

@@ -14,6 +14,7 @@ from textgraph.operators import quality as Q
 from textgraph.operators import resampling
 from textgraph.operators import runs as R
 from textgraph.functions.text import tokens
+from textgraph.operators.shifts import run_time_shifts as find_shifts
 from textgraph.sinks.text import write_runs, write_summary
 from textgraph.sources.runs import read_runs
 from textgraph.sources.tables import load_table
@@ -149,6 +150,11 @@ def weekly_run_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.weekly_trend(R.latest_records(_records(spark, folder)))
 
 
+def run_time_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks in which a method became lastingly slower or faster on an input file."""
+    return find_shifts(R.latest_records(_records(spark, folder)))
+
+
 def timing_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """File-by-method grid of mean successful time for hadoop, spark and linux (0.0 if none)."""
     return R.timing_matrix(_records(spark, folder))
