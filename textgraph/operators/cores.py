@@ -20,20 +20,20 @@ def core_numbers(edges: DataFrame, users: DataFrame) -> DataFrame:
     Nobody is removed one by one. Every user starts with their number of friends, and in each
     round takes the largest h for which h of their friends have at least h (Lü et al., 2016).
     These numbers only fall, and where they rest are the core numbers. Friends with equal
-    numbers are counted before they meet, so a hub brings one row for each number below its own.
+    numbers are one row by the time they are put in order. At most about sqrt(2m) different
+    numbers occur among m friendships, so a hub's rows stay few.
     """
-    cores = stored(edges.groupBy("u").agg(F.count(F.lit(1)).alias("degree")).withColumn("core", F.col("degree")), "cores")
+    degrees = stored(edges.groupBy("u").agg(F.count(F.lit(1)).alias("core")), "degrees")
     falling = Window.partitionBy("u").orderBy(F.desc("theirs"))
-    known = cores.agg(F.sum("core")).first()[0]
+    cores, known = degrees, degrees.agg(F.sum("core")).first()[0]
     while known:
         beside = join_hubs(edges.select("u", "v"), cores.select(F.col("u").alias("v"), F.col("core").alias("theirs")), "v", "u")
-        capped = join_hubs(beside, cores, "u", "v").withColumn("theirs", F.least("theirs", "core"))
-        counts = capped.groupBy("u", "degree", "theirs").agg(F.count(F.lit(1)).alias("n"))
-        at_least = counts.withColumn("n", F.sum("n").over(falling))
-        cores = stored(at_least.groupBy("u", "degree").agg(F.max(F.least("theirs", "n")).alias("core")), "cores")
+        at_least = beside.groupBy("u", "theirs").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(falling))
+        cores = stored(at_least.groupBy("u").agg(F.max(F.least("theirs", "n")).alias("core")), "cores")
         left = cores.agg(F.sum("core")).first()[0]
         if left == known:
             break
         known = left
-    return (users.join(cores.withColumnRenamed("u", "user_id"), "user_id", "left")
+    found = degrees.withColumnRenamed("core", "degree").join(cores, "u").withColumnRenamed("u", "user_id")
+    return (users.join(found, "user_id", "left")
             .select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("degree", "core")]))
