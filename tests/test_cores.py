@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from textgraph.operators import cores
 from textgraph.operators.cores import core_numbers
 from textgraph.operators.graph import all_users
 from textgraph.operators.graph_analytics import undirected_edges
@@ -48,3 +49,10 @@ def test_the_friend_lists(spark, data_root):
     edges, users = undirected_edges(adj).checkpoint(), all_users(adj)
     expected = peeled([tuple(r) for r in edges.collect()], [r.user_id for r in users.collect()])
     assert sorted(map(tuple, core_numbers(edges, users).collect())) == expected
+
+
+def test_when_nothing_is_few_enough_to_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(cores, "FEW", 0)
+    edges = [e for n in range(6) for e in ((n, n + 1), (n + 1, n))] + [(0, 2), (2, 0)]
+    found = core_numbers(spark.createDataFrame(edges, "u BIGINT, v BIGINT"), spark.range(8).withColumnRenamed("id", "user_id"))
+    assert sorted(map(tuple, found.collect())) == peeled(edges, range(8))
