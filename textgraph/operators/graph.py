@@ -150,9 +150,28 @@ def rank_candidates(scores: DataFrame, k: int | None = None,
     return ranked.select("user_id", "rank", "candidate", "mutual")
 
 
-def top_candidates(adj: DataFrame, k: int = 10, block: int = 256) -> DataFrame:
-    """Each user's ``k`` best candidates with rank and score."""
-    return rank_candidates(candidate_scores(adj, block), k)
+def chosen_scores(adj: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``candidate_scores`` of the users in ``chosen`` alone, a short table of ``user_id``.
+
+    Each list is paired only with the chosen users in it, never with itself, so a list of
+    any length costs its length. A wedge counts twice until the sum, as a user repeated in
+    a list meets itself from both places.
+    """
+    ids = F.broadcast(chosen.agg(F.collect_set("user_id").alias("_chosen")))
+    people = F.array_append("friends", F.col("user_id"))
+    lists = adj.crossJoin(ids).select(F.col("user_id").alias("via"), "friends", F.explode(F.array_intersect(people, F.col("_chosen"))).alias("user_id"))
+    times = F.size("friends") - F.size(F.array_remove("friends", F.col("user_id")))
+    rows = lists.withColumn("_n", times).select("user_id", "via", "_n", F.posexplode(F.array_prepend("friends", F.col("via"))).alias("_i", "candidate"))
+    owner, n = F.col("_i") == 0, F.col("_n").cast("bigint")
+    halves = F.when(owner, 0).when(F.col("candidate") == F.col("user_id"), F.greatest(n - 1, F.lit(0))).otherwise(2 * n)
+    return (rows.select("user_id", "candidate", halves.alias("_halves"), F.when(owner, n > 0).otherwise(F.col("via") == F.col("user_id")).alias("_friends"))
+            .groupBy("user_id", "candidate").agg(F.expr("sum(_halves) div 2").alias("mutual"), F.bool_or("_friends").alias("_blocked"))
+            .where(~F.col("_blocked") & (F.col("mutual") > 0)).select("user_id", "candidate", "mutual"))
+
+
+def top_candidates(adj: DataFrame, k: int = 10, block: int = 256, only: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` best candidates with rank and score; with ``only``, those of its few users."""
+    return rank_candidates(candidate_scores(adj, block) if only is None else chosen_scores(adj, only), k)
 
 
 def collect_ranked(ranked: DataFrame, with_scores: bool = False) -> DataFrame:
@@ -179,15 +198,19 @@ def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
-                      order: Callable[[Column], Column] = _natural) -> DataFrame:
+                      order: Callable[[Column], Column] = _natural, only: DataFrame | None = None) -> DataFrame:
     """For every user, up to ``k`` non-friends ranked by mutual friends: ``user_id, recommendations``.
 
     One aggregation per pair counts wedges and detects friendship; its rows then emit
     both directions of every candidate pair and, from friend pairs and list owners, a
     row for every known user. A single window per user (with Spark's partial group
     limit before the shuffle) ranks them, so the user universe needs no separate
-    distinct and join.
+    distinct and join. With ``only``, a short table of ``user_id``, just its users get a row,
+    and only pairs with one of them are formed.
     """
+    if only is not None:
+        recs = collect_ranked(rank_candidates(chosen_scores(adj, only), k, order))
+        return with_all_users(recs, only.select("user_id").distinct())
     rows = evidence_rows(friend_tiles(adj, block), adj.schema["user_id"].dataType, block)
     pairs = rows.groupBy("a", "b").agg(F.count_if(F.col("is_friend") == F.lit(False)).alias("mutual"),
                                        F.bool_or("is_friend").alias("_blocked"))

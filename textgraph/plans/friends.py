@@ -162,7 +162,7 @@ def cohort_report_text_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The report on chosen users with ids kept verbatim as text, so that '7' is not '007'."""
     cohort = _cohort(spark, folder).withColumn("user_id", F.col("user_id").cast("string"))
     adj = C.lists_about(parse_adjacency_text_ids(_lines(spark, folder)), cohort)
-    return C.cohort_report(G.recommend_friends(adj, 10, order=id_sort_key), cohort)
+    return C.cohort_report(G.recommend_friends(adj, 10, order=id_sort_key, only=cohort), cohort)
 
 
 def recommendation_files(spark: SparkSession, folder: str) -> DataFrame:
