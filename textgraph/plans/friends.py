@@ -155,7 +155,7 @@ def friend_recommendations_text_ids(spark: SparkSession, folder: str) -> DataFra
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """One report line per chosen user: their recommendations, or that none were found."""
     cohort = _cohort(spark, folder)
-    return C.cohort_report(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10), cohort)
+    return C.cohort_report(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10, only=cohort), cohort)
 
 
 def cohort_report_text_ids(spark: SparkSession, folder: str) -> DataFrame:
