@@ -227,7 +227,7 @@ def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """For chosen users' ranked candidates, the ids whose lists hold both (the mutual friends)."""
     cohort = _cohort(spark, folder)
     adj = C.lists_about(_adj(spark, folder), cohort)
-    return C.recommendation_explanations(adj, G.top_candidates(adj, 10), cohort)
+    return C.recommendation_explanations(adj, G.top_candidates(adj, 10, only=cohort), cohort)
 
 
 def reciprocal_recommendations(spark: SparkSession, folder: str) -> DataFrame:
