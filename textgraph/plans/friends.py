@@ -220,7 +220,7 @@ def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended ids every two chosen users share."""
     cohort = _cohort(spark, folder)
-    return C.recommendation_overlap(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10), cohort)
+    return C.recommendation_overlap(G.recommend_friends(C.lists_about(_adj(spark, folder), cohort), 10, only=cohort), cohort)
 
 
 def recommendation_explanations(spark: SparkSession, folder: str) -> DataFrame:
