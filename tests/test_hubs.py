@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
+from textgraph.operators.graph_analytics import two_hop_reach
 from textgraph.operators.spread import join_hubs
 
 
@@ -9,3 +14,15 @@ def test_copies_of_a_table_are_not_broadcast(spark):
     rows = spark.range(9).selectExpr("id AS u", "id AS v")
     plan = join_hubs(rows, spark.range(9).selectExpr("id AS u", "id AS d"), "u", "v")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("hub", [3, 6])
+def test_reach_over_hubs(spark, hub):
+    pick = random.Random(hub)
+    pairs = {(a, b) for a in range(30) for b in range(a) if pick.random() < (0.5 if b < 3 else 0.06)}
+    edges = pairs | {(b, a) for a, b in pairs}
+    near = {u: {b for a, b in edges if a == u} for u in range(30)}
+    expected = {u: len({x for w in near[u] for x in near[w]} - near[u] - {u}) for u in near}
+    users = spark.range(30).withColumnRenamed("id", "user_id")
+    found = two_hop_reach(spark.createDataFrame(sorted(edges), "u BIGINT, v BIGINT"), users, hub=hub)
+    assert {r.user_id: r.reach for r in found.collect()} == expected

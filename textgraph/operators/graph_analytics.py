@@ -94,25 +94,49 @@ def triangle_counts(edges: DataFrame, users: DataFrame, block: int = 256) -> Dat
                     F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
-def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256) -> DataFrame:
+def two_hop_reach(edges: DataFrame, users: DataFrame, block: int = 256, hub: int = 256) -> DataFrame:
     """Per user, the exact number of ids at distance exactly two.
 
-    Pairs of neighbours of every vertex are generated in tiles and meet the edges in
-    one aggregation per pair (partial aggregation first), which both removes repeats
-    and drops pairs that are edges; the rest are counted from both ends.
+    Pairs of friends of everyone with up to ``hub`` friends are generated in tiles and meet
+    the edges in one aggregation per pair (partial aggregation first), which both removes
+    repeats and drops pairs that are edges; the rest are counted from both ends. Pairs that
+    share a friend with more friends, a hub, are never formed: ``_reach_over_hubs`` counts them.
     """
-    pairs = pairs_within_groups(edges, "u", "v", block).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_edge"))
+    hubs = edges.groupBy("u").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > hub).select("u")
+    known = stored(edges.join(hubs, "u", "left_semi").groupBy(F.col("v").alias("user_id")).agg(F.sort_array(F.collect_list("u")).alias("hubs")), "hub-friends")
+    ends = edges.join(hubs, "u", "left_anti").join(known.withColumnRenamed("user_id", "v"), "v", "left").select("u", F.struct("v", "hubs").alias("v"))
+    pairs = (pairs_within_groups(ends, "u", "v", block).where(~F.coalesce(F.arrays_overlap("x.hubs", "y.hubs"), F.lit(False)))
+             .select(F.least("x.v", "y.v").alias("a"), F.greatest("x.v", "y.v").alias("b"), F.lit(False).alias("is_edge")))
     linked = keep_where(edges, F.col("u") < F.col("v")).select(
         F.col("u").alias("a"), F.col("v").alias("b"), F.lit(True).alias("is_edge"))
     far = (pairs.unionByName(linked).groupBy("a", "b").agg(F.bool_or("is_edge").alias("_edge"))
            .where(~F.col("_edge")))
-    per_user = (far.select(F.explode(F.array("a", "b")).alias("user_id"))
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("reach")))
+    counted = far.select(F.explode(F.array("a", "b")).alias("user_id")).groupBy("user_id").agg(F.count(F.lit(1)).alias("reach"))
+    per_user = counted.unionByName(_reach_over_hubs(edges, known, block)).groupBy("user_id").agg(F.sum("reach").alias("reach"))
     return (users.join(per_user, "user_id", "left")
             .select("user_id", F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach")))
 
 
+def _reach_over_hubs(edges: DataFrame, known: DataFrame, block: int) -> DataFrame:
+    """``user_id, reach``: how many ids that are no friends share a hub with each user of ``known``.
+
+    ``known`` has the sorted ``hubs`` that a user is friends with. Users with the same hubs are
+    one circle, and only circles are paired. Everyone in circles that share a hub with the
+    user's is within reach, less the user and those who are friends already.
+    """
+    circles = stored(known.groupBy("hubs").agg(F.min("user_id").alias("circle"), F.count(F.lit(1)).alias("members")), "circles")
+    met = pairs_within_groups(circles.select(F.explode("hubs").alias("hub"), "circle"), "hub", "circle", block)
+    met = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    both = met.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select(F.col("p.a").alias("to"), F.col("p.b").alias("circle"))
+    sizes = circles.select("circle", "members")
+    within = (join_hubs(both, sizes, "circle", "to").select(F.col("to").alias("circle"), "members").unionByName(sizes)
+              .groupBy("circle").agg(F.sum("members").alias("within")))
+    all_met = known.join(circles.join(within, "circle").select("hubs", "within"), "hubs").select("user_id", (F.col("within") - 1).alias("reach"))
+    mine, theirs = known.select(F.col("user_id").alias("u"), "hubs"), known.select(F.col("user_id").alias("v"), F.col("hubs").alias("theirs"))
+    friends = edges.join(mine, "u").join(theirs, "v").where(F.arrays_overlap("hubs", "theirs")).select(F.col("u").alias("user_id"), F.lit(-1).cast("bigint").alias("reach"))
+    return all_met.unionByName(friends)
+
+
 def degrees_of_separation(edges: DataFrame, users: DataFrame, steps: int = 6, precision: int = 11) -> DataFrame:
     """``steps, pairs, share``: how many pairs of users are within 1 to ``steps`` steps of friendship.
 
