@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from textgraph.functions.ids import id_sort_key
+from textgraph.operators.graph import recommend_friends, top_candidates
 from textgraph.operators.graph_analytics import two_hop_reach
 from textgraph.operators.spread import join_hubs
 
@@ -26,3 +28,28 @@ def test_reach_over_hubs(spark, hub):
     users = spark.range(30).withColumnRenamed("id", "user_id")
     found = two_hop_reach(spark.createDataFrame(sorted(edges), "u BIGINT, v BIGINT"), users, hub=hub)
     assert {r.user_id: r.reach for r in found.collect()} == expected
+
+
+def listed_at_random(seed: int, as_text: bool = False) -> list[tuple]:
+    """Lists of 40 users, with friends repeated, users listed by themselves and a line that comes twice."""
+    pick = random.Random(seed)
+    lines = [(n, n % 40, [pick.randrange(40) for _ in range(pick.choice([0, 1, 2, 3, 12, 30]))]) for n in range(45)]
+    lines.append(lines[5])
+    return [(n, str(u), list(map(str, f))) for n, u, f in lines] if as_text else lines
+
+
+@pytest.mark.parametrize("long_list", [2, 5])
+@pytest.mark.parametrize("as_text", [False, True])
+def test_recommendations_over_long_lists(spark, long_list, as_text):
+    kind, order = ("STRING", id_sort_key) if as_text else ("BIGINT", lambda c: c)
+    adj = spark.createDataFrame(listed_at_random(long_list, as_text), f"line_id BIGINT, user_id {kind}, friends ARRAY<{kind}>")
+    paired, spared = ({r.user_id: r.recommendations for r in recommend_friends(adj, 4, order=order, long_list=n).collect()} for n in (99, long_list))
+    assert spared == paired and len(paired) == 40
+
+
+def test_no_pairs_are_formed_within_a_long_list(spark):
+    # 30,000 friends of one user are 450 million pairs.
+    adj = spark.range(1).selectExpr("id AS line_id", "id AS user_id", "sequence(1L, 30000L) AS friends")
+    found = top_candidates(adj, 3).where("user_id IN (1, 2, 30000)").collect()
+    assert sorted((r.user_id, r.rank, r.candidate, r.mutual) for r in found) == [
+        (1, 1, 2, 1), (1, 2, 3, 1), (1, 3, 4, 1), (2, 1, 1, 1), (2, 2, 3, 1), (2, 3, 4, 1), (30000, 1, 1, 1), (30000, 2, 2, 1), (30000, 3, 3, 1)]

@@ -17,7 +17,12 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgraph.operators.hubs import LongLists
 from textgraph.operators.spread import list_tiles, tile_pairs
+from textgraph.session import stored
+
+#: Lists with more friends are not paired with themselves when only the best candidates are wanted.
+LONG_LIST = 1024
 
 
 def _natural(c: Column) -> Column:
@@ -169,9 +174,12 @@ def chosen_scores(adj: DataFrame, chosen: DataFrame) -> DataFrame:
             .where(~F.col("_blocked") & (F.col("mutual") > 0)).select("user_id", "candidate", "mutual"))
 
 
-def top_candidates(adj: DataFrame, k: int = 10, block: int = 256, only: DataFrame | None = None) -> DataFrame:
+def top_candidates(adj: DataFrame, k: int = 10, block: int = 256, only: DataFrame | None = None, long_list: int = LONG_LIST) -> DataFrame:
     """Each user's ``k`` best candidates with rank and score; with ``only``, those of its few users."""
-    return rank_candidates(candidate_scores(adj, block) if only is None else chosen_scores(adj, only), k)
+    if only is not None:
+        return rank_candidates(chosen_scores(adj, only), k)
+    ranked = best_candidates(adj, k, block, long_list=long_list)
+    return ranked.where(F.col("candidate").isNotNull()).select("user_id", F.col("rank").cast("int").alias("rank"), "candidate", "mutual")
 
 
 def collect_ranked(ranked: DataFrame, with_scores: bool = False) -> DataFrame:
@@ -198,7 +206,8 @@ def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
-                      order: Callable[[Column], Column] = _natural, only: DataFrame | None = None) -> DataFrame:
+                      order: Callable[[Column], Column] = _natural, only: DataFrame | None = None,
+                      long_list: int = LONG_LIST) -> DataFrame:
     """For every user, up to ``k`` non-friends ranked by mutual friends: ``user_id, recommendations``.
 
     One aggregation per pair counts wedges and detects friendship; its rows then emit
@@ -211,15 +220,40 @@ def recommend_friends(adj: DataFrame, k: int = 10, block: int = 256,
     if only is not None:
         recs = collect_ranked(rank_candidates(chosen_scores(adj, only), k, order))
         return with_all_users(recs, only.select("user_id").distinct())
-    rows = evidence_rows(friend_tiles(adj, block), adj.schema["user_id"].dataType, block)
-    pairs = rows.groupBy("a", "b").agg(F.count_if(F.col("is_friend") == F.lit(False)).alias("mutual"),
-                                       F.bool_or("is_friend").alias("_blocked"))
-    return recommend_from_pairs(pairs, k, order)
+    return _ranked_lists(best_candidates(adj, k, block, order, long_list))
+
+
+def best_candidates(adj: DataFrame, k: int = 10, block: int = 256, order: Callable[[Column], Column] = _natural,
+                    long_list: int = LONG_LIST) -> DataFrame:
+    """``user_id, candidate, mutual, rank``: each user's ``k`` best; a user with fewer also has a row without candidate.
+
+    Lists of more than ``long_list`` friends are not paired with themselves: see ``LongLists``.
+    """
+    is_long = F.size("friends") > long_list
+    long = stored(adj.where(is_long).select(F.monotonically_increasing_id().alias("via"), "user_id", "friends"), "long-lists")
+    some_long = not long.isEmpty()
+    short = stored(adj.where(~is_long), "short-lists") if some_long else adj
+    rows = evidence_rows(friend_tiles(short, block), adj.schema["user_id"].dataType, block)
+    blocked = F.bool_or("is_friend").alias("_blocked")
+    if not some_long:
+        return rank_pairs(rows.groupBy("a", "b").agg(F.count_if(F.col("is_friend") == F.lit(False)).alias("mutual"), blocked), k, order)
+    lists = LongLists(long, short, block)
+    counted = rows.select("a", "b", "is_friend", (F.col("is_friend") == F.lit(False)).cast("bigint").alias("n")).unionByName(lists.evidence())
+    near = rank_pairs(counted.groupBy("a", "b").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("mutual"), blocked), k, order)
+    # A pair that both know has its whole count among the near ones, so the larger count is right.
+    either = near.drop("rank").unionByName(lists.candidates(k, order)).groupBy("user_id", "candidate").agg(F.max("mutual").alias("mutual"))
+    return _first_ranks(either, k, order)
 
 
 def recommend_from_pairs(pairs: DataFrame, k: int = 10, order: Callable[[Column], Column] = _natural,
                          only: DataFrame | None = None) -> DataFrame:
-    """``user_id, recommendations`` from one row per pair: ``a, b, mutual, _blocked``.
+    """``user_id, recommendations`` from the pairs that ``rank_pairs`` takes."""
+    return _ranked_lists(rank_pairs(pairs, k, order, only))
+
+
+def rank_pairs(pairs: DataFrame, k: int = 10, order: Callable[[Column], Column] = _natural,
+               only: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` best candidates from one row per pair: ``a, b, mutual, _blocked``.
 
     Friends are blocked pairs, and a list owner is a row whose ``b`` is null. With ``only``,
     a table of distinct ``user_id``, just those users are ranked.
@@ -239,9 +273,16 @@ def recommend_from_pairs(pairs: DataFrame, k: int = 10, order: Callable[[Column]
     scored = pairs.select(F.explode(emitted).alias("_e")).select("_e.*")
     if only is not None:
         scored = scored.join(only, "user_id", "left_semi")
+    return _first_ranks(scored, k, order)
+
+
+def _first_ranks(scored: DataFrame, k: int, order: Callable[[Column], Column]) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc_nulls_last(),
                                               order(F.col("candidate")).asc_nulls_last())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _ranked_lists(ranked: DataFrame) -> DataFrame:
     items = F.array_sort(F.collect_list(F.when(F.col("candidate").isNotNull(),
                                                F.struct("rank", "candidate"))))
     return ranked.groupBy("user_id").agg(F.transform(items, lambda s: s["candidate"]).alias("recommendations"))
