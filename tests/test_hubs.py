@@ -8,7 +8,7 @@ import pytest
 
 from textgraph.functions.ids import id_sort_key
 from textgraph.operators.graph import recommend_friends, top_candidates
-from textgraph.operators.graph_analytics import two_hop_reach
+from textgraph.operators.graph_analytics import backtest_recommendations, two_hop_reach
 from textgraph.operators.spread import join_hubs
 
 
@@ -53,3 +53,11 @@ def test_no_pairs_are_formed_within_a_long_list(spark):
     found = top_candidates(adj, 3).where("user_id IN (1, 2, 30000)").collect()
     assert sorted((r.user_id, r.rank, r.candidate, r.mutual) for r in found) == [
         (1, 1, 2, 1), (1, 2, 3, 1), (1, 3, 4, 1), (2, 1, 1, 1), (2, 2, 3, 1), (2, 3, 4, 1), (30000, 1, 1, 1), (30000, 2, 2, 1), (30000, 3, 3, 1)]
+
+
+def test_backtest_over_long_lists(spark):
+    pick = random.Random(4)
+    pairs = {(a, b) for a in range(60) for b in range(a) if pick.random() < (0.6 if b < 3 else 0.05)}
+    edges = spark.createDataFrame(sorted(pairs | {(b, a) for a, b in pairs}), "u BIGINT, v BIGINT")
+    paired, spared = (sorted(map(tuple, backtest_recommendations(edges, 5, long_list=n).collect())) for n in (99, 6))
+    assert spared == paired and paired[-1][2] > 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.ids import hash_bucket, pair_key
-from textgraph.operators.graph import count_evidence, rank_candidates, symmetrize
+from textgraph.operators.graph import LONG_LIST, top_candidates
 from textgraph.operators.spread import join_hubs, keep_where, list_pairs, pairs_within_groups
 from textgraph.session import checkpoint_dir, stored
 
@@ -166,7 +166,7 @@ def hidden_friendship(parts: int = 10) -> Column:
     return hash_bucket(pair_key("u", "v"), parts) == 0
 
 
-def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, block: int = 256) -> DataFrame:
+def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, block: int = 256, long_list: int = LONG_LIST) -> DataFrame:
     """``k, recommended, hits, precision, recall``: how well recommendations foresee hidden friendships.
 
     One friendship in ``parts``, chosen by a hash of its pair key, is hidden. The rest of the
@@ -176,10 +176,8 @@ def backtest_recommendations(edges: DataFrame, k: int = 10, parts: int = 10, blo
     """
     hidden = hidden_friendship(parts)
     known = edges.where(~hidden)
-    pairs = pairs_within_groups(known, "u", "v", block).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_friend"))
-    friends = known.where(F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"), F.lit(True).alias("is_friend"))
-    ranked = rank_candidates(symmetrize(count_evidence(pairs.unionByName(friends))), k)
+    lists = known.groupBy(F.col("u").alias("user_id")).agg(F.collect_list("v").alias("friends")).withColumn("line_id", F.col("user_id"))
+    ranked = top_candidates(lists, k, block, long_list=long_list)
     sought = edges.where(hidden).select(F.col("u").alias("user_id"), F.col("v").alias("candidate"), F.lit(1).alias("hit"))
     by_rank = (ranked.join(sought, ["user_id", "candidate"], "left").groupBy("rank")
                .agg(F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits")))
