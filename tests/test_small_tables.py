@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,20 @@ def test_hours_close_when_a_later_record_arrives(spark, tmp_path):
     got = windows.with_closing_times(emitted, spark.read.parquet(source)).withColumns(
         {c: F.date_format(c, "HH:mm:ss") for c in ("window_start", "closed_by")})
     assert rows(got) == [("09:00:00", "spark", 2, 3.0, 4.0, "12:00:01")]
+
+
+def test_overlap_of_many_datasets_in_blocks(spark):
+    words = {f"d{n:02}": {w for w in range(2, 40) if n % w == 0} | {100 + n} for n in range(1, 31)}
+    lines = spark.createDataFrame([(d, " ".join(map(str, some))) for d, some in words.items()], "dataset STRING, text STRING")
+    expected = {(a, b, len(words[a] & words[b]), len(words[a] & words[b]) / len(words[a] | words[b]))
+                for a in words for b in words if a < b and words[a] & words[b]}
+    for block in (4, 256):
+        assert {tuple(r) for r in text.vocabulary_overlap(lines, block=block).collect()} == expected
+
+
+def test_common_words_are_counted_before_pairs_are_written():
+    members = pa.array([[0, 1, 2]] * 5000 + [[1, 2]] * 3000)
+    same = pa.array([0] * 8000, pa.int32())
+    batch = pa.RecordBatch.from_arrays([same, same, members, members], ["at", "to", "left", "right"])
+    found = [tuple(r.values()) for part in text._count_shared(iter([batch, batch]), 4) for r in part.to_pylist()]
+    assert sorted(found) == [(0, 1, 10000), (0, 2, 10000), (1, 2, 16000)]

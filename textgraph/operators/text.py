@@ -7,6 +7,10 @@ shuffle, so frequent words and large files never concentrate in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from textgraph.functions.text import MODES, is_blank, tokens
 from textgraph.operators.spread import join_hubs
 from textgraph.session import stored
 
+#: Pairs of blocks of datasets whose counts a task holds before it passes them on.
+MOST_TILES = 200
+
 
 def tokenize(df: DataFrame, col: str = "text", mode: str = "unicode", keep: list[str] | None = None) -> DataFrame:
     """One row per token: ``keep`` columns plus ``word``."""
@@ -118,26 +125,55 @@ def inverted_index(df: DataFrame, by: str = "dataset", col: str = "text") -> Dat
 def vocabulary_overlap(df: DataFrame, by: str = "dataset", col: str = "text", block: int = 256) -> DataFrame:
     """Shared vocabulary and Jaccard index of every two datasets that share a word.
 
-    Words are first grouped by the exact set of datasets that use them, so a word that
-    every dataset uses adds one weighted set, not one pair per word and dataset pair.
-    Pairs of datasets are then generated once per distinct set, tiled for large sets.
+    Datasets are numbered and dealt into blocks of ``block``. For every two blocks, words become
+    rows of 0s and 1s, a column per dataset, and a matrix product counts the shared words of all
+    their pairs at once. So a word that many datasets use is not written once per pair of them.
     """
-    from textgraph.operators.spread import list_pairs
-    vocab = tokenize(df, col, "unicode", keep=[by]).select(by, "word").distinct()
+    vocab = stored(tokenize(df, col, "unicode", keep=[by]).select(by, "word").distinct(), "vocabulary")
     sizes = vocab.groupBy(by).agg(F.count(F.lit(1)).alias("n_words"))
-    signatures = (vocab.groupBy("word").agg(F.sort_array(F.collect_list(by)).alias("members"))
-                  .groupBy("members").agg(F.count(F.lit(1)).alias("weight"),
-                                          F.xxhash64("members").alias("sig")))
-    pairs = (list_pairs(signatures, "members", keep=["sig", "weight"], key=["sig"], block=block,
-                        left="dataset_a", right="dataset_b")
-             .groupBy("dataset_a", "dataset_b").agg(F.sum("weight").alias("shared")))
-    sa = sizes.select(F.col(by).alias("dataset_a"), F.col("n_words").alias("na"))
-    sb = sizes.select(F.col(by).alias("dataset_b"), F.col("n_words").alias("nb"))
-    return (pairs.join(sa, "dataset_a").join(sb, "dataset_b")
-            .select("dataset_a", "dataset_b", F.col("shared").cast("bigint").alias("shared"),
+    place = F.row_number().over(Window.orderBy(by)) - 1  # one row per dataset
+    numbered = stored(sizes.select(by, "n_words", place.alias("number")), "datasets")
+    words = (vocab.join(numbered, by).groupBy("word", F.expr(f"number div {block}").alias("at")).agg(F.collect_list(F.expr(f"number % {block}")).alias("members"))
+             .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "members"))).alias("blocks")))
+    left = words.select(F.posexplode("blocks").alias("_i", "l"), "blocks")
+    tiles = left.select("l", F.explode(F.slice("blocks", F.col("_i") + 1, F.size("blocks"))).alias("r")).where(
+        (F.col("l.at") < F.col("r.at")) | (F.size("l.members") > 1))
+    found = tiles.select("l.at", F.col("r.at").alias("to"), F.col("l.members").alias("left"), F.col("r.members").alias("right"))
+    shared = found.mapInArrow(lambda batches: _count_shared(batches, block), "a INT, b INT, shared BIGINT")
+    pairs = shared.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    sa = numbered.select(F.col("number").alias("a"), F.col(by).alias("dataset_a"), F.col("n_words").alias("na"))
+    sb = numbered.select(F.col("number").alias("b"), F.col(by).alias("dataset_b"), F.col("n_words").alias("nb"))
+    return (pairs.join(sa, "a").join(sb, "b")
+            .select("dataset_a", "dataset_b", "shared",
                     (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard")))
 
 
+def _count_shared(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+    """``a, b, shared`` for pairs a < b, from words' members ``left`` and ``right`` in blocks ``at`` and ``to``."""
+    sums: dict[tuple[int, int], np.ndarray] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (at, to), counts in sums.items():
+            a, b = np.nonzero(np.triu(counts, 1) if at == to else counts)
+            yield pa.RecordBatch.from_arrays([pa.array((a + at * block).astype("i4")), pa.array((b + to * block).astype("i4")), pa.array(counts[a, b])], ["a", "b", "shared"])
+        sums.clear()
+
+    def marks(members: pa.ListArray) -> np.ndarray:
+        held = np.zeros((len(members), block), "f4")
+        held[np.repeat(np.arange(len(members)), members.value_lengths().to_numpy()), members.flatten().to_numpy()] = 1
+        return held
+
+    for batch in batches:
+        at, to = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        for tile in set(zip(at.tolist(), to.tolist())):
+            some = pa.array((at == tile[0]) & (to == tile[1]))
+            product = marks(batch.column(2).filter(some)).T @ marks(batch.column(3).filter(some))
+            sums[tile] = sums.get(tile, 0) + product.astype("i8")
+        if len(sums) > MOST_TILES:
+            yield from rows()
+    yield from rows()
+
+
 def approx_distinct_words(df: DataFrame, by: str = "dataset", col: str = "text", lg_k: int = 14) -> DataFrame:
     """Estimated vocabulary size per group from mergeable HyperLogLog sketches."""
     return (tokenize(df, col, "unicode", keep=[by])
