@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from textgraph.functions.ids import id_sort_key
-from textgraph.operators.graph import recommend_friends, top_candidates
+from textgraph.operators.graph import recommend_friends, top_candidates, wedges
 from textgraph.operators.graph_analytics import backtest_recommendations, two_hop_reach
 from textgraph.operators.spread import join_hubs
 
@@ -61,3 +63,16 @@ def test_backtest_over_long_lists(spark):
     edges = spark.createDataFrame(sorted(pairs | {(b, a) for a, b in pairs}), "u BIGINT, v BIGINT")
     paired, spared = (sorted(map(tuple, backtest_recommendations(edges, 5, long_list=n).collect())) for n in (99, 6))
     assert spared == paired and paired[-1][2] > 0
+
+
+def test_wedges_of_repeated_friends_and_lists(spark):
+    lines = listed_at_random(3)
+    expected = Counter((min(a, b), max(a, b), u) for _, u, friends in lines for a, b in combinations(friends, 2))
+    found = wedges(spark.createDataFrame(lines, "line_id BIGINT, user_id BIGINT, friends ARRAY<BIGINT>"), block=4).collect()
+    assert {(r.a, r.b, r.via): r.n for r in found} == expected and len(found) == len(expected)
+
+
+def test_wedges_are_not_shuffled(spark):
+    adj = spark.range(1).selectExpr("id AS line_id", "id AS user_id", "sequence(1L, 9L) AS friends")
+    plan = wedges(adj)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")

@@ -51,8 +51,30 @@ def wedge_pairs(adj: DataFrame, block: int = 256, tiles: DataFrame | None = None
 
 
 def wedges(adj: DataFrame, block: int = 256) -> DataFrame:
-    """Wedges grouped by (a, b, via) with their multiplicity ``n``."""
-    return wedge_pairs(adj, block).groupBy("a", "b", "via").agg(F.count(F.lit(1)).alias("n"))
+    """Wedges grouped by (a, b, via) with their multiplicity ``n``.
+
+    Repeats are counted in the lists, before pairs are formed. Only two friends who are both in several
+    lists of one user can meet more than once, so all other pairs are final without a shuffle.
+    """
+    lists = stored(adj.select(F.monotonically_increasing_id().alias("line_id"), "user_id", "friends"), "friend-lists")
+    entries = lists.select("user_id", "line_id", F.explode("friends").alias("f")).groupBy("user_id", "line_id", "f").agg(F.count(F.lit(1)).alias("n"))
+    again = F.count(F.lit(1)).over(Window.partitionBy("user_id", "f")) > 1
+    entries = stored(entries.withColumn("again", again), "friend-entries")
+
+    def pairs(some: DataFrame) -> DataFrame:
+        members = some.groupBy("user_id", "line_id").agg(F.collect_list(F.struct("f", "n", "again")).alias("members"))
+        tiles = list_tiles(members, "members", keep=["user_id"], key=["user_id", "line_id"], block=block)
+        return tile_pairs(tiles, ["user_id"], block)
+
+    def wedge(n: Column) -> list[Column]:
+        return [F.least("x.f", "y.f").alias("a"), F.greatest("x.f", "y.f").alias("b"), F.col("user_id").alias("via"), n.alias("n")]
+
+    times = F.col("x.n") * F.col("y.n")
+    single = pairs(entries).where(~(F.col("x.again") & F.col("y.again"))).select(wedge(times))
+    several = pairs(entries.where("again")).select(wedge(times)).groupBy("a", "b", "via").agg(F.sum("n").alias("n"))
+    own = (entries.where("n > 1").groupBy(F.col("f").alias("a"), F.col("f").alias("b"), F.col("user_id").alias("via"))
+           .agg(F.sum(F.expr("n * (n - 1) div 2")).alias("n")))
+    return single.unionByName(several).unionByName(own)
 
 
 def evidence_rows(tiles: DataFrame, id_type, block: int = 256) -> DataFrame:

@@ -26,8 +26,9 @@ def evidence_items(adj: DataFrame, block: int = 256) -> DataFrame:
 
 
 def evidence_map(adj: DataFrame, block: int = 256) -> DataFrame:
-    """Evidence grouped by (pair_key, marker) with its multiplicity ``n``."""
-    return evidence_items(adj, block).groupBy("pair_key", "marker").agg(F.count(F.lit(1)).alias("n"))
+    """The items of ``evidence_items`` by (pair_key, marker), with their number ``n``."""
+    links = G.wedges(adj, block).select(pair_key("a", "b").alias("pair_key"), F.col("via").cast("string").alias("marker"), "n")
+    return links.unionByName(G.friendships(adj).select(pair_key("a", "b").alias("pair_key"), F.lit("-1").alias("marker"), F.col("entries").alias("n")))
 
 
 def count_pair_evidence(evidence: DataFrame) -> DataFrame:
