@@ -234,6 +234,30 @@ def test_rare_word_pairs_count_in_large_corpora(spark):
     assert pii.learn_patterns(docs_of(spark, rows)) == {"write to": "email", "ring zoë": "phone"}
 
 
+def test_pairs_before_ordinary_words_are_dropped_early(spark, monkeypatch):
+    candidates = []
+    build = pii.PairFilter.__init__
+
+    def record(self, pairs):
+        candidates.extend(r.pattern for r in pairs.collect())
+        build(self, pairs)
+
+    monkeypatch.setattr(pii.PairFilter, "__init__", record)
+    # The addresses are made up for the test.
+    rows = [(i, f"write to u{i}@mail.org or see the u{i}@mail.org and not to u{i}@mail.org") for i in range(18)]
+    rows += [(100 + i, f"write to {word} and see the {word}") for i, word in enumerate(["us", "me"])]
+    rows += [(200 + i, f"see the {word} and see the {word}s") for i, word in enumerate(["cat", "dog", "sun"])]
+    rows += [(300 + i, f"and not to 55-{i}x, not to {word}") for i, word in enumerate(["be", "go", "do"])]
+    assert pii.learn_patterns(docs_of(spark, rows).coalesce(1)) == {"write to": "email"}  # 18 of 20 are identifiers
+    assert candidates == ["write to"]
+
+
+def test_evidence_grows_with_the_identifiers():
+    texts = [f"see the u{i}@mail.org" for i in range(6)] + [f"see the {word}" for word in prose(3, 500).split()]
+    seen = pii.first_evidence(texts)
+    assert sorted(kind for _, _, kind in seen) == ["seed"] * 6 + ["word"] * 6
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "lo mi ra su tevo", "bb": "krz plo shtu vren gro"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=12)), lang)

@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by the words before them.
 
 Emails, IPv4 addresses, card numbers and phone numbers have formats that are matched
-directly. They also serve as seeds: word pairs that stand before many different seeds become
-candidate patterns, everything that follows such a pair anywhere in the corpus is counted
+directly. They also serve as seeds: word pairs that stand before many different seeds, and not
+before too many ordinary words near them, become candidate patterns, everything that follows such a pair anywhere in the corpus is counted
 for or against it, and pairs that almost only introduce identifiers then mark identifiers
 in formats nobody listed. Scores pass between patterns and instances for a few rounds.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _PART = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"\S+")
+_MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")  # a token with a digit or an @
 _IDENTIFIER = re.compile(r"[^\s0-9@]*+[0-9@]\S*+(?: [().-]*+[0-9][0-9().-]*+(?!\S))*+")
 _EDGES = "\"'`.,;:!?*#$%&|<>[]{}"
 
@@ -147,37 +149,75 @@ class PairFilter:
         return bool(self.bits[bit >> 3] >> (bit & 7) & 1)
 
 
-def fills(text: str, patterns: dict[str, str] | PairFilter, spans: list[Span]) -> Iterator[tuple[str, Span]]:
-    """Each place after a pair in ``patterns``: the pair, and the span there.
-
-    The kind is that of the fixed-format span that starts there, "id" for another token
-    with a digit or an @, and "word" for anything else.
-    """
+class Places:
+    """What stands at the tokens of ``text``, whose fixed-format ``spans`` are known."""
+
+    def __init__(self, text: str, spans: list[Span]) -> None:
+        self.text = text
+        self.starts = {start: (kind, start, end) for kind, start, end in spans}
+        self.covered = Covered(spans)
+
+    def at(self, start: int, end: int) -> Span | None:
+        """The span that the token from ``start`` to ``end`` begins; none if it is within another.
+
+        The kind is that of the fixed-format span that starts there, "id" for another token
+        with a digit or an @, and "word" for anything else.
+        """
+        lead = next((i for i in range(start, min(start + 4, end)) if i in self.starts), None)
+        if lead is not None:
+            return self.starts[lead]
+        if self.covered.meets(start, end):
+            return None
+        found = _IDENTIFIER.match(self.text, start)
+        if not found:
+            return "word", start, end
+        body = found.group()
+        left = start + len(body) - len(body.lstrip(_EDGES))
+        right = start + len(body.rstrip(_EDGES))
+        return ("id", left, right) if left < right and not self.covered.meets(left, right) else None
+
+
+def fills(text: str, patterns: Container[str], spans: list[Span]) -> Iterator[tuple[str, Span]]:
+    """Each place after a pair in ``patterns``: the pair, and the span there, as ``Places`` has it."""
     words = text.lower().split()
     if not any(f"{a} {b}" in patterns for a, b in zip(words, words[1:])):
         return
-    starts = {start: (kind, start, end) for kind, start, end in spans}
-    covered = Covered(spans)
+    places = Places(text, spans)
     one = two = None
     for match in _TOKEN.finditer(text):
-        if one is not None and (pair := f"{one} {two}") in patterns:
-            start = match.start()
-            lead = next((i for i in range(start, min(start + 4, match.end())) if i in starts), None)
-            if lead is not None:
-                yield pair, starts[lead]
-            elif not covered.meets(start, match.end()):
-                found = _IDENTIFIER.match(text, start)
-                if found:
-                    body = found.group()
-                    left = len(body) - len(body.lstrip(_EDGES))
-                    right = len(body.rstrip(_EDGES))
-                    if left < right and not covered.meets(start + left, start + right):
-                        yield pair, ("id", start + left, start + right)
-                else:
-                    yield pair, ("word", *match.span())
+        if one is not None and (pair := f"{one} {two}") in patterns and (span := places.at(*match.span())):
+            yield pair, span
         one, two = two, match.group().lower()
 
 
+def first_evidence(texts: list[str]) -> set[tuple[str, int, str]]:
+    """For and against the pairs before identifiers in ``texts``: ``(pair, instance, role)``.
+
+    Roles are "seed", the kind of any other identifier, and "word". Words are given only for
+    pairs that seeds follow too, and no more of them than seeds: few are enough to show that
+    a pair does not introduce identifiers, and there are never more rows than twice the identifiers.
+    """
+    seen = set()
+    spans = [fixed_spans(text) for text in texts]
+    for text, found in zip(texts, spans):
+        seen.update((pair, _key(text[start:end]), "seed") for _, start, end in found if (pair := _pair_before(text, start)))
+    wanted = Counter(pair for pair, _, _ in seen)
+    for text, found in zip(texts, spans):
+        places = None
+        for match in _MARKED.finditer(text):
+            places = places or Places(text, found)
+            span = places.at(*match.span())
+            if span and (span[0] == "id" or span[1] > match.start()) and (pair := _pair_before(text, match.start())):
+                seen.add((pair, _key(text[span[1]:span[2]]), span[0]))
+        for pair, (kind, start, end) in fills(text, wanted, found):
+            if kind == "word" and (row := (pair, _key(text[start:end]), kind)) not in seen:
+                seen.add(row)
+                wanted[pair] -= 1
+                if not wanted[pair]:
+                    del wanted[pair]
+    return seen
+
+
 def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5, min_score: float = 0.9,
                    rounds: int = 3) -> dict[str, str]:
     """Word pairs that introduce identifiers, with the kind they introduce.
@@ -189,16 +229,22 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(seen: Iterable[tuple[str, int, str]]) -> pa.RecordBatch:
+        columns = list(zip(*seen)) or [(), (), ()]
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
+                                           pa.array(columns[2], pa.string())], ["pattern", "instance", "kind"])
+
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = {(pair, _key(text[start:end])) for text in texts_of(batch.column(0))
-                    for _, start, end in fixed_spans(text) if (pair := _pair_before(text, start))}
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in seen], pa.string()),
-                                              pa.array([i for _, i in seen], pa.int64())], ["pattern", "instance"])
+            yield rows(first_evidence(texts_of(batch.column(0))))
 
     checkpoint_dir(docs.sparkSession)
-    candidates = (texts.mapInArrow(seeds, "pattern string, instance bigint").distinct()
-                  .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_seeds)
+    # At best all identifiers after a pair are believed, and no more words follow it than were seen.
+    best = F.col("named") / (F.col("named") + F.col("words"))
+    candidates = (texts.mapInArrow(introduce, "pattern string, instance bigint, kind string").distinct()
+                  .groupBy("pattern").agg(F.count_if(F.col("kind") == "seed").alias("n"), F.count_if(F.col("kind") != "word").alias("named"),
+                                          F.count_if(F.col("kind") == "word").alias("words"))
+                  .where((F.col("n") >= min_seeds) & (best >= min_score))
                   .select("pattern").checkpoint())
     if candidates.isEmpty():
         return {}
@@ -208,9 +254,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
         for batch in batches:
             seen = {(pair, _key(text[start:end]), kind) for text in texts_of(batch.column(0))
                     for pair, (kind, start, end) in fills(text, wanted.value, fixed_spans(text))}
-            columns = list(zip(*seen)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
-                                              pa.array(columns[2], pa.string())], ["pattern", "instance", "kind"])
+            yield rows(seen)
 
     salted = candidates.select("pattern", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     edges = (texts.mapInArrow(follow, "pattern string, instance bigint, kind string").distinct()
@@ -229,7 +273,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", min_seeds: int = 5,
                     .where(F.col("score") >= min_score).checkpoint())
         found = (edges.where(F.col("kind") == "id").join(accepted, "pattern").groupBy("instance")
                  .agg(F.max_by("as_kind", F.struct("score", "as_kind")).alias("as_kind"), F.max("score").alias("belief")))
-        believed = seeds_known.unionByName(found)
+        believed = seeds_known.unionByName(found).groupBy("instance", "as_kind").agg(F.max("belief").alias("belief"))
     return {r.pattern: r.as_kind for r in accepted.collect()}
 
 
