@@ -234,6 +234,25 @@ def test_rare_word_pairs_count_in_large_corpora(spark):
     assert pii.learn_patterns(docs_of(spark, rows)) == {"write to": "email", "ring zoë": "phone"}
 
 
+def test_words_are_encoded_once_in_a_task(monkeypatch):
+    encoder = bpe.Encoder({bytes([b]): b for b in range(256)} | {b"th": 256, b"the": 257, b" the": 258})
+    texts = [prose(i, 60) + f" the{i}, the.\n" for i in range(8)]
+    alone = [encoder.encode([text])[0].tolist() for text in texts]
+    given, real = [], encoder.encode_pieces
+
+    def record(pieces):
+        given.extend(pieces := list(pieces))
+        return real(pieces)
+
+    monkeypatch.setattr(encoder, "encode_pieces", record)
+    memory = bpe.Memory()
+    assert [encoder.encode([text], memory)[0].tolist() for text in texts] == alone
+    assert len(given) == len(set(given))
+    monkeypatch.setattr(bpe, "KNOWN_WORDS", 50)  # so that the memory is emptied on the way
+    assert [encoder.encode([text], memory)[0].tolist() for text in texts * 2] == alone * 2
+    assert len(memory.words.numbers) <= 50 + 2 * 62
+
+
 def test_pairs_before_ordinary_words_are_dropped_early(spark, monkeypatch):
     candidates = []
     build = pii.PairFilter.__init__

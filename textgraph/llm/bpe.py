@@ -7,7 +7,7 @@ pair's rank, so the leftmost lowest pair is at the root and a merge changes thre
 a piece of n bytes takes O(n log n) steps however long it is.
 
 Short pieces, which are nearly all, go through their trees side by side as rows of numpy
-arrays. Every distinct word of a batch is encoded once.
+arrays. A task remembers the words that it has encoded, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ GROUP_CHARACTERS = 1 << 19
 SHORT = 64
 ROWS = 1 << 15
 
+#: Words, or pieces, and their ids that a task remembers before it starts afresh.
+KNOWN_WORDS = 1 << 18
+KNOWN_IDS = 1 << 20
+
 _NO_PAIR = np.int64(1 << 62)
 
 #: A space at an end of the text or beside other white space, and one that is neither.
@@ -69,6 +73,35 @@ def words_of(text: str) -> list[str]:
     return [first, *(" " + word for word in rest)]
 
 
+class Known:
+    """Strings that were encoded before, by number, with their ids one after another."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def is_full(self) -> bool:
+        return len(self.numbers) > KNOWN_WORDS or len(self.ids) > KNOWN_IDS
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        """The ids of all strings that were numbered since the last call."""
+        self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+
+
+class Memory:
+    """The words that a task has encoded, and the pieces that they were split into."""
+
+    def __init__(self) -> None:
+        self.words, self.pieces = Known(), Known()
+
+    def make_room(self) -> None:
+        """Start afresh where there are more than ``KNOWN_WORDS`` strings or ``KNOWN_IDS`` ids."""
+        if self.words.is_full():
+            self.words = Known()
+        if self.pieces.is_full():
+            self.pieces = Known()
+
+
 class Encoder:
     """Encodes pieces of text by ``ranks``, which must hold all 256 single bytes."""
 
@@ -190,28 +223,38 @@ class Encoder:
         order = np.argsort(numbers)
         return gather(ids.astype(np.int32), counts, order), counts[order]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``texts``, one after another, and how many each has."""
-        split = regex.compile(self.pattern).findall
-        words: dict[str, int] = {}
-        cut, sizes = [], []
+    def encode(self, texts: list[str], memory: Memory | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts``, one after another, and how many each has.
+
+        What is in ``memory`` is looked up there, and new words are added.
+        """
+        memory = memory or Memory()
+        memory.make_room()
+        words, cut = memory.words, []
+        numbers = words.numbers
         for text in texts:
             parts = words_of(text) if text else []
-            for new in set(parts).difference(words):
-                words[new] = len(words)
-            cut.append(np.fromiter(map(words.__getitem__, parts), np.int64, len(parts)))
-        numbers: dict[str, int] = {}
-        held = []
+            for new in set(parts).difference(numbers):
+                numbers[new] = len(numbers)
+            cut.append(np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts)))
+        words.add(*self._encode_words(islice(numbers, len(words.counts), None), memory.pieces))
+        order = np.concatenate(cut) if cut else np.empty(0, np.int64)
+        ends = np.append(0, np.cumsum(words.counts[order]))
+        return gather(words.ids, words.counts, order), np.diff(ends[np.cumsum([0, *map(len, cut)])])
+
+    def _encode_words(self, words: Iterable[str], pieces: Known) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words``, one after another, and how many each has."""
+        split = regex.compile(self.pattern).findall
+        numbers = pieces.numbers
+        held, sizes = [], []
         for word in words:
             parts = split(word)
             sizes.append(len(parts))
             held += [numbers.setdefault(part, len(numbers)) for part in parts]
-        ids, counts = self.encode_pieces(numbers)
-        pieces, per_word = np.array(held, np.int64), np.array(sizes, np.int64)
-        order = np.concatenate(cut) if cut else np.empty(0, np.int64)
-        in_order = gather(pieces, per_word, order)
-        ends = np.append(0, np.cumsum(counts[in_order]))[np.append(0, np.cumsum(per_word[order]))]
-        return gather(ids, counts, in_order), np.diff(ends[np.cumsum([0, *map(len, cut)])])
+        pieces.add(*self.encode_pieces(islice(numbers, len(pieces.counts), None)))
+        order = np.array(held, np.int64)
+        ends = np.append(0, np.cumsum(pieces.counts[order]))
+        return gather(pieces.ids, pieces.counts, order), np.diff(ends[np.cumsum([0, *sizes])])
 
 
 def gather(values: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -250,12 +293,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = shared.value
+        memory = Memory()
         for batch in batches:
             texts = texts_of(batch.column(1))
             bounds = np.cumsum([0, *map(len, texts)]) // GROUP_CHARACTERS
             for at, end in pairwise([*np.flatnonzero(np.diff(bounds[:-1], prepend=-1)).tolist(), len(texts)]):
                 *short, last = texts[at:end]  # only the last can be longer than a group
-                parts = [encoder.encode(short), *(encoder.encode([part]) for part in parts_of(last))]
+                parts = [encoder.encode(short, memory), *(encoder.encode([part], memory) for part in parts_of(last))]
                 ids = np.concatenate([some for some, _ in parts])
                 ends = np.append(np.cumsum(np.append(0, parts[0][1])), len(ids))
                 columns = [batch.column(0).slice(at, end - at), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))]
