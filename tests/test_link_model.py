@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from textgraph.operators.graph_analytics import backtest_recommendations, hidden_friendship, undirected_edges
-from textgraph.operators.link_model import count_hits, pair_features, recommend_likely_friends
+from textgraph.operators.link_model import count_hits, near_and_far_pairs, pair_features, rank_open_pairs, recommend_likely_friends
 from textgraph.plans.friends import recommendation_model
 from textgraph.sources.adjacency import parse_adjacency
 from textgraph.sources.tables import load_table
@@ -37,6 +37,27 @@ def test_features_equal_a_plain_count(spark):
     assert all(math.isclose(x, y, abs_tol=1e-9) for p in got for x, y in zip(got[p], expected[p]))
 
 
+def test_pairs_who_share_only_hubs_are_ranked_without_forming_them(spark):
+    pick = random.Random(7)
+    linked = {tuple(sorted(pick.sample(range(6, 240), 2))) for _ in range(420)}
+    linked |= {(hub, x) for hub in range(6) for x in range(hub + 1, 240) if pick.random() < (0.5, 0.3, 0.2, 0.2, 0.15, 0.15)[hub]}
+    edges = spark.createDataFrame(both_ways(linked), EDGES)
+    pairs = pair_features(edges).cache()
+    near, far = near_and_far_pairs(edges, block=16, long_list=20)
+    assert near.count() < pairs.count() / 2
+    sharing = near.where("over_hubs IS NOT NULL").count()
+    assert near.count() - sharing + far.kinds.agg(F.sum("n")).first()[0] == pairs.count()
+
+    def rows(ranked):
+        return {(r.user_id, r["rank"]): (r.candidate, r.score) for r in ranked.collect()}
+
+    assert rows(rank_open_pairs(near, F.col("mutual"), far=far)) == rows(rank_open_pairs(pairs, F.col("mutual")))
+    found, expected = (rows(recommend_likely_friends(p, 0.1, far=f)) for p, f in ((near, far), (pairs, None)))
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[r][1], expected[r][1], rel_tol=1e-6) for r in found)
+    assert sum(found[r][0] == expected[r][0] for r in found) > 0.99 * len(found)  # scores may tie but for rounding
+
+
 def test_graphs_with_nothing_to_learn_from(spark):
     def recommended(pairs):
         features = pair_features(spark.createDataFrame(both_ways(pairs), EDGES))

@@ -23,12 +23,35 @@ def _step(count: Column) -> Column:
     return F.length(F.bin(count - 1)) * (count > 1).cast("int")
 
 
-def _both_ways(pairs: DataFrame, *keep: str) -> DataFrame:
+def both_ways(pairs: DataFrame, *keep: str) -> DataFrame:
     """Rows ``a, b`` and ``b, a`` for each pair."""
     turned = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return pairs.select(F.explode(turned).alias("_p"), *keep).select("_p.a", "_p.b", *keep)
 
 
+def best_members(members: DataFrame, met: DataFrame, known: DataFrame, k: int, order: Callable[[Column], Column] = lambda c: c) -> DataFrame:
+    """``user_id, candidate, mutual``: for each user in a circle, at least the ``k`` best in the circles that theirs meets.
+
+    ``members`` has each user's ``circle``, and ``met`` the score ``mutual`` of circle b's users for those of
+    circle a. The distinct pairs ``known``, ``user_id, candidate``, are left out, so a user looks through as many more.
+    """
+    wanted = F.coalesce("known", F.lit(0)) + k + 1  # one more, for the user's own place
+    seekers = (members.join(known.groupBy("user_id").agg(F.count(F.lit(1)).alias("known")), "user_id", "left")
+               .select("user_id", F.col("circle").alias("a"), wanted.alias("wanted")).withColumn("reach", _step(F.col("wanted"))))
+    by_id = Window.partitionBy("circle").orderBy(order(F.col("user_id")))
+    places = members.select(F.col("circle").alias("b"), F.col("user_id").alias("candidate"), _step(F.row_number().over(by_id)).alias("step"))
+    up_to = F.sum("size").over(Window.partitionBy("a").orderBy(F.desc("mutual")))
+    better = up_to - F.sum("size").over(Window.partitionBy("a", "mutual"))
+    met = met.join(members.groupBy(F.col("circle").alias("b")).agg(F.count(F.lit(1)).alias("size")), "b").withColumn("better", better)
+    asked = (seekers.select("a", "reach").distinct().join(met, "a").where(F.col("better") < F.expr("shiftleft(1L, reach)"))
+             .select("a", "b", "reach", "mutual", F.explode(F.sequence(F.lit(0), F.col("reach"))).alias("step")))
+    best = Window.partitionBy("a", "reach").orderBy(F.desc("mutual"), order(F.col("candidate")))
+    ranked = asked.join(places, ["b", "step"]).select("a", "reach", "candidate", "mutual", F.row_number().over(best).alias("place"))
+    found = seekers.join(ranked.where(F.col("place") <= F.expr("shiftleft(1L, reach)")), ["a", "reach"]).where(
+        (F.col("place") <= F.col("wanted")) & (F.col("user_id") != F.col("candidate")))
+    return found.join(known, ["user_id", "candidate"], "left_anti").select("user_id", "candidate", "mutual")
+
+
 class LongLists:
     """What the lists in ``long`` say about pairs of users; ``short`` are all other lists.
 
@@ -47,7 +70,7 @@ class LongLists:
             F.col("x.circle").alias("a"), F.col("y.circle").alias("b"), (F.col("x.n") * F.col("y.n")).alias("mutual"))
         own = parts.select(F.col("circle").alias("a"), F.col("circle").alias("b"), (F.col("n") * F.col("n")).alias("mutual"))
         #: ``a, b, mutual``: how much a user of circle a shares with another user of circle b.
-        self.met = stored(_both_ways(met, "mutual").unionByName(own).groupBy("a", "b").agg(F.sum("mutual").alias("mutual")), "circles-met")
+        self.met = stored(both_ways(met, "mutual").unionByName(own).groupBy("a", "b").agg(F.sum("mutual").alias("mutual")), "circles-met")
 
     def evidence(self) -> DataFrame:
         """``a, b, is_friend, n``: what long lists add to the pairs that short lists form.
@@ -79,15 +102,5 @@ class LongLists:
             F.col("user_id").alias("a"), F.explode("friends").alias("b"))
         known = self.members.select("user_id")
         friends = (pairs.join(known.withColumnRenamed("user_id", "a"), "a", "left_semi").join(known.withColumnRenamed("user_id", "b"), "b", "left_semi"))
-        friends = stored(_both_ways(friends).select(F.col("a").alias("user_id"), F.col("b").alias("candidate")).distinct(), "friends-in-long-lists")
-        wanted = F.coalesce("friends", F.lit(0)) + k + 1  # one more, for the user's own place
-        seekers = (self.members.join(friends.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends")), "user_id", "left")
-                   .select("user_id", F.col("circle").alias("a"), wanted.alias("wanted")).withColumn("reach", _step(F.col("wanted"))))
-        by_id = Window.partitionBy("circle").orderBy(order(F.col("user_id")))
-        places = self.members.select(F.col("circle").alias("b"), F.col("user_id").alias("candidate"), _step(F.row_number().over(by_id)).alias("step"))
-        asked = seekers.select("a", "reach").distinct().join(self.met, "a").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("reach"))))
-        best = Window.partitionBy("a", "reach").orderBy(F.desc("mutual"), order(F.col("candidate")))
-        ranked = asked.join(places, ["b", "step"]).select("a", "reach", "candidate", "mutual", F.row_number().over(best).alias("place"))
-        found = seekers.join(ranked.where(F.col("place") <= F.expr("shiftleft(1L, reach)")), ["a", "reach"]).where(
-            (F.col("place") <= F.col("wanted")) & (F.col("user_id") != F.col("candidate")))
-        return found.join(friends, ["user_id", "candidate"], "left_anti").select("user_id", "candidate", "mutual")
+        friends = stored(both_ways(friends).select(F.col("a").alias("user_id"), F.col("b").alias("candidate")).distinct(), "friends-in-long-lists")
+        return best_members(self.members, self.met, friends, k, order)

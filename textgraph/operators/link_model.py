@@ -9,13 +9,17 @@ The model is a logistic regression of friendship on the pair's features, whose o
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from textgraph.operators.graph import rank_candidates, symmetrize
+from textgraph.operators.graph import LONG_LIST, rank_candidates, symmetrize
+from textgraph.operators.hubs import best_members, both_ways
 from textgraph.operators.spread import join_hubs, pairs_within_groups
+from textgraph.session import stored
 
 #: What the model knows of a pair, as logarithms: the number of shared friends, the same with
 #: each weighed by how few friends they have (mildly, strongly), and both users' friends.
@@ -28,19 +32,52 @@ CELL = 0.2
 PENALTY = 1e-5
 
 
-def pair_features(edges: DataFrame, block: int = 256) -> DataFrame:
-    """``a, b, is_friend, mutual`` and ``FEATURES`` of every pair a < b with a shared friend.
+class FarPairs(NamedTuple):
+    """The pairs who share only hubs, friends with long lists of their own, by the kinds of their two users.
 
-    ``edges`` holds distinct ``(u, v)`` rows in both directions. Each end carries its number of
-    friends, so pairs need no join after they are formed. A friendship does not count in the
-    numbers of friends of its own two ends.
+    Users of one kind know the same hubs and have equally many friends, so all pairs of two kinds
+    have the same features.
+    """
+
+    #: ``user_id, circle``: the kind of each user who knows a hub, named by its smallest user.
+    members: DataFrame
+    #: ``a, b, n, mutual`` and ``FEATURES`` of every two kinds a <= b with a hub in common, which have n pairs.
+    #: Pairs who are friends or share other friends as well are still among them.
+    kinds: DataFrame
+
+
+def _friend_counts(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("d"))
+
+
+def _over_hubs(x: str, y: str) -> dict[str, Column]:
+    """What the hubs that ``x`` and ``y`` share add to their sums, 0 if they share none."""
+    shared = F.coalesce(F.array_intersect(f"{x}.hubs", f"{y}.hubs"), F.array().cast("array<struct<id:bigint,d:bigint>>"))
+
+    def total(part):
+        return F.aggregate(shared, F.lit(0.0), lambda s, hub: s + part(hub["d"].cast("double")))
+
+    return {"mutual": F.size(shared).cast("bigint"), "rare": total(lambda d: 1 / F.log1p(d)), "rarest": total(lambda d: 1 / d)}
+
+
+def _features(mutual: Column, rare: Column, rarest: Column, own: Column | int = 0) -> list[Column]:
+    """``FEATURES`` of the users ``a`` and ``b`` from their sums over shared friends."""
+    return [F.log(mutual).alias("shared"), F.log(rare).alias("rare"), F.log(rarest).alias("rarest"),
+            (F.log(F.col("a.d") - own) + F.log(F.col("b.d") - own)).alias("degrees")]
+
+
+def _near_pairs(edges: DataFrame, people: DataFrame, block: int, long_list: int | None) -> DataFrame:
+    """``pair_features`` of the pairs who are friends or share a friend that is no hub.
+
+    ``people`` has each user's ``id``, number of friends ``d`` and, if there are any, ``hubs``. Then
+    ``over_hubs`` has the features that the pair would have by its shared hubs alone, null without any.
     """
-    degrees = edges.groupBy("u").agg(F.count(F.lit(1)).alias("du"))
-    ends = join_hubs(join_hubs(edges.select("u", "v"), degrees, "u", "v"), degrees.select(F.col("u").alias("v"), F.col("du").alias("dv")), "v", "u")
-    ends = ends.select(F.struct(F.col("u").alias("id"), F.col("du").alias("d")).alias("u"),
-                       F.struct(F.col("v").alias("id"), F.col("dv").alias("d")).alias("v"))
+    person = people.select("id", F.struct(*people.columns).alias("person"))
+    ends = join_hubs(join_hubs(edges.select("u", "v"), person.select(F.col("id").alias("u"), F.col("person").alias("pu")), "u", "v"),
+                     person.select(F.col("id").alias("v"), F.col("person").alias("pv")), "v", "u").select(F.col("pu").alias("u"), F.col("pv").alias("v"))
     via = F.col("u.d").cast("double")
-    wedges = pairs_within_groups(ends, "u", "v", block).select(
+    short = ends if long_list is None else ends.where(F.col("u.d") <= long_list)
+    wedges = pairs_within_groups(short.select(F.struct("u.id", "u.d").alias("u"), "v"), "u", "v", block).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(False).alias("is_friend"), F.lit(1).alias("one"),
         (1 / F.log1p(via)).alias("rare"), (1 / via).alias("rarest"))
     friends = ends.where(F.col("u.id") < F.col("v.id")).select(
@@ -48,10 +85,50 @@ def pair_features(edges: DataFrame, block: int = 256) -> DataFrame:
         F.lit(0.0).alias("rare"), F.lit(0.0).alias("rarest"))
     pairs = wedges.unionByName(friends).groupBy("a", "b").agg(
         F.bool_or("is_friend").alias("is_friend"), F.sum("one").alias("mutual"), F.sum("rare").alias("rare"), F.sum("rarest").alias("rarest"))
-    own = F.col("is_friend").cast("int")
+    alone = []
+    if "hubs" in people.columns:
+        hubs, alone = _over_hubs("a", "b"), ["over_hubs"]
+        pairs = pairs.select("a", "b", "is_friend", *[(F.col(x) + hubs[x]).alias(x) for x in hubs],
+                             F.when(hubs["mutual"] > 0, F.struct(*_features(**hubs))).alias("over_hubs"))
     return pairs.where(F.col("mutual") > 0).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"), "is_friend", "mutual", F.log("mutual").alias("shared"), F.log("rare").alias("rare"),
-        F.log("rarest").alias("rarest"), (F.log(F.col("a.d") - own) + F.log(F.col("b.d") - own)).alias("degrees"))
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), "is_friend", "mutual",
+        *_features(F.col("mutual"), F.col("rare"), F.col("rarest"), F.col("is_friend").cast("int")), *alone)
+
+
+def pair_features(edges: DataFrame, block: int = 256) -> DataFrame:
+    """``a, b, is_friend, mutual`` and ``FEATURES`` of every pair a < b with a shared friend.
+
+    ``edges`` holds distinct ``(u, v)`` rows in both directions. Each end carries its number of
+    friends, so pairs need no join after they are formed. A friendship does not count in the
+    numbers of friends of its own two ends.
+    """
+    return _near_pairs(edges, _friend_counts(edges), block, None)
+
+
+def near_and_far_pairs(edges: DataFrame, block: int = 256, long_list: int = LONG_LIST) -> tuple[DataFrame, FarPairs | None]:
+    """The same pairs as ``pair_features``, without forming those who share only hubs.
+
+    A hub is a friend with over ``long_list`` friends; there are no far pairs without one. The near
+    pairs are stored, as they are read several times.
+    """
+    counts = _friend_counts(edges)
+    hubs = stored(counts.where(F.col("d") > long_list).withColumnRenamed("id", "u"), "hubs")
+    if hubs.isEmpty():
+        return stored(pair_features(edges, block), "pair-features"), None
+    known = edges.join(hubs, "u").groupBy(F.col("v").alias("id")).agg(F.sort_array(F.collect_list(F.struct(F.col("u").alias("id"), "d"))).alias("hubs"))
+    people = stored(counts.join(known, "id", "left"), "people")
+    near = stored(_near_pairs(edges, people, block, long_list), "pair-features")
+    fans = people.where(F.col("hubs").isNotNull())
+    kinds = stored(fans.groupBy("hubs", "d").agg(F.min("id").alias("circle"), F.count(F.lit(1)).alias("members")), "kinds")
+    members = stored(fans.join(kinds, ["hubs", "d"]).select(F.col("id").alias("user_id"), "circle"), "kind-members")
+    kind = F.struct("circle", "d", "hubs", "members").alias("kind")
+    met = pairs_within_groups(kinds.select(F.explode("hubs.id").alias("hub"), kind), "hub", "kind", block)
+    met = met.where(F.array_intersect("x.hubs", "y.hubs")[0]["id"] == F.col("hub"))  # once, however many hubs they share
+    pairs = met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), (F.col("x.members") * F.col("y.members")).alias("n"))
+    own = kinds.where("members > 1").select(kind).select(F.col("kind").alias("a"), F.col("kind").alias("b"), F.expr("kind.members * (kind.members - 1) div 2").alias("n"))
+    shared = _over_hubs("a", "b")
+    far = pairs.unionByName(own).select(F.col("a.circle").alias("a"), F.col("b.circle").alias("b"), "n", shared["mutual"].alias("mutual"), *_features(**shared))
+    return near, FarPairs(members, stored(far, "kinds-met"))
 
 
 def _terms(centres: Row) -> list[Column]:
@@ -60,7 +137,7 @@ def _terms(centres: Row) -> list[Column]:
     return near + [x * y for i, x in enumerate(near) for y in near[i:]]
 
 
-def fit_friendship_model(pairs: DataFrame, to_come: float) -> Column:
+def fit_friendship_model(pairs: DataFrame, to_come: float, far: FarPairs | None = None) -> Column:
     """The probability, as an expression over ``pair_features``, that a candidate pair becomes friends.
 
     ``to_come`` is the number of friendships expected for each existing one. All pairs take part:
@@ -68,8 +145,16 @@ def fit_friendship_model(pairs: DataFrame, to_come: float) -> Column:
     any friendship or any candidate to compare, the probability is 0.
     """
     weight = F.when(F.col("is_friend"), to_come).otherwise(1.0)
-    cells = (pairs.groupBy("is_friend", *[F.round(F.col(x) / CELL).alias(f"{x}_cell") for x in FEATURES])
-             .agg(F.sum(weight).alias("weight"), *[F.avg(x).alias(x) for x in FEATURES])).cache()
+    cell = ["is_friend", *[F.round(F.col(x) / CELL).alias(f"{x}_cell") for x in FEATURES]]
+    if far is None:
+        cells = pairs.groupBy(*cell).agg(F.sum(weight).alias("weight"), *[F.avg(x).alias(x) for x in FEATURES])
+    else:  # near pairs are taken out of the kinds that they are counted in
+        again = pairs.where(F.col("over_hubs").isNotNull()).select(F.lit(False).alias("is_friend"), "over_hubs.*", F.lit(-1).cast("bigint").alias("n"))
+        counted = (pairs.select("is_friend", *FEATURES, F.lit(1).cast("bigint").alias("n")).unionByName(again)
+                   .unionByName(far.kinds.select(F.lit(False).alias("is_friend"), *FEATURES, "n")))
+        cells = (counted.groupBy(*cell).agg(F.sum("n").alias("n"), *[F.sum(F.col("n") * F.col(x)).alias(x) for x in FEATURES]).where(F.col("n") > 0)
+                 .select("is_friend", (F.col("n") * weight).alias("weight"), *[(F.col(x) / F.col("n")).alias(x) for x in FEATURES]))
+    cells = cells.cache()
     centres = cells.agg(F.count_distinct("is_friend").alias("kinds"), *[F.avg(x).alias(x) for x in FEATURES]).first()
     if centres.kinds < 2:
         return F.lit(0.0)
@@ -84,14 +169,24 @@ def fit_friendship_model(pairs: DataFrame, to_come: float) -> Column:
     return F.least(F.exp(log_odds), F.lit(1.0))
 
 
-def recommend_likely_friends(pairs: DataFrame, to_come: float, k: int = 10) -> DataFrame:
+def rank_open_pairs(pairs: DataFrame, score: Column, k: int = 10, far: FarPairs | None = None) -> DataFrame:
+    """``user_id, rank, candidate, score``: each user's ``k`` best of those who are no friends yet, ties by smaller id."""
+    scored = symmetrize(pairs.where(~F.col("is_friend")).select("a", "b", score.alias("mutual")))
+    if far is not None:
+        met = far.kinds.select("a", "b", score.alias("mutual"))
+        met = both_ways(met.where("a != b"), "mutual").unionByName(met.where("a = b"))
+        near = both_ways(pairs.where(F.col("over_hubs").isNotNull())).toDF("user_id", "candidate")
+        scored = scored.unionByName(best_members(far.members, stored(met, "kinds-scored"), near, k))
+    return rank_candidates(scored, k).withColumnRenamed("mutual", "score")
+
+
+def recommend_likely_friends(pairs: DataFrame, to_come: float, k: int = 10, far: FarPairs | None = None) -> DataFrame:
     """``user_id, rank, candidate, score``: each user's ``k`` likeliest new friends, ties by smaller id.
 
-    ``pairs`` are the ``pair_features`` of the graph, best stored, as they are read twice.
+    ``pairs`` are the ``pair_features`` of the graph, best stored, as they are read twice, or
+    with ``far`` the two parts of ``near_and_far_pairs``.
     """
-    score = fit_friendship_model(pairs, to_come)
-    open_pairs = pairs.where(~F.col("is_friend")).select("a", "b", score.alias("mutual"))
-    return rank_candidates(symmetrize(open_pairs), k).withColumnRenamed("mutual", "score")
+    return rank_open_pairs(pairs, fit_friendship_model(pairs, to_come, far), k, far)
 
 
 def count_hits(ranked: DataFrame, hidden: DataFrame) -> int:

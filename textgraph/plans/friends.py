@@ -20,7 +20,7 @@ from textgraph.operators import graph_analytics as GA
 from textgraph.operators import quality as Q
 from textgraph.operators.communities import find_communities, modularity
 from textgraph.operators.cores import core_numbers
-from textgraph.operators.link_model import count_hits, pair_features, recommend_likely_friends
+from textgraph.operators.link_model import count_hits, near_and_far_pairs, rank_open_pairs, recommend_likely_friends
 from textgraph.plans.sql_common import ADJACENCY_CTE, strip_sql
 from textgraph.session import checkpoint_dir, stored, work_dir
 from textgraph.sinks.text import write_cohort_report, write_recommendations
@@ -189,9 +189,9 @@ def recommendation_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     _, edges, _ = _edges_users(spark, folder)
     hidden = GA.hidden_friendship(parts=10)
-    pairs = stored(pair_features(edges.where(~hidden)), "pair-features")
-    ranked = stored(recommend_likely_friends(pairs, to_come=1 / 9), "likely-friends")
-    by_mutual = G.rank_candidates(G.symmetrize(pairs.where(~F.col("is_friend"))), 10)
+    pairs, far = near_and_far_pairs(edges.where(~hidden))
+    ranked = stored(recommend_likely_friends(pairs, to_come=1 / 9, far=far), "likely-friends")
+    by_mutual = rank_open_pairs(pairs, F.col("mutual"), far=far)
     logging.getLogger(__name__).info("hidden friendships found: %d by the model, %d by mutual friends",
                                      count_hits(ranked, edges.where(hidden)), count_hits(by_mutual, edges.where(hidden)))
     return ranked
